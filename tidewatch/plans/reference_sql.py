@@ -184,3 +184,288 @@ SELECT CAST(timestamp AS DATE) AS date,
        count(*) AS ping_count
 FROM clean GROUP BY 1"""
 )
+
+_ORDER = "distance_m, time_diff_seconds, mmsi_1, mmsi_2, timestamp_1, timestamp_2"
+_KEYJ = "{a}.pair_id = {b}.pair_id AND {a}.pair_id_2 = {b}.pair_id_2 AND {a}.collision_timestamp = {b}.collision_timestamp"
+
+
+def _vessel_feature_select() -> str:
+    cols = []
+    for n in (1, 2):
+        cols += [
+            f"v{n}.points AS vessel_{n}_points",
+            f"v{n}.movement_m AS vessel_{n}_movement_m",
+            f"v{n}.avg_sog AS vessel_{n}_avg_sog",
+        ]
+    cols += [
+        "d.close_event_count", "d.close_duration_seconds",
+        "r.raw_close_event_count", "r.raw_min_distance_m", "r.raw_max_distance_m",
+    ]
+    for n in (1, 2):
+        for f in ("avg_sog_before_10m", "avg_sog_after_10m", "sog_drop_10m",
+                  "sog_after_before_ratio", "points_before_10m", "points_after_10m"):
+            cols.append(f"v{n}.{f} AS vessel_{n}_{f}")
+    return ",\n         ".join(cols)
+
+
+def _ranking(cap: str = "1000000") -> str:
+    return f"""
+ranking AS (
+  SELECT least(mmsi_1, mmsi_2) AS pair_id, greatest(mmsi_1, mmsi_2) AS pair_id_2, *
+  FROM encounters
+  WHERE distance_m <= 500 AND time_diff_seconds <= 120 AND collision_timestamp IS NOT NULL
+),
+thinned AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY pair_id, pair_id_2, floor(epoch(collision_timestamp) / 60) ORDER BY {_ORDER}) AS rn
+    FROM ranking)
+  WHERE rn = 1
+),
+cands AS (
+  SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY {_ORDER}) AS INTEGER) AS candidate_id, * FROM thinned)
+  WHERE candidate_id <= {cap}
+),
+duration AS (
+  SELECT c.pair_id, c.pair_id_2, c.collision_timestamp, count(*) AS close_event_count,
+         CAST(max(epoch(t.collision_timestamp)) - min(epoch(t.collision_timestamp)) AS BIGINT)
+           AS close_duration_seconds
+  FROM cands c JOIN thinned t
+    ON c.pair_id = t.pair_id AND c.pair_id_2 = t.pair_id_2
+   AND abs(epoch(c.collision_timestamp) - epoch(t.collision_timestamp)) <= 600
+  GROUP BY 1, 2, 3
+),
+density AS (
+  SELECT c.pair_id, c.pair_id_2, c.collision_timestamp, count(*) AS raw_close_event_count,
+         min(r.distance_m) AS raw_min_distance_m, max(r.distance_m) AS raw_max_distance_m
+  FROM cands c JOIN ranking r
+    ON c.pair_id = r.pair_id AND c.pair_id_2 = r.pair_id_2
+   AND abs(epoch(c.collision_timestamp) - epoch(r.collision_timestamp)) <= 90
+  GROUP BY 1, 2, 3
+),
+cand_vessels AS (
+  SELECT pair_id, pair_id_2, collision_timestamp, 1 AS vessel, mmsi_1 AS mmsi FROM cands
+  UNION ALL
+  SELECT pair_id, pair_id_2, collision_timestamp, 2 AS vessel, mmsi_2 AS mmsi FROM cands
+),
+track_windows AS (
+  SELECT v.pair_id, v.pair_id_2, v.collision_timestamp, v.vessel, v.mmsi, p.timestamp,
+         p.latitude, p.longitude, p.sog,
+         CAST(epoch(p.timestamp) - epoch(v.collision_timestamp) AS BIGINT) AS offset_seconds
+  FROM cand_vessels v JOIN pings p
+    ON p.mmsi = v.mmsi AND abs(epoch(p.timestamp) - epoch(v.collision_timestamp)) <= 1200
+),
+vstats AS (
+  SELECT pair_id, pair_id_2, collision_timestamp, vessel, mmsi, count(*) AS points,
+         avg(sog) AS avg_sog,
+         {_hav('min(latitude)', 'min(longitude)', 'max(latitude)', 'max(longitude)')} AS movement_m,
+         avg(sog) FILTER (WHERE offset_seconds >= -600 AND offset_seconds < 0) AS avg_sog_before_10m,
+         avg(sog) FILTER (WHERE offset_seconds > 0 AND offset_seconds <= 600) AS avg_sog_after_10m,
+         count(*) FILTER (WHERE offset_seconds >= -600 AND offset_seconds < 0) AS points_before_10m,
+         count(*) FILTER (WHERE offset_seconds > 0 AND offset_seconds <= 600) AS points_after_10m
+  FROM track_windows GROUP BY 1, 2, 3, 4, 5
+),
+vessel_stats AS (
+  SELECT *, avg_sog_before_10m - avg_sog_after_10m AS sog_drop_10m,
+         CASE WHEN avg_sog_before_10m > 0.2 THEN avg_sog_after_10m / avg_sog_before_10m END
+           AS sog_after_before_ratio
+  FROM vstats
+),
+features AS (
+  SELECT c.*,
+         {_vessel_feature_select()}
+  FROM cands c
+  JOIN vessel_stats v1 ON {_KEYJ.format(a='c', b='v1')} AND v1.vessel = 1
+  JOIN vessel_stats v2 ON {_KEYJ.format(a='c', b='v2')} AND v2.vessel = 2
+  JOIN duration d ON {_KEYJ.format(a='c', b='d')}
+  JOIN density r ON {_KEYJ.format(a='c', b='r')}
+),
+validated AS (
+  SELECT * FROM features
+  WHERE COALESCE(vessel_1_points >= 2 AND vessel_2_points >= 2
+    AND vessel_1_movement_m >= 50 AND vessel_2_movement_m >= 50
+    AND vessel_1_avg_sog >= 0.2 AND vessel_2_avg_sog >= 0.2
+    AND close_event_count >= 1 AND raw_close_event_count BETWEEN 1 AND 5000, false)
+),
+flags AS (
+  SELECT *,
+    CASE WHEN COALESCE(abs(latitude_1 - latitude_2) < 1e-6 AND abs(longitude_1 - longitude_2) < 1e-6
+              AND abs(sog_1 - sog_2) < 0.01 AND time_diff_seconds = 0, false)
+         THEN 100000.0 ELSE 0.0 END AS duplicate_penalty,
+    CASE WHEN close_duration_seconds > 1800 THEN 80.0 WHEN close_duration_seconds > 900 THEN 30.0
+         WHEN close_duration_seconds > 300 THEN 10.0 ELSE 0.0 END AS long_close_penalty,
+    abs(vessel_1_movement_m - vessel_2_movement_m) / 150 AS movement_balance_penalty,
+    CASE WHEN raw_close_event_count > 1000 THEN 80.0 WHEN raw_close_event_count > 500 THEN 40.0
+         WHEN raw_close_event_count > 200 THEN 15.0 ELSE 0.0 END AS raw_density_penalty,
+    greatest(vessel_1_sog_drop_10m, vessel_2_sog_drop_10m) AS max_sog_drop_10m,
+    least(vessel_1_sog_after_before_ratio, vessel_2_sog_after_before_ratio) AS min_sog_after_before_ratio,
+    (vessel_1_sog_after_before_ratio >= 0.8 AND vessel_2_sog_after_before_ratio >= 0.8)
+      AS both_continue_after_collision,
+    ((vessel_1_avg_sog_before_10m >= 2.0 AND vessel_1_avg_sog_after_10m IS NULL)
+      OR (vessel_2_avg_sog_before_10m >= 2.0 AND vessel_2_avg_sog_after_10m IS NULL))
+      AS one_vessel_disappears_after
+  FROM validated
+),
+penalties AS (
+  SELECT *,
+    CASE WHEN one_vessel_disappears_after THEN -60.0 WHEN both_continue_after_collision THEN 80.0
+         WHEN max_sog_drop_10m >= 4.0 THEN -10.0 WHEN min_sog_after_before_ratio <= 0.55 THEN -10.0
+         ELSE 0.0 END AS post_collision_speed_penalty,
+    CASE WHEN contains(vessel_name_1, 'RESCUE') OR contains(vessel_name_1, 'LIFEGUARD')
+           OR contains(vessel_name_2, 'RESCUE') OR contains(vessel_name_2, 'LIFEGUARD')
+         THEN 150.0 ELSE 0.0 END AS rescue_penalty,
+    CASE WHEN contains(vessel_name_1, 'PILOT') OR contains(vessel_name_1, 'DANPILOT')
+           OR contains(vessel_name_1, 'KBV') OR contains(vessel_name_1, 'SOUND SUPPORTER')
+           OR contains(vessel_name_2, 'PILOT') OR contains(vessel_name_2, 'DANPILOT')
+           OR contains(vessel_name_2, 'KBV') OR contains(vessel_name_2, 'SOUND SUPPORTER')
+         THEN 80.0 ELSE 0.0 END AS service_vessel_penalty
+  FROM flags
+),
+scored AS (
+  SELECT *,
+    0.4 * raw_min_distance_m + 0.1 * time_diff_seconds + 0.2 * movement_balance_penalty
+      + 0.001 * close_duration_seconds + 0.2 * long_close_penalty + raw_density_penalty
+      + duplicate_penalty + post_collision_speed_penalty + rescue_penalty + service_vessel_penalty
+      AS score
+  FROM penalties
+)"""
+
+
+_SCORED = _ENCOUNTERS + "," + _ranking()
+_SCORE_ORDER = "score, distance_m, time_diff_seconds, mmsi_1, mmsi_2, timestamp_1, timestamp_2"
+
+PAIR_MINUTE_CANDIDATES_SQL = "WITH " + _SCORED + "\nSELECT * FROM thinned"
+CANDIDATE_IDS_SQL = "WITH " + _SCORED + "\nSELECT * FROM cands"
+CLOSE_DURATION_SQL = "WITH " + _SCORED + "\nSELECT * FROM duration"
+CLOSE_DENSITY_SQL = "WITH " + _SCORED + "\nSELECT * FROM density"
+CANDIDATE_TRACK_WINDOWS_SQL = "WITH " + _SCORED + "\nSELECT * FROM track_windows"
+SPEED_BEHAVIOUR_SQL = (
+    "WITH " + _SCORED + "\nSELECT pair_id, pair_id_2, collision_timestamp, vessel, mmsi, "
+    "avg_sog_before_10m, avg_sog_after_10m, sog_drop_10m, sog_after_before_ratio, "
+    "points_before_10m, points_after_10m FROM vessel_stats"
+)
+MOVEMENT_EXTENT_SQL = (
+    "WITH " + _SCORED + "\nSELECT pair_id, pair_id_2, collision_timestamp, vessel, mmsi, points, "
+    "avg_sog, movement_m FROM vessel_stats"
+)
+CANDIDATE_FEATURES_SQL = "WITH " + _SCORED + "\nSELECT * FROM features"
+VALIDATED_CANDIDATES_SQL = "WITH " + _SCORED + "\nSELECT * FROM validated"
+SCORED_CANDIDATES_SQL = "WITH " + _SCORED + "\nSELECT * FROM scored"
+VALIDATED_CANDIDATE_COUNT_SQL = (
+    "WITH " + _SCORED + "\nSELECT CAST(count(*) AS BIGINT) AS candidate_count FROM validated"
+)
+RANK_COLLISION_CANDIDATES_SQL = (
+    "WITH " + _SCORED + f"\nSELECT * FROM scored ORDER BY {_SCORE_ORDER} LIMIT 100"
+)
+BEST_COLLISION_SQL = "WITH " + _SCORED + f"\nSELECT * FROM scored ORDER BY {_SCORE_ORDER} LIMIT 1"
+
+_REPORT_SELECT = """
+  strftime(collision_timestamp, '%Y-%m-%d %H:%M:%S') AS collision_time,
+  round(collision_latitude::VARCHAR::DECIMAL(38, 20), 6)::VARCHAR::DOUBLE AS collision_latitude,
+  round(collision_longitude::VARCHAR::DECIMAL(38, 20), 6)::VARCHAR::DOUBLE AS collision_longitude,
+  vessel_name_1, mmsi_1,
+  strftime(timestamp_1, '%Y-%m-%d %H:%M:%S') AS vessel_1_ais_time,
+  round(latitude_1::VARCHAR::DECIMAL(38, 20), 6)::VARCHAR::DOUBLE AS vessel_1_latitude,
+  round(longitude_1::VARCHAR::DECIMAL(38, 20), 6)::VARCHAR::DOUBLE AS vessel_1_longitude,
+  round(sog_1::VARCHAR::DECIMAL(38, 20), 2)::VARCHAR::DOUBLE AS vessel_1_speed_knots,
+  vessel_name_2, mmsi_2,
+  strftime(timestamp_2, '%Y-%m-%d %H:%M:%S') AS vessel_2_ais_time,
+  round(latitude_2::VARCHAR::DECIMAL(38, 20), 6)::VARCHAR::DOUBLE AS vessel_2_latitude,
+  round(longitude_2::VARCHAR::DECIMAL(38, 20), 6)::VARCHAR::DOUBLE AS vessel_2_longitude,
+  round(sog_2::VARCHAR::DECIMAL(38, 20), 2)::VARCHAR::DOUBLE AS vessel_2_speed_knots,
+  round(distance_m::VARCHAR::DECIMAL(38, 20), 2)::VARCHAR::DOUBLE AS distance_between_vessels_m,
+  time_diff_seconds,
+  round(score::VARCHAR::DECIMAL(38, 20), 2)::VARCHAR::DOUBLE AS collision_score"""
+
+COLLISION_REPORT_SQL = (
+    "WITH " + _SCORED + f",\nbest AS (SELECT * FROM scored ORDER BY {_SCORE_ORDER} LIMIT 1)\n"
+    f"SELECT {_REPORT_SELECT}\nFROM best"
+)
+TOP_CANDIDATE_REPORTS_SQL = (
+    "WITH " + _SCORED + f",\ntop AS (SELECT *, CAST(row_number() OVER (ORDER BY {_SCORE_ORDER}) AS INTEGER)"
+    f" AS position FROM scored ORDER BY {_SCORE_ORDER} LIMIT 100)\n"
+    f"SELECT position, {_REPORT_SELECT}\nFROM top"
+)
+_TOP = "WITH " + _SCORED + f",\ntop AS (SELECT * FROM scored ORDER BY {_SCORE_ORDER} LIMIT 100)"
+COLLISION_TRAJECTORIES_SQL = (
+    "WITH " + _SCORED + f",\nbest AS (SELECT * FROM scored ORDER BY {_SCORE_ORDER} LIMIT 1)\n"
+    """SELECT p.timestamp, p.mmsi, p.vessel_name, p.latitude, p.longitude, p.sog
+FROM pings p JOIN best b ON (p.mmsi = b.mmsi_1 OR p.mmsi = b.mmsi_2)
+ AND abs(epoch(p.timestamp) - epoch(b.collision_timestamp)) <= 600"""
+)
+_TOP_TRAJ = (
+    _TOP
+    + """,
+traj AS (
+  SELECT t.pair_id, t.pair_id_2, t.collision_timestamp AS event_timestamp, p.timestamp, p.mmsi,
+         p.vessel_name, p.latitude, p.longitude, p.sog
+  FROM pings p JOIN top t ON (p.mmsi = t.mmsi_1 OR p.mmsi = t.mmsi_2)
+   AND abs(epoch(p.timestamp) - epoch(t.collision_timestamp)) <= 600
+)"""
+)
+TOP_CANDIDATE_TRAJECTORIES_SQL = _TOP_TRAJ + "\nSELECT * FROM traj"
+TRACK_ENDPOINTS_SQL = (
+    _TOP_TRAJ
+    + """
+SELECT pair_id, pair_id_2, event_timestamp, mmsi,
+  arg_min(timestamp, (timestamp, latitude, longitude, sog)) AS start_timestamp,
+  arg_min(latitude, (timestamp, latitude, longitude, sog)) AS start_latitude,
+  arg_min(longitude, (timestamp, latitude, longitude, sog)) AS start_longitude,
+  arg_max(timestamp, (timestamp, latitude, longitude, sog)) AS end_timestamp,
+  arg_max(latitude, (timestamp, latitude, longitude, sog)) AS end_latitude,
+  arg_max(longitude, (timestamp, latitude, longitude, sog)) AS end_longitude
+FROM traj GROUP BY 1, 2, 3, 4"""
+)
+TRAJECTORY_BOUNDS_SQL = (
+    _TOP_TRAJ
+    + """
+SELECT pair_id, pair_id_2, event_timestamp,
+  min(latitude) - greatest((max(latitude) - min(latitude)) * 0.15, 0.01) AS min_latitude,
+  max(latitude) + greatest((max(latitude) - min(latitude)) * 0.15, 0.01) AS max_latitude,
+  min(longitude) - greatest((max(longitude) - min(longitude)) * 0.15, 0.01) AS min_longitude,
+  max(longitude) + greatest((max(longitude) - min(longitude)) * 0.15, 0.01) AS max_longitude
+FROM traj GROUP BY 1, 2, 3"""
+)
+_NUMBERED_TRAJ = (
+    _TOP_TRAJ
+    + """,
+numbered AS (
+  SELECT *, row_number() OVER w - 1 AS i, count(*) OVER (PARTITION BY pair_id, pair_id_2, event_timestamp, mmsi) AS n,
+         lead(latitude) OVER w AS to_latitude, lead(longitude) OVER w AS to_longitude
+  FROM traj
+  WINDOW w AS (PARTITION BY pair_id, pair_id_2, event_timestamp, mmsi ORDER BY timestamp, latitude, longitude, sog)
+)"""
+)
+DIRECTION_SEGMENTS_SQL = (
+    _NUMBERED_TRAJ
+    + """
+SELECT pair_id, pair_id_2, event_timestamp, mmsi, CAST(i AS INTEGER) AS seg_index,
+       latitude AS from_latitude, longitude AS from_longitude, to_latitude, to_longitude
+FROM numbered WHERE i < n - 1 AND i % greatest(n // 6, 1) = 0"""
+)
+TRACK_TIME_MARKS_SQL = (
+    _NUMBERED_TRAJ
+    + """
+SELECT pair_id, pair_id_2, event_timestamp, mmsi, CAST(i AS INTEGER) AS row_index, timestamp, latitude,
+       longitude, strftime(timestamp, '%H:%M:%S') AS label
+FROM numbered WHERE n > 4 AND (i = 0 OR i = n // 3 OR i = (2 * n) // 3 OR i = n - 1)"""
+)
+VESSEL_LABELS_SQL = (
+    _TOP
+    + """
+SELECT DISTINCT mmsi, vessel_name,
+  CASE WHEN vessel_name IS NULL OR vessel_name = '' THEN 'MMSI ' || mmsi
+       ELSE vessel_name || ' (' || mmsi || ')' END AS label
+FROM (SELECT mmsi_1 AS mmsi, vessel_name_1 AS vessel_name FROM top
+      UNION ALL SELECT mmsi_2, vessel_name_2 FROM top)"""
+)
+TOP_CANDIDATES_PER_DAY_SQL = (
+    "WITH " + _SCORED + f"""
+SELECT day, CAST(day_rank AS INTEGER) AS day_rank, pair_id, pair_id_2, collision_timestamp, distance_m,
+       time_diff_seconds, score
+FROM (SELECT CAST(collision_timestamp AS DATE) AS day, *,
+             row_number() OVER (PARTITION BY CAST(collision_timestamp AS DATE) ORDER BY {_SCORE_ORDER}) AS day_rank
+      FROM scored)
+WHERE day_rank <= 3"""
+)
