@@ -23,13 +23,17 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def normalize_reports(raw: DataFrame, area: AreaConfig = AreaConfig()) -> DataFrame:
+def normalize_reports(
+    raw: DataFrame, area: AreaConfig = AreaConfig(), keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Type the six archive columns preprocessing uses; bad text becomes NULL.
 
-    Keeps the original text of the five checked fields as ``raw_*`` for the quarantine.
+    Keeps the original text of the five checked fields as ``raw_*`` for the quarantine,
+    and passes the archive columns named in ``keep`` through unchanged.
     """
-    require_columns(raw, REQUIRED_REPORT_COLUMNS, "report archive")
+    require_columns(raw, REQUIRED_REPORT_COLUMNS + tuple(keep), "report archive")
     return raw.select(
+        *[F.col(c) for c in keep],
         parse_timestamp(F.col("timestamp"), area.time_format).alias("timestamp"),
         F.col("mmsi").cast("string").alias("mmsi"),
         F.col("name").cast("string").alias("vessel_name"),
@@ -57,14 +61,16 @@ def moving(sog: Column, area: AreaConfig) -> Column:
     return _true(sog.between(area.min_sog, area.max_sog))
 
 
-def classify_reports(raw: DataFrame, area: AreaConfig = AreaConfig()) -> DataFrame:
+def classify_reports(
+    raw: DataFrame, area: AreaConfig = AreaConfig(), keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed reports with ``reason``: NULL when kept, else the first rule the row breaks.
 
     Rules in order: bad_time, out_of_period, no_mmsi, bad_position, not_moving,
     outside_area.  Kept and rejected rows come from this one plan, so together they count
     every input row exactly once.
     """
-    t = normalize_reports(raw, area)
+    t = normalize_reports(raw, area, keep)
     ts, lat, lon, sog = F.col("timestamp"), F.col("latitude"), F.col("longitude"), F.col("sog")
     start = F.to_timestamp(F.lit(area.period_start))
     end = F.to_timestamp(F.lit(area.period_end))
@@ -82,6 +88,18 @@ def classify_reports(raw: DataFrame, area: AreaConfig = AreaConfig()) -> DataFra
     return t.withColumn("reason", reason)
 
 
+def valid_moving_reports(raw: DataFrame, area: AreaConfig = AreaConfig(), keep=()) -> DataFrame:
+    """Typed reports passing the time, id, position and speed rules, in any area or period."""
+    t = normalize_reports(raw, area, keep)
+    ok = (
+        F.col("timestamp").isNotNull()
+        & F.col("mmsi").isNotNull()
+        & position_ok(F.col("latitude"), F.col("longitude"))
+        & moving(F.col("sog"), area)
+    )
+    return t.where(ok).drop("raw_timestamp", "raw_latitude", "raw_longitude", "raw_sog")
+
+
 def preprocess(raw: DataFrame, area: AreaConfig = AreaConfig()) -> DataFrame:
     """Raw archive rows -> typed, valid pings of moving vessels in the area and period.
 

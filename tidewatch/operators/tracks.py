@@ -52,6 +52,46 @@ def previous_row(
     return d
 
 
+def carry_forward(
+    df: DataFrame,
+    partition_cols: list[str],
+    order_cols: list[str],
+    value_col: str,
+    out_col: str,
+    time_col: str = "timestamp",
+    chunk_seconds: int = 3600,
+) -> DataFrame:
+    """Add ``out_col``: the latest non-NULL ``value_col`` at or before each row, in order.
+
+    Like ``previous_row`` it windows over time chunks of each partition and carries the
+    last value of earlier chunks in through a small per-chunk aggregate, so a long or
+    hot partition is spread over many tasks.
+    """
+    chunk = "_cf_chunk"
+    d = df.withColumn(chunk, time_bin(time_col, chunk_seconds))
+    w = (
+        Window.partitionBy(*partition_cols, chunk)
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    d = d.withColumn("_cf_in", F.last(value_col, ignorenulls=True).over(w))
+    marked = F.when(F.col(value_col).isNotNull(), F.struct(*order_cols, F.col(value_col).alias("_v")))
+    last = d.groupBy(*partition_cols, chunk).agg(F.max(marked).alias("_cf_last"))
+    wc = (
+        Window.partitionBy(*partition_cols)
+        .orderBy(chunk)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    edge = last.withColumn("_cf_edge", F.last(F.col("_cf_last._v"), ignorenulls=True).over(wc)).drop(
+        "_cf_last"
+    )
+    d = d.join(edge, on=[*partition_cols, chunk], how="left")
+    return d.select(
+        *[F.col(c) for c in df.columns],
+        F.coalesce(F.col("_cf_in"), F.col("_cf_edge")).alias(out_col),
+    )
+
+
 def segment_kinematics(pings: DataFrame, cfg: TrackConfig = TrackConfig()) -> DataFrame:
     """Each ping's step from the vessel's previous ping (that day by default).
 

@@ -12,9 +12,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.config import JobConfig
-from tidewatch.operators import features, reporting, scoring, tracks
+from tidewatch.operators import (
+    cleaning,
+    encounter_stats,
+    features,
+    graph,
+    incidents,
+    reporting,
+    scoring,
+    tracks,
+    traffic,
+)
 from tidewatch.operators.proximity import encounter_slice as _encounter_slice
 from tidewatch.plans.chain import CollisionChain
+from tidewatch.sources import archive
 
 
 def _chain(spark: SparkSession, tables_dir: str, cfg: JobConfig = JobConfig()) -> CollisionChain:
@@ -215,3 +226,141 @@ def track_time_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vessel_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.vessel_labels(_chain(spark, tables_dir).top)
 
+
+
+# Encounter summaries --------------------------------------------------------------------
+
+
+def closest_approach_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounter_stats.closest_approach_per_pair(_chain(spark, tables_dir).encounters)
+
+
+def vessel_encounter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounter_stats.vessel_encounter_counts(_chain(spark, tables_dir).encounters)
+
+
+def daily_encounter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounter_stats.daily_encounter_summary(_chain(spark, tables_dir).encounters)
+
+
+def encounter_episodes(spark: SparkSession, tables_dir: str, gap_s: int = 300) -> DataFrame:
+    return encounter_stats.encounter_episodes(_chain(spark, tables_dir).encounters, gap_s)
+
+
+def twin_transponders(spark: SparkSession, tables_dir: str, min_count: int = 10) -> DataFrame:
+    return encounter_stats.twin_transponders(_chain(spark, tables_dir).encounters, min_count)
+
+
+def service_vessel_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounter_stats.service_vessel_encounters(_chain(spark, tables_dir).encounters)
+
+
+def ship_type_encounter_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _chain(spark, tables_dir)
+    kept = cleaning.classify_reports(c.raw, c.cfg.area, keep=("ship_type",)).where(
+        F.col("reason").isNull()
+    )
+    types = encounter_stats.vessel_types(kept)
+    return encounter_stats.ship_type_encounter_matrix(c.encounters, types)
+
+
+def encounter_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounter_stats.encounter_heatmap(_chain(spark, tables_dir).encounters)
+
+
+def watch_area_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounter_stats.watch_area_encounters(
+        _chain(spark, tables_dir).encounters, archive.watch_areas(spark, tables_dir)
+    )
+
+
+def approx_encounter_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounter_stats.approx_encounter_distance_quantiles(_chain(spark, tables_dir).encounters)
+
+
+def encounter_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.encounter_groups(_chain(spark, tables_dir).encounters)
+
+
+# Traffic and track quality --------------------------------------------------------------
+
+
+def vessel_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.vessel_daily_distance(_chain(spark, tables_dir).clean)
+
+
+def vessel_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.vessel_speed_profile(_chain(spark, tables_dir).pings)
+
+
+def track_gaps(spark: SparkSession, tables_dir: str, min_gap_s: int = 3600) -> DataFrame:
+    return traffic.track_gaps(_chain(spark, tables_dir).clean, min_gap_s)
+
+
+def gps_spike_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _chain(spark, tables_dir)
+    return traffic.gps_spike_counts(c.dedup, c.clean)
+
+
+def duplicate_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.duplicate_report_counts(_chain(spark, tables_dir).pings)
+
+
+def vessel_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.vessel_name_history(_chain(spark, tables_dir).pings)
+
+
+def vessel_visits(spark: SparkSession, tables_dir: str, max_gap_s: int = 3600) -> DataFrame:
+    return traffic.vessel_visits(_chain(spark, tables_dir).pings, max_gap_s)
+
+
+def implausible_speed_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _chain(spark, tables_dir)
+    return traffic.implausible_speed_vessels(c.kinematics, c.cfg.tracks)
+
+
+def watch_area_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _chain(spark, tables_dir)
+    valid = cleaning.valid_moving_reports(c.raw, c.cfg.area)
+    return traffic.watch_area_traffic(valid, archive.watch_areas(spark, tables_dir))
+
+
+def grid_cell_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.grid_cell_traffic(_chain(spark, tables_dir).clean)
+
+
+def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.hourly_traffic_profile(_chain(spark, tables_dir).pings)
+
+
+def approx_daily_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.approx_daily_vessels(_chain(spark, tables_dir).pings)
+
+
+def approx_hot_cells(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return traffic.hot_cells(_chain(spark, tables_dir).clean, k)
+
+
+# Incidents ------------------------------------------------------------------------------
+
+
+def incident_kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.incident_kind_summary(archive.incidents(spark, tables_dir))
+
+
+def incident_candidate_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.incident_candidate_matches(
+        archive.incidents(spark, tables_dir), _chain(spark, tables_dir).scored
+    )
+
+
+def ranking_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.ranking_recall_at_k(
+        archive.incidents(spark, tables_dir), _chain(spark, tables_dir).scored
+    )
+
+
+def incident_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.incident_trajectories(
+        archive.incidents(spark, tables_dir), _chain(spark, tables_dir).pings
+    )

@@ -469,3 +469,364 @@ FROM (SELECT CAST(collision_timestamp AS DATE) AS day, *,
       FROM scored)
 WHERE day_rank <= 3"""
 )
+
+_E = "WITH " + _ENCOUNTERS
+
+CLOSEST_APPROACH_PER_PAIR_SQL = (
+    _E
+    + """
+SELECT mmsi_1, mmsi_2, count(*) AS encounter_count, min(collision_timestamp) AS first_seen,
+       max(collision_timestamp) AS last_seen, min(distance_m) AS min_distance_m,
+       arg_min(collision_timestamp, (distance_m, time_diff_seconds, timestamp_1, timestamp_2)) AS closest_timestamp,
+       arg_min(collision_latitude, (distance_m, time_diff_seconds, timestamp_1, timestamp_2)) AS closest_latitude,
+       arg_min(collision_longitude, (distance_m, time_diff_seconds, timestamp_1, timestamp_2)) AS closest_longitude
+FROM encounters GROUP BY 1, 2"""
+)
+
+_SIDES = """,
+sides AS (
+  SELECT mmsi_1 AS mmsi, mmsi_2 AS partner, date, distance_m FROM encounters
+  UNION ALL SELECT mmsi_2, mmsi_1, date, distance_m FROM encounters
+)"""
+
+VESSEL_ENCOUNTER_COUNTS_SQL = (
+    _E
+    + _SIDES
+    + """
+SELECT mmsi, count(*) AS encounter_count, count(DISTINCT partner) AS partner_count,
+       min(distance_m) AS min_distance_m, count(DISTINCT date) AS days
+FROM sides GROUP BY 1"""
+)
+
+DAILY_ENCOUNTER_SUMMARY_SQL = (
+    _E
+    + _SIDES
+    + """
+SELECT e.date, e.encounter_count, e.pair_count, v.vessel_count, e.min_distance_m, e.avg_distance_m
+FROM (SELECT date, count(*) AS encounter_count, count(DISTINCT (mmsi_1, mmsi_2)) AS pair_count,
+             min(distance_m) AS min_distance_m, avg(distance_m) AS avg_distance_m
+      FROM encounters GROUP BY 1) e
+JOIN (SELECT date, count(DISTINCT mmsi) AS vessel_count FROM sides GROUP BY 1) v USING (date)"""
+)
+
+ENCOUNTER_EPISODES_SQL = (
+    _E
+    + """,
+marked AS (
+  SELECT *, CASE WHEN lag(collision_timestamp) OVER w IS NULL
+                   OR epoch(collision_timestamp) - epoch(lag(collision_timestamp) OVER w) > 300
+                 THEN 1 ELSE 0 END AS is_start
+  FROM encounters
+  WINDOW w AS (PARTITION BY mmsi_1, mmsi_2 ORDER BY collision_timestamp, timestamp_1, timestamp_2)
+),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY collision_timestamp, timestamp_1,
+                                timestamp_2 ROWS UNBOUNDED PRECEDING) AS episode
+  FROM marked
+)
+SELECT mmsi_1, mmsi_2, min(collision_timestamp) AS episode_start, max(collision_timestamp) AS episode_end,
+       CAST(epoch(max(collision_timestamp)) - epoch(min(collision_timestamp)) AS BIGINT) AS duration_seconds,
+       count(*) AS encounter_count, min(distance_m) AS min_distance_m
+FROM numbered GROUP BY mmsi_1, mmsi_2, episode"""
+)
+
+TWIN_TRANSPONDERS_SQL = (
+    _E
+    + """
+SELECT mmsi_1, mmsi_2, count(*) AS twin_count, min(collision_timestamp) AS first_seen,
+       max(collision_timestamp) AS last_seen
+FROM encounters
+WHERE time_diff_seconds = 0 AND abs(latitude_1 - latitude_2) < 1e-6
+  AND abs(longitude_1 - longitude_2) < 1e-6 AND abs(sog_1 - sog_2) < 0.01
+GROUP BY 1, 2 HAVING count(*) >= 10"""
+)
+
+
+def _has(col: str, words) -> str:
+    return "(" + " OR ".join(f"COALESCE(contains({col}, '{w}'), false)" for w in words) + ")"
+
+
+_RESCUE = ("RESCUE", "LIFEGUARD")
+_SERVICE = ("PILOT", "DANPILOT", "KBV", "SOUND SUPPORTER")
+
+SERVICE_VESSEL_ENCOUNTERS_SQL = (
+    _E
+    + f""",
+flagged AS (
+  SELECT *, ({_has('vessel_name_1', _RESCUE)} OR {_has('vessel_name_2', _RESCUE)}) AS r,
+            ({_has('vessel_name_1', _SERVICE)} OR {_has('vessel_name_2', _SERVICE)}) AS s
+  FROM encounters
+)
+SELECT mmsi_1, mmsi_2, count(*) AS encounter_count, min(collision_timestamp) AS first_seen,
+       max(collision_timestamp) AS last_seen, min(distance_m) AS min_distance_m,
+       bool_or(r) AS rescue, bool_or(s) AS service
+FROM flagged WHERE r OR s GROUP BY 1, 2"""
+)
+
+SHIP_TYPE_ENCOUNTER_MATRIX_SQL = (
+    "WITH "
+    + _CLASSIFIED.replace("sog AS raw_sog\n", "sog AS raw_sog, ship_type\n")
+    + ","
+    + _PINGS[len(_CLASSIFIED) + 1 :]
+    + ","
+    + _DEDUP[len(_PINGS) + 1 :]
+    + ","
+    + _segments("mmsi, CAST(timestamp AS DATE)")
+    + ","
+    + _pairs(True)
+    + """,
+types AS (
+  SELECT mmsi, ship_type FROM (
+    SELECT mmsi, ship_type, row_number() OVER (PARTITION BY mmsi ORDER BY count(*) DESC, ship_type) AS rn
+    FROM classified WHERE reason IS NULL AND ship_type IS NOT NULL GROUP BY mmsi, ship_type)
+  WHERE rn = 1
+),
+typed_pairs AS (
+  SELECT e.mmsi_1, e.mmsi_2, COALESCE(t1.ship_type, 'Undefined') AS a, COALESCE(t2.ship_type, 'Undefined') AS b
+  FROM encounters e LEFT JOIN types t1 ON t1.mmsi = e.mmsi_1 LEFT JOIN types t2 ON t2.mmsi = e.mmsi_2
+)
+SELECT least(a, b) AS type_a, greatest(a, b) AS type_b, count(DISTINCT (mmsi_1, mmsi_2)) AS pair_count,
+       count(*) AS encounter_count
+FROM typed_pairs GROUP BY 1, 2"""
+)
+
+ENCOUNTER_HEATMAP_SQL = (
+    _E
+    + """
+SELECT CAST(floor(collision_latitude / 5e-3) AS BIGINT) AS lat_bin,
+       CAST(floor(collision_longitude / 5e-3) AS BIGINT) AS lon_bin,
+       count(*) AS encounter_count, count(DISTINCT (mmsi_1, mmsi_2)) AS pair_count,
+       min(distance_m) AS min_distance_m
+FROM encounters GROUP BY 1, 2"""
+)
+
+WATCH_AREA_ENCOUNTERS_SQL = (
+    _E
+    + f"""
+SELECT a.area_id, count(e.mmsi_1) AS encounter_count,
+       count(DISTINCT CASE WHEN e.mmsi_1 IS NOT NULL THEN (e.mmsi_1, e.mmsi_2) END) AS pair_count,
+       min(e.distance_m) AS min_distance_m
+FROM watch_areas a LEFT JOIN encounters e
+  ON {_hav('a.center_lat', 'a.center_lon', 'e.collision_latitude', 'e.collision_longitude', '6371.0')}
+       <= a.radius_nm * 1.852
+ AND e.collision_timestamp BETWEEN CAST(a.period_start AS TIMESTAMP) AND CAST(a.period_end AS TIMESTAMP)
+GROUP BY 1"""
+)
+
+_C = "WITH " + _CLEAN
+
+VESSEL_DAILY_DISTANCE_SQL = (
+    _C
+    + f"""
+SELECT mmsi, date, sum(COALESCE(step, 0)) AS distance_m, count(*) AS ping_count,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM (
+  SELECT mmsi, CAST(timestamp AS DATE) AS date, timestamp,
+         {_hav('lag(latitude) OVER w', 'lag(longitude) OVER w', 'latitude', 'longitude')} AS step
+  FROM clean WINDOW w AS (PARTITION BY mmsi, CAST(timestamp AS DATE) ORDER BY timestamp))
+GROUP BY 1, 2"""
+)
+
+TRACK_GAPS_SQL = (
+    _C
+    + f"""
+SELECT mmsi, gap_start, gap_end, gap_seconds,
+       {_hav('plat', 'plon', 'latitude', 'longitude')} AS gap_distance_m
+FROM (
+  SELECT mmsi, lag(timestamp) OVER w AS gap_start, timestamp AS gap_end,
+         CAST(epoch(timestamp) - epoch(lag(timestamp) OVER w) AS BIGINT) AS gap_seconds,
+         lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon, latitude, longitude
+  FROM clean WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp))
+WHERE gap_seconds > 3600"""
+)
+
+GPS_SPIKE_COUNTS_SQL = (
+    _C
+    + """
+SELECT d.mmsi, d.date, d.n AS dedup_count, COALESCE(c.n, 0) AS kept_count, d.n - COALESCE(c.n, 0) AS removed_count
+FROM (SELECT mmsi, CAST(timestamp AS DATE) AS date, count(*) AS n FROM dedup GROUP BY 1, 2) d
+LEFT JOIN (SELECT mmsi, CAST(timestamp AS DATE) AS date, count(*) AS n FROM clean GROUP BY 1, 2) c
+  USING (mmsi, date)"""
+)
+
+_P = "WITH " + _PINGS
+
+VESSEL_SPEED_PROFILE_SQL = (
+    _P
+    + """
+SELECT mmsi,
+       arg_min(vessel_name, (-epoch(timestamp), vessel_name)) FILTER (WHERE vessel_name IS NOT NULL) AS vessel_name,
+       count(*) AS ping_count, avg(sog) AS avg_sog, max(sog) AS max_sog, min(timestamp) AS first_seen,
+       max(timestamp) AS last_seen, count(DISTINCT CAST(timestamp AS DATE)) AS active_days
+FROM pings GROUP BY 1"""
+)
+
+DUPLICATE_REPORT_COUNTS_SQL = (
+    _P
+    + """
+SELECT mmsi, count(*) AS row_count,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM pings q WHERE q.mmsi = p.mmsi)) AS exact_repeats,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM pings q WHERE q.mmsi = p.mmsi))
+         - count(DISTINCT (timestamp, latitude, longitude)) AS variant_repeats,
+       count(DISTINCT (timestamp, latitude, longitude)) - count(DISTINCT timestamp) AS same_second_positions
+FROM pings p GROUP BY mmsi"""
+)
+
+VESSEL_NAME_HISTORY_SQL = (
+    _P
+    + """
+SELECT mmsi, vessel_name, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) AS ping_count,
+       count(*) OVER (PARTITION BY mmsi) AS name_count
+FROM pings WHERE vessel_name IS NOT NULL GROUP BY 1, 2"""
+)
+
+VESSEL_VISITS_SQL = (
+    _P
+    + """,
+ordered AS (
+  SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL OR epoch(timestamp) - epoch(lag(timestamp) OVER w) > 3600
+                 THEN 1 ELSE 0 END AS is_start
+  FROM pings WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp)
+),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY mmsi ORDER BY timestamp, is_start DESC ROWS UNBOUNDED PRECEDING) AS visit
+  FROM ordered
+)
+SELECT mmsi, min(timestamp) AS visit_start, max(timestamp) AS visit_end, count(*) AS ping_count,
+       min(distance_from_center_km) AS min_distance_from_center_km
+FROM numbered GROUP BY mmsi, visit"""
+)
+
+IMPLAUSIBLE_SPEED_VESSELS_SQL = (
+    _C
+    + """
+SELECT mmsi, jump_count, row_count, jump_count / row_count AS jump_share, max_implied_speed_knots
+FROM (
+  SELECT mmsi,
+         count(*) FILTER (WHERE time_gap_seconds > 0 AND time_gap_seconds <= 3600 AND implied_speed_knots > 80)
+           AS jump_count,
+         count(*) AS row_count,
+         max(implied_speed_knots) FILTER (WHERE time_gap_seconds > 0 AND time_gap_seconds <= 3600
+                                          AND implied_speed_knots > 80) AS max_implied_speed_knots
+  FROM kinematics GROUP BY 1)
+WHERE jump_count > 0"""
+)
+
+WATCH_AREA_TRAFFIC_SQL = (
+    "WITH "
+    + _CLASSIFIED
+    + f"""
+SELECT a.area_id, CAST(c.ts AS DATE) AS date, count(*) AS ping_count, count(DISTINCT c.mmsi) AS vessel_count
+FROM classified c JOIN watch_areas a
+  ON {_hav('a.center_lat', 'a.center_lon', 'c.lat', 'c.lon', '6371.0')} <= a.radius_nm * 1.852
+ AND c.ts BETWEEN CAST(a.period_start AS TIMESTAMP) AND CAST(a.period_end AS TIMESTAMP)
+WHERE c.ts IS NOT NULL AND c.mmsi IS NOT NULL AND c.pos_ok
+  AND COALESCE(c.sog_d BETWEEN 0.5 AND 60 AND NOT isnan(c.sog_d), false)
+GROUP BY 1, 2"""
+)
+
+GRID_CELL_TRAFFIC_SQL = (
+    _C
+    + """
+SELECT CAST(timestamp AS DATE) AS date, CAST(floor(latitude / 5e-3) AS BIGINT) AS lat_bin,
+       CAST(floor(longitude / 5e-3) AS BIGINT) AS lon_bin, count(*) AS ping_count,
+       count(DISTINCT mmsi) AS vessel_count
+FROM clean GROUP BY 1, 2, 3"""
+)
+
+HOURLY_TRAFFIC_PROFILE_SQL = (
+    _P
+    + """
+SELECT CAST(hour(timestamp) AS INTEGER) AS hour, count(*) AS ping_count, count(DISTINCT mmsi) AS vessel_count,
+       avg(sog) AS avg_sog
+FROM pings GROUP BY 1"""
+)
+
+_KIND = (
+    "CASE WHEN regexp_replace(trim(lower(kind)), '[ _]+', '_', 'g') IS NULL"
+    " OR regexp_replace(trim(lower(kind)), '[ _]+', '_', 'g') = '' THEN 'unknown'"
+    " ELSE regexp_replace(trim(lower(kind)), '[ _]+', '_', 'g') END"
+)
+
+INCIDENT_KIND_SUMMARY_SQL = f"""
+SELECT {_KIND} AS kind_norm, count(*) AS incident_count, count(event_time) AS with_time,
+       count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS with_position,
+       count(other_mmsi) AS with_other
+FROM incident_log GROUP BY 1"""
+
+_MATCHES = """,
+matches AS (
+  SELECT i.incident_id, s.pair_id, s.pair_id_2, s.collision_timestamp, s.score,
+         CAST(epoch(s.collision_timestamp) - epoch(i.event_time) AS BIGINT) AS offset_seconds
+  FROM incident_log i JOIN {cands} s
+    ON (s.mmsi_1 = i.reporter_mmsi OR s.mmsi_2 = i.reporter_mmsi)
+   AND (i.other_mmsi IS NULL OR (s.mmsi_1 = i.other_mmsi OR s.mmsi_2 = i.other_mmsi))
+   AND i.event_time IS NOT NULL
+   AND abs(epoch(s.collision_timestamp) - epoch(i.event_time)) <= 900
+)"""
+
+INCIDENT_CANDIDATE_MATCHES_SQL = (
+    "WITH "
+    + _SCORED
+    + _MATCHES.format(cands="scored")
+    + f""",
+best AS (
+  SELECT incident_id,
+         arg_min(pair_id, (abs(offset_seconds), score, collision_timestamp)) AS pair_id,
+         arg_min(pair_id_2, (abs(offset_seconds), score, collision_timestamp)) AS pair_id_2,
+         arg_min(collision_timestamp, (abs(offset_seconds), score, collision_timestamp)) AS collision_timestamp,
+         arg_min(score, (abs(offset_seconds), score, collision_timestamp)) AS score,
+         arg_min(offset_seconds, (abs(offset_seconds), score, collision_timestamp)) AS offset_seconds
+  FROM matches GROUP BY 1
+)
+SELECT i.incident_id, {_KIND} AS kind_norm, b.incident_id IS NOT NULL AS matched, b.pair_id, b.pair_id_2,
+       b.collision_timestamp, b.score, b.offset_seconds
+FROM incident_log i LEFT JOIN best b USING (incident_id)"""
+)
+
+INCIDENT_TRAJECTORIES_SQL = (
+    _P
+    + """
+SELECT i.incident_id, p.timestamp, p.mmsi, p.vessel_name, p.latitude, p.longitude, p.sog
+FROM incident_log i JOIN pings p
+  ON (p.mmsi = i.reporter_mmsi OR p.mmsi = i.other_mmsi)
+ AND abs(epoch(p.timestamp) - epoch(i.event_time)) <= 1800
+WHERE i.event_time IS NOT NULL"""
+)
+
+RANKING_RECALL_AT_K_SQL = (
+    "WITH "
+    + _SCORED
+    + f""",
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY {_SCORE_ORDER}) AS position FROM scored
+)"""
+    + _MATCHES.format(cands="ranked").replace("s.score,", "s.score, s.position,")
+    + f""",
+coll AS (SELECT incident_id FROM incident_log WHERE {_KIND} = 'collision' AND event_time IS NOT NULL),
+best AS (SELECT incident_id, min(position) AS p FROM matches GROUP BY 1),
+ks AS (SELECT unnest([1, 10, 100]) AS k)
+SELECT CAST(k AS INTEGER) AS k, (SELECT count(*) FROM coll) AS incidents,
+       (SELECT count(*) FROM coll JOIN best USING (incident_id) WHERE best.p <= ks.k) AS found,
+       CASE WHEN (SELECT count(*) FROM coll) > 0
+            THEN (SELECT count(*) FROM coll JOIN best USING (incident_id) WHERE best.p <= ks.k)
+                 / (SELECT count(*) FROM coll) END AS recall
+FROM ks"""
+)
+
+ENCOUNTER_GROUPS_SQL = (
+    "WITH RECURSIVE "
+    + _ENCOUNTERS
+    + """,
+edges AS (
+  SELECT DISTINCT date, mmsi_1 AS src, mmsi_2 AS dst FROM encounters
+  UNION SELECT DISTINCT date, mmsi_2, mmsi_1 FROM encounters
+),
+reach AS (
+  SELECT date, src AS mmsi, src AS other FROM edges
+  UNION
+  SELECT r.date, r.mmsi, e.dst FROM reach r JOIN edges e ON e.date = r.date AND e.src = r.other
+),
+groups AS (SELECT date, mmsi, min(other) AS group_id FROM reach GROUP BY 1, 2)
+SELECT date, mmsi, group_id, count(*) OVER (PARTITION BY date, group_id) AS group_size FROM groups"""
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -15,8 +16,24 @@ from pyspark.sql.types import (
 )
 
 
+_TYPES = {
+    "STRING": StringType(),
+    "DOUBLE": DoubleType(),
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "BOOLEAN": BooleanType(),
+    "TIMESTAMP": TimestampType(),
+    "DATE": DateType(),
+}
+
+
 def _schema(spec: str) -> StructType:
-    return StructType.fromDDL(spec)
+    """``"name TYPE, name TYPE"`` -> StructType, without needing a running session."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind]))
+    return StructType(fields)
 
 
 PING_COLUMNS = [

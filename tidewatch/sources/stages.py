@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tidewatch import schemas
 
@@ -59,7 +59,7 @@ def sink_pings(pings: DataFrame, path: str) -> None:
 
 
 def read_pings(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType(list(schemas.PING_SCHEMA.fields) + [StructType.fromDDL("date DATE").fields[0]])
+    schema = StructType(list(schemas.PING_SCHEMA.fields) + [StructField("date", DateType())])
     return spark.read.schema(schema).parquet(path).select(*schemas.PING_COLUMNS)
 
 
