@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 import duckdb
@@ -22,6 +23,8 @@ def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -68,10 +71,25 @@ def duck_rows(con, sql, columns, digits=6):
     return sorted(out, key=repr)
 
 
-def assert_same(df, con, sql, digits=6, columns=None):
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, con, sql, digits=4, columns=None):
+    """Same multiset of rows; floats are matched to 1e-9 relative after sorting on a rounded key."""
     columns = columns or df.columns
-    got = spark_rows(df, columns, digits)
-    want = duck_rows(con, sql, columns, digits)
+    got = spark_rows(df, columns, 12)
+    want = duck_rows(con, sql, columns, 12)
     assert len(got) == len(want), f"row count {len(got)} != reference {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+
+    def key(row):
+        return repr(tuple(_norm(v, digits) if isinstance(v, float) else v for v in row))
+
+    got.sort(key=key)
+    want.sort(key=key)
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

@@ -292,12 +292,12 @@ flags AS (
   SELECT *,
     CASE WHEN COALESCE(abs(latitude_1 - latitude_2) < 1e-6 AND abs(longitude_1 - longitude_2) < 1e-6
               AND abs(sog_1 - sog_2) < 0.01 AND time_diff_seconds = 0, false)
-         THEN 100000.0 ELSE 0.0 END AS duplicate_penalty,
+         THEN 100000.0 ELSE 0.0 END::DOUBLE AS duplicate_penalty,
     CASE WHEN close_duration_seconds > 1800 THEN 80.0 WHEN close_duration_seconds > 900 THEN 30.0
-         WHEN close_duration_seconds > 300 THEN 10.0 ELSE 0.0 END AS long_close_penalty,
+         WHEN close_duration_seconds > 300 THEN 10.0 ELSE 0.0 END::DOUBLE AS long_close_penalty,
     abs(vessel_1_movement_m - vessel_2_movement_m) / 150 AS movement_balance_penalty,
     CASE WHEN raw_close_event_count > 1000 THEN 80.0 WHEN raw_close_event_count > 500 THEN 40.0
-         WHEN raw_close_event_count > 200 THEN 15.0 ELSE 0.0 END AS raw_density_penalty,
+         WHEN raw_close_event_count > 200 THEN 15.0 ELSE 0.0 END::DOUBLE AS raw_density_penalty,
     greatest(vessel_1_sog_drop_10m, vessel_2_sog_drop_10m) AS max_sog_drop_10m,
     least(vessel_1_sog_after_before_ratio, vessel_2_sog_after_before_ratio) AS min_sog_after_before_ratio,
     (vessel_1_sog_after_before_ratio >= 0.8 AND vessel_2_sog_after_before_ratio >= 0.8)
@@ -311,15 +311,15 @@ penalties AS (
   SELECT *,
     CASE WHEN one_vessel_disappears_after THEN -60.0 WHEN both_continue_after_collision THEN 80.0
          WHEN max_sog_drop_10m >= 4.0 THEN -10.0 WHEN min_sog_after_before_ratio <= 0.55 THEN -10.0
-         ELSE 0.0 END AS post_collision_speed_penalty,
+         ELSE 0.0 END::DOUBLE AS post_collision_speed_penalty,
     CASE WHEN contains(vessel_name_1, 'RESCUE') OR contains(vessel_name_1, 'LIFEGUARD')
            OR contains(vessel_name_2, 'RESCUE') OR contains(vessel_name_2, 'LIFEGUARD')
-         THEN 150.0 ELSE 0.0 END AS rescue_penalty,
+         THEN 150.0 ELSE 0.0 END::DOUBLE AS rescue_penalty,
     CASE WHEN contains(vessel_name_1, 'PILOT') OR contains(vessel_name_1, 'DANPILOT')
            OR contains(vessel_name_1, 'KBV') OR contains(vessel_name_1, 'SOUND SUPPORTER')
            OR contains(vessel_name_2, 'PILOT') OR contains(vessel_name_2, 'DANPILOT')
            OR contains(vessel_name_2, 'KBV') OR contains(vessel_name_2, 'SOUND SUPPORTER')
-         THEN 80.0 ELSE 0.0 END AS service_vessel_penalty
+         THEN 80.0 ELSE 0.0 END::DOUBLE AS service_vessel_penalty
   FROM flags
 ),
 scored AS (
@@ -830,3 +830,10 @@ reach AS (
 groups AS (SELECT date, mmsi, min(other) AS group_id FROM reach GROUP BY 1, 2)
 SELECT date, mmsi, group_id, count(*) OVER (PARTITION BY date, group_id) AS group_size FROM groups"""
 )
+
+ENCOUNTER_SLICE_SQL = (
+    _E
+    + """
+SELECT * FROM encounters
+WHERE timestamp_1 >= TIMESTAMP '2021-12-13 00:00:00' AND timestamp_1 < TIMESTAMP '2021-12-13 12:00:00'"""
+)
