@@ -837,3 +837,131 @@ ENCOUNTER_SLICE_SQL = (
 SELECT * FROM encounters
 WHERE timestamp_1 >= TIMESTAMP '2021-12-13 00:00:00' AND timestamp_1 < TIMESTAMP '2021-12-13 12:00:00'"""
 )
+
+# Live feed --------------------------------------------------------------------------------
+
+_FEED = f"""
+deliveries AS (
+  SELECT *, (epoch_us(received_at) - epoch_us(msg_time)) / 1000000.0 AS delay,
+         row_number() OVER (PARTITION BY mmsi, msg_time, latitude, longitude, sog, cog, heading
+                            ORDER BY received_at, msg_id) = 1 AS is_first
+  FROM ais_feed
+),
+feed_classified AS (
+  SELECT *,
+    CASE
+      WHEN NOT is_first THEN 'repeat'
+      WHEN delay > 600 THEN 'late'
+      WHEN NOT (msg_time BETWEEN TIMESTAMPTZ '2021-12-01 00:00:00+00' AND TIMESTAMPTZ '2021-12-31 23:59:59+00')
+        THEN 'out_of_period'
+      WHEN NOT (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180) THEN 'bad_position'
+      WHEN NOT (sog BETWEEN 0.5 AND 60 AND NOT isnan(sog)) THEN 'not_moving'
+      WHEN NOT COALESCE({_hav('55.225', '14.245', 'latitude', 'longitude', '6371.0')} <= 92.6, false)
+        THEN 'outside_area'
+    END AS reason
+  FROM deliveries
+),
+feed_rows AS (
+  SELECT CAST(msg_time AS TIMESTAMP) AS timestamp, CAST(floor(epoch(msg_time) / 10) AS BIGINT) AS time_bucket,
+         mmsi, vessel_name, latitude, longitude, sog,
+         {_hav('55.225', '14.245', 'latitude', 'longitude', '6371.0')} AS distance_from_center_km,
+         cog, heading, CAST(received_at AS TIMESTAMP) AS received_at, receiver
+  FROM feed_classified WHERE reason IS NULL
+)"""
+
+STREAM_INGEST_FEED_SQL = "WITH " + _FEED + "\nSELECT * FROM feed_rows"
+
+STREAM_FEED_REJECTS_SQL = (
+    "WITH "
+    + _FEED
+    + "\nSELECT msg_id, receiver, mmsi, msg_time, received_at, reason FROM feed_classified WHERE reason IS NOT NULL"
+)
+
+FEED_REDELIVERY_COUNTS_SQL = (
+    "WITH "
+    + _FEED
+    + """
+SELECT receiver, count(*) AS deliveries, count(*) FILTER (WHERE is_first) AS first_deliveries,
+       count(*) FILTER (WHERE NOT is_first) AS repeat_deliveries, count(*) FILTER (WHERE delay > 600) AS late_deliveries
+FROM deliveries GROUP BY 1"""
+)
+
+STREAM_LATE_REPORT_COUNTS_SQL = (
+    "WITH "
+    + _FEED
+    + """
+SELECT receiver, date_trunc('hour', CAST(received_at AS TIMESTAMP)) AS hour_start, count(*) AS deliveries,
+       count(*) FILTER (WHERE delay > 600) AS late, count(*) FILTER (WHERE received_at < msg_time) AS early,
+       max(delay) AS max_delay_seconds
+FROM deliveries GROUP BY 1, 2"""
+)
+
+STREAM_LATEST_POSITION_SQL = (
+    "WITH "
+    + _FEED
+    + """
+SELECT mmsi, timestamp, latitude, longitude, sog, vessel_name, report_count
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY timestamp DESC, latitude, longitude, sog,
+                               vessel_name IS NULL, vessel_name) AS rn,
+         count(*) OVER (PARTITION BY mmsi) AS report_count
+  FROM feed_rows)
+WHERE rn = 1"""
+)
+
+STREAM_AREA_TRAFFIC_WINDOWS_SQL = (
+    "WITH "
+    + _FEED
+    + f"""
+SELECT a.area_id, make_timestamp(CAST(floor(epoch(f.timestamp) / 600) * 600 AS BIGINT) * 1000000) AS window_start,
+       count(*) AS report_count, count(DISTINCT f.mmsi) AS vessel_count
+FROM feed_rows f JOIN watch_areas a
+  ON {_hav('a.center_lat', 'a.center_lon', 'f.latitude', 'f.longitude', '6371.0')} <= a.radius_nm * 1.852
+ AND f.timestamp BETWEEN CAST(a.period_start AS TIMESTAMP) AND CAST(a.period_end AS TIMESTAMP)
+GROUP BY 1, 2"""
+)
+
+_FEED_PINGS = (
+    _FEED
+    + """,
+pings AS (
+  SELECT timestamp, time_bucket, mmsi, vessel_name, latitude, longitude, sog, distance_from_center_km
+  FROM feed_rows
+)"""
+)
+_FEED_CLEAN = _FEED_PINGS + "," + _DEDUP[len(_PINGS) + 1 :] + "," + _segments("mmsi, CAST(timestamp AS DATE)")
+
+FEED_CLEAN_TRACKS_SQL = "WITH " + _FEED_CLEAN + "\nSELECT * FROM clean"
+
+_FEED_STREAM_ENCOUNTERS = (
+    _FEED_PINGS
+    + ",\nclean AS (SELECT * FROM pings),"
+    + _pairs(False)
+)
+
+STREAM_ENCOUNTERS_SQL = "WITH " + _FEED_STREAM_ENCOUNTERS + "\nSELECT * FROM encounters"
+
+STREAM_CLOSE_ALERTS_SQL = (
+    "WITH "
+    + _FEED_STREAM_ENCOUNTERS
+    + """
+SELECT mmsi_1, mmsi_2, alert_hour, vessel_name_1, vessel_name_2, collision_timestamp, distance_m,
+       collision_latitude, collision_longitude
+FROM (
+  SELECT *, date_trunc('hour', collision_timestamp) AS alert_hour,
+         row_number() OVER (PARTITION BY mmsi_1, mmsi_2, date_trunc('hour', collision_timestamp)
+                            ORDER BY collision_timestamp, distance_m, timestamp_1, timestamp_2,
+                                     vessel_name_1 IS NULL, vessel_name_1, vessel_name_2 IS NULL, vessel_name_2) AS rn
+  FROM encounters)
+WHERE rn = 1"""
+)
+
+STREAM_COLLISION_RANKING_SQL = (
+    "WITH "
+    + _FEED_CLEAN
+    + ","
+    + _pairs(True)
+    + ","
+    + _ranking()
+    + f"\nSELECT * FROM scored ORDER BY {_SCORE_ORDER} LIMIT 100"
+)
