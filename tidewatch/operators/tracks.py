@@ -149,3 +149,114 @@ def daily_time_extent(clean: DataFrame, bin_seconds: int = 30) -> DataFrame:
             F.count(F.lit(1)).alias("ping_count"),
         )
     )
+
+
+def _filter_chunk_factory(max_gap_s: int, max_knots: float):
+    """Pandas function: the last-kept jump filter over one time chunk of one vessel-day.
+
+    Each group carries its entering state (the last kept ping before the chunk, or none)
+    in the ``g_*`` columns.  Returns the chunk's pings with a ``kept`` flag.
+    """
+
+    def run(pdf):
+        import math
+
+        import numpy as np
+
+        pdf = pdf.sort_values(["t", "latitude", "longitude"], kind="mergesort")
+        t = pdf["t"].to_numpy()
+        la = pdf["latitude"].to_numpy()
+        lo = pdf["longitude"].to_numpy()
+        g_t = pdf["g_t"].iloc[0]
+        state = None if g_t is None or (isinstance(g_t, float) and math.isnan(g_t)) else (
+            int(g_t),
+            float(pdf["g_lat"].iloc[0]),
+            float(pdf["g_lon"].iloc[0]),
+        )
+        kept = np.zeros(len(pdf), dtype=bool)
+        r2 = 2 * 6_371_000.0
+        for i in range(len(pdf)):
+            if state is None:
+                ok = True
+            else:
+                gap = int(t[i]) - state[0]
+                if gap <= 0:
+                    ok = False
+                elif gap > max_gap_s:
+                    ok = True
+                else:
+                    p1, p2 = math.radians(state[1]), math.radians(la[i])
+                    s1 = math.sin((p2 - p1) / 2)
+                    s2 = math.sin((math.radians(lo[i]) - math.radians(state[2])) / 2)
+                    a = s1 * s1 + math.cos(p1) * math.cos(p2) * s2 * s2
+                    metres = r2 * math.asin(math.sqrt(min(a, 1.0)))
+                    ok = (metres / 1000) / (gap / 3600) / 1.852 <= max_knots
+            if ok:
+                kept[i] = True
+                state = (int(t[i]), float(la[i]), float(lo[i]))
+        pdf = pdf.drop(columns=["g_t", "g_lat", "g_lon"])
+        pdf["kept"] = kept
+        return pdf
+
+    return run
+
+
+def iterative_jump_filter(
+    dedup: DataFrame, cfg: TrackConfig = TrackConfig(), max_rounds: int = 50
+) -> DataFrame:
+    """Drop GPS jumps by comparing each ping with the last ping kept (per vessel and day).
+
+    The filter is sequential within a track, so tracks are cut into time chunks that are
+    filtered in parallel, each from a guessed entering state (the last ping of the
+    previous chunk).  Each chunk's true entering state is the exit state of the chunk
+    before it; chunks whose guess was wrong are refiltered with the corrected state until
+    no guess changes.  A wrong guess can only propagate one chunk per round, so this ends
+    within the number of chunks in a day, usually after one or two rounds; the result is
+    exactly the sequential filter.  Lineage is cut with ``checkpoint()`` every round.
+    """
+    from tidewatch.sources.stages import ensure_checkpoint_dir
+
+    spark = dedup.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = ["mmsi", "date", "_chunk"]
+    rows = (
+        dedup.withColumn("date", F.to_date("timestamp"))
+        .withColumn("_chunk", time_bin("timestamp", cfg.chunk_seconds))
+        .withColumn("t", epoch_seconds("timestamp"))
+        .checkpoint()
+    )
+    last = rows.groupBy(*keys).agg(F.max(F.struct("t", "latitude", "longitude")).alias("_last"))
+    order = Window.partitionBy("mmsi", "date").orderBy("_chunk")
+    chunks = last.withColumn("_prev_chunk", F.lag("_chunk").over(order))
+    guess = chunks.select(*keys, "_prev_chunk", F.lag("_last").over(order).alias("_g")).checkpoint()
+    out_schema = (
+        ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields) + ", kept boolean"
+    )
+    fn = _filter_chunk_factory(cfg.max_gap_seconds, cfg.max_jump_knots)
+    result = None
+    for _ in range(max_rounds):
+        feed = rows.join(
+            guess.select(
+                *keys,
+                F.col("_g.t").alias("g_t"),
+                F.col("_g.latitude").alias("g_lat"),
+                F.col("_g.longitude").alias("g_lon"),
+            ),
+            keys,
+        )
+        result = feed.groupBy(*keys).applyInPandas(fn, out_schema).checkpoint()
+        exits = result.where("kept").groupBy(*keys).agg(
+            F.max(F.struct("t", "latitude", "longitude")).alias("_k")
+        )
+        state = guess.join(exits, keys, "left").select(*keys, F.coalesce("_k", "_g").alias("_exit"))
+        prev_exit = state.select(
+            "mmsi", "date", F.col("_chunk").alias("_prev_chunk"), F.col("_exit").alias("_new")
+        )
+        nxt = guess.join(prev_exit, ["mmsi", "date", "_prev_chunk"], "left").select(
+            *keys, "_prev_chunk", F.col("_new").alias("_g"), F.col("_g").alias("_old")
+        ).checkpoint()
+        changed = nxt.where(~F.col("_g").eqNullSafe(F.col("_old"))).limit(1).count()
+        guess = nxt.drop("_old")
+        if changed == 0:
+            break
+    return result.where("kept").select(*schemas.PING_COLUMNS)

@@ -74,6 +74,12 @@ def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _chain(spark, tables_dir).clean
 
 
+def iterative_jump_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-duplicated pings with GPS jumps judged against the last kept ping."""
+    c = _chain(spark, tables_dir)
+    return tracks.iterative_jump_filter(c.dedup, c.cfg.tracks)
+
+
 def daily_time_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last 30-second bin and ping count per day of cleaned pings."""
     return tracks.daily_time_extent(_chain(spark, tables_dir).clean)

@@ -965,3 +965,38 @@ STREAM_COLLISION_RANKING_SQL = (
     + _ranking()
     + f"\nSELECT * FROM scored ORDER BY {_SCORE_ORDER} LIMIT 100"
 )
+
+
+def _step_ok(t: str, lat: str, lon: str) -> str:
+    gap = f"(epoch({t}) - w.st)"
+    dist = _hav("w.slat", "w.slon", lat, lon)
+    return f"({gap} > 0 AND ({gap} > 3600 OR ({dist} / 1000) / ({gap} / 3600) / 1.852 <= 80))"
+
+
+ITERATIVE_JUMP_FILTER_SQL = (
+    "WITH RECURSIVE "
+    + _DEDUP
+    + f""",
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY mmsi, CAST(timestamp AS DATE)
+                               ORDER BY timestamp, latitude, longitude) AS rn
+  FROM dedup
+),
+walk AS (
+  SELECT mmsi, CAST(timestamp AS DATE) AS d, rn, timestamp, true AS kept,
+         epoch(timestamp) AS st, latitude AS slat, longitude AS slon
+  FROM numbered WHERE rn = 1
+  UNION ALL
+  SELECT n.mmsi, w.d, n.rn, n.timestamp,
+         {_step_ok('n.timestamp', 'n.latitude', 'n.longitude')} AS kept,
+         CASE WHEN {_step_ok('n.timestamp', 'n.latitude', 'n.longitude')} THEN epoch(n.timestamp) ELSE w.st END,
+         CASE WHEN {_step_ok('n.timestamp', 'n.latitude', 'n.longitude')} THEN n.latitude ELSE w.slat END,
+         CASE WHEN {_step_ok('n.timestamp', 'n.latitude', 'n.longitude')} THEN n.longitude ELSE w.slon END
+  FROM walk w JOIN numbered n
+    ON n.mmsi = w.mmsi AND CAST(n.timestamp AS DATE) = w.d AND n.rn = w.rn + 1
+)
+SELECT n.timestamp, n.time_bucket, n.mmsi, n.vessel_name, n.latitude, n.longitude, n.sog,
+       n.distance_from_center_km
+FROM walk w JOIN numbered n ON n.mmsi = w.mmsi AND CAST(n.timestamp AS DATE) = w.d AND n.rn = w.rn
+WHERE w.kept"""
+)
