@@ -370,3 +370,29 @@ def incident_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.incident_trajectories(
         archive.incidents(spark, tables_dir), _chain(spark, tables_dir).pings
     )
+
+
+# Learning from incidents --------------------------------------------------------------
+
+
+def collision_classifier_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a collision classifier on validated candidates labelled by reported collisions."""
+    from tidewatch.operators import learning
+
+    return learning.classifier_summary(_chain(spark, tables_dir).scored, archive.incidents(spark, tables_dir))
+
+
+def collision_probability_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank every validated candidate by the classifier's collision probability."""
+    from tidewatch.operators import learning
+
+    return learning.probability_ranking(_chain(spark, tables_dir).scored, archive.incidents(spark, tables_dir))
+
+
+def score_weight_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refit the hand-made score's weights so reported collisions rank first."""
+    from tidewatch.operators import learning
+
+    return learning.calibrate_score_weights(
+        _chain(spark, tables_dir).scored, archive.incidents(spark, tables_dir)
+    )

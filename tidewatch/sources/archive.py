@@ -51,17 +51,34 @@ def scan_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return _as_text(raw)
 
 
+def spread(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A file written as one large row group is read by a single task; parsing and
+    filtering it would then run on one core.  Only in that case the rows are hashed on
+    ``by`` (all columns when empty) into as many partitions as there are cores; a large
+    archive of many row groups is left as scanned.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        cols = list(by) or df.columns
+        return df.repartition(want, *[F.col(f"`{c}`") for c in cols])
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder laid out as ``<dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_report_archive(spark, f"{tables_dir.rstrip('/')}/ais_reports.parquet")
+    """The raw report archive, as text, spread over the cores when scanned too narrowly."""
+    raw = read_report_archive(spark, f"{tables_dir.rstrip('/')}/ais_reports.parquet")
+    return spread(raw, by=("mmsi", "timestamp", "latitude"))
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ais_feed")
+    return spread(read_table(spark, tables_dir, "ais_feed"), by=("msg_id",))
 
 
 def incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
