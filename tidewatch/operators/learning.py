@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidewatch import schemas
 from tidewatch.config import ScoreWeights
 from tidewatch.operators.incidents import collision_incidents, incident_matches
+from tidewatch.sources.stages import ensure_checkpoint_dir
 
 FEATURES = [
     "distance_m",
@@ -70,17 +71,29 @@ def labelled_candidates(scored: DataFrame, incidents: DataFrame, test_share: flo
 
 
 def _assembled(d: DataFrame, cols: list[str]) -> DataFrame:
-    filled = d.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_x_{c}") for c in cols])
-    return VectorAssembler(inputCols=[f"_x_{c}" for c in cols], outputCol="features").transform(filled)
+    """Feature vectors (NULL as 0), checkpointed: the optimiser passes over them many times,
+    and a reliable checkpoint keeps each pass from recomputing the whole ranking."""
+    ensure_checkpoint_dir(d.sparkSession)
+    filled = d.select(
+        *schemas.CANDIDATE_KEY,
+        "mmsi_1",
+        "mmsi_2",
+        "timestamp_1",
+        "timestamp_2",
+        "score",
+        "label",
+        "is_test",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_x_{c}") for c in cols],
+    )
+    out = VectorAssembler(inputCols=[f"_x_{c}" for c in cols], outputCol="features").transform(filled)
+    return out.checkpoint()
 
 
 def _weighted(d: DataFrame) -> DataFrame:
     """Balance the classes: positives weigh as much in total as negatives."""
-    stats = d.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p"))
-    return d.crossJoin(F.broadcast(stats)).withColumn(
-        "w",
-        F.when(F.col("label") > 0, (F.col("n") - F.col("p")) / F.greatest(F.col("p"), F.lit(1.0))).otherwise(1.0),
-    ).drop("n", "p")
+    n, p = d.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).collect()[0]
+    pos_weight = (n - p) / max(p, 1.0)
+    return d.withColumn("w", F.when(F.col("label") > 0, F.lit(float(pos_weight))).otherwise(F.lit(1.0)))
 
 
 def _fit(train: DataFrame, reg: float = 0.01):

@@ -8,8 +8,10 @@ bounds every join group to one cell and one time bin, which keeps harbour hot sp
 from turning into quadratic groups.  AQE splits any group that is still skewed.
 
 The search box is derived from the distance and the most poleward latitude the search
-circle reaches, longitudes wrap at the antimeridian, and a box that covers a pole uses
-every longitude cell, so the answer is complete anywhere on the sphere.
+circle reaches, and longitudes wrap at the antimeridian.  Near a pole, where longitude
+cells shrink to nothing, pings within two search radii of the pole share one polar cell
+per latitude band instead, so the answer is complete anywhere on the sphere without
+copying a polar ping into every longitude cell.
 """
 
 from __future__ import annotations
@@ -63,16 +65,22 @@ def proximity_pairs(
             cols.append(F.to_date("timestamp").alias(f"d_{tag}"))
         return df.select(*cols)
 
+    # Pings whose search circle can reach a pole share one longitude "cell" (-1): every
+    # partner of a ping whose box covers a pole lies within two reaches of the pole.
+    band = 90.0 - 2 * lat_reach
+
+    def own_lon_bin(lon):
+        b = F.floor(lon / g).cast("bigint")
+        return F.pmod(b, F.lit(n_lon)) if n_lon else b
+
     a = base(pings, "1")
     a = a.select(
         "*",
         F.floor(F.col("t_1") / w).cast("bigint").alias("tb"),
         F.floor(F.col("latitude_1") / g).cast("bigint").alias("latb"),
-        (
-            F.pmod(F.floor(F.col("longitude_1") / g).cast("bigint"), F.lit(n_lon))
-            if n_lon
-            else F.floor(F.col("longitude_1") / g).cast("bigint")
-        ).alias("lonb"),
+        F.when(F.abs(F.col("latitude_1")) >= band, F.lit(-1).cast("bigint"))
+        .otherwise(own_lon_bin(F.col("longitude_1")))
+        .alias("lonb"),
     )
 
     b = base(partner if partner is not None else pings, "2")
@@ -84,14 +92,21 @@ def proximity_pairs(
     la_hi = F.floor((F.col("latitude_2") + lat_reach) / g).cast("bigint")
     lo_lo = F.floor((F.col("longitude_2") - F.col("_lon_reach")) / g).cast("bigint")
     lo_hi = F.floor((F.col("longitude_2") + F.col("_lon_reach")) / g).cast("bigint")
+    polar = F.array(F.lit(-1).cast("bigint"))
     if n_lon:
-        every = F.sequence(F.lit(0).cast("bigint"), F.lit(n_lon - 1).cast("bigint"))
         ranged = F.transform(F.sequence(lo_lo, lo_hi), lambda x: F.pmod(x, F.lit(n_lon)))
-        lon_seq = F.when(
-            F.col("_lon_reach").isNull() | ((lo_hi - lo_lo + 1) >= n_lon), every
-        ).otherwise(ranged)
+        wraps_all = (lo_hi - lo_lo + 1) >= n_lon
+        ranged = F.when(wraps_all, F.sequence(F.lit(0).cast("bigint"), F.lit(n_lon - 1).cast("bigint"))).otherwise(
+            ranged
+        )
     else:
-        lon_seq = F.sequence(lo_lo, lo_hi)
+        ranged = F.sequence(lo_lo, lo_hi)
+    reaches_band = (F.abs(F.col("latitude_2")) + lat_reach) >= band
+    lon_seq = (
+        F.when(F.col("_lon_reach").isNull(), polar)
+        .when(reaches_band, F.concat(ranged, polar))
+        .otherwise(ranged)
+    )
     b = (
         b.withColumn("tb", F.explode(F.sequence(t_lo, t_hi)))
         .withColumn("latb", F.explode(F.sequence(la_lo, la_hi)))

@@ -208,7 +208,7 @@ def iterative_jump_filter(
 
     The filter is sequential within a track, so tracks are cut into time chunks that are
     filtered in parallel, each from a guessed entering state (the last ping of the
-    previous chunk).  Each chunk's true entering state is the exit state of the chunk
+    previous chunk that the single-pass rule keeps).  Each chunk's true entering state is the exit state of the chunk
     before it; chunks whose guess was wrong are refiltered with the corrected state until
     no guess changes.  A wrong guess can only propagate one chunk per round, so this ends
     within the number of chunks in a day, usually after one or two rounds; the result is
@@ -219,13 +219,21 @@ def iterative_jump_filter(
     spark = dedup.sparkSession
     ensure_checkpoint_dir(spark)
     keys = ["mmsi", "date", "_chunk"]
+    # The single-pass rule marks spikes cheaply; the last ping of a chunk that it keeps
+    # is almost always a truly kept ping, so it makes a good first guess of the state.
+    seg = segment_kinematics(dedup, TrackConfig(cfg.max_jump_knots, cfg.max_gap_seconds, True, cfg.chunk_seconds))
     rows = (
-        dedup.withColumn("date", F.to_date("timestamp"))
+        seg.withColumn("_plausible", F.coalesce(is_plausible_step(cfg), F.lit(False)))
+        .select(*schemas.PING_COLUMNS, "date", "_plausible")
         .withColumn("_chunk", time_bin("timestamp", cfg.chunk_seconds))
         .withColumn("t", epoch_seconds("timestamp"))
         .checkpoint()
     )
-    last = rows.groupBy(*keys).agg(F.max(F.struct("t", "latitude", "longitude")).alias("_last"))
+    pos = F.struct("t", "latitude", "longitude")
+    last = rows.groupBy(*keys).agg(
+        F.coalesce(F.max(F.when(F.col("_plausible"), pos)), F.max(pos)).alias("_last")
+    )
+    rows = rows.drop("_plausible")
     order = Window.partitionBy("mmsi", "date").orderBy("_chunk")
     chunks = last.withColumn("_prev_chunk", F.lag("_chunk").over(order))
     guess = chunks.select(*keys, "_prev_chunk", F.lag("_last").over(order).alias("_g")).checkpoint()
