@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.config import JobConfig, ProximityConfig, TrackConfig
 from tidewatch.operators import candidates, cleaning, features, proximity, scoring, tracks
 from tidewatch.sources import archive
+from tidewatch.sources.stages import ensure_checkpoint_dir
 
 
 class CollisionChain:
@@ -21,6 +22,11 @@ class CollisionChain:
 
     ``pings`` may be supplied instead of the raw archive (for instance pings from the
     live feed); then every stage downstream of preprocessing uses them.
+
+    With ``materialize`` the pings and the encounters are each computed once and cut
+    from their lineage with ``checkpoint()`` into the session's checkpoint folder: the
+    ranking reads both in several branches (thinning, density, track windows, evidence),
+    and without it each branch would rescan and re-clean the archive.
     """
 
     def __init__(
@@ -31,6 +37,7 @@ class CollisionChain:
         pings: DataFrame | None = None,
         clean: DataFrame | None = None,
         encounters: DataFrame | None = None,
+        materialize: bool = False,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
@@ -38,6 +45,13 @@ class CollisionChain:
         self._pings = pings
         self._clean = clean
         self._encounters = encounters
+        self.materialize = materialize
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint()
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -47,7 +61,7 @@ class CollisionChain:
     def pings(self) -> DataFrame:
         if self._pings is not None:
             return self._pings
-        return cleaning.preprocess(self.raw, self.cfg.area)
+        return self._cut(cleaning.preprocess(self.raw, self.cfg.area))
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -71,7 +85,7 @@ class CollisionChain:
     def encounters(self) -> DataFrame:
         if self._encounters is not None:
             return self._encounters
-        return proximity.encounters(self.clean, self.cfg.proximity)
+        return self._cut(proximity.encounters(self.clean, self.cfg.proximity))
 
     def any_day(self) -> "CollisionChain":
         """The same chain with tracks and pairs not cut at midnight."""
@@ -85,7 +99,7 @@ class CollisionChain:
             weights=self.cfg.weights,
             trajectory_half_width_s=self.cfg.trajectory_half_width_s,
         )
-        return CollisionChain(self.spark, self.tables_dir, cfg, pings=self._pings)
+        return CollisionChain(self.spark, self.tables_dir, cfg, pings=self._pings, materialize=self.materialize)
 
     @cached_property
     def thinned(self) -> DataFrame:

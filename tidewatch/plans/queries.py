@@ -29,9 +29,15 @@ from tidewatch.sources import archive
 
 
 def _chain(spark: SparkSession, tables_dir: str, cfg: JobConfig = JobConfig()) -> CollisionChain:
+    """The stages for single-branch queries: one lazy plan, nothing materialised."""
     return CollisionChain(spark, tables_dir, cfg)
 
 
+def _ranking_chain(spark: SparkSession, tables_dir: str, cfg: JobConfig = JobConfig()) -> CollisionChain:
+    """The stages for queries that read pings and encounters in several branches."""
+    return CollisionChain(spark, tables_dir, cfg, materialize=True)
+
+
 # Preprocessing and cleaning -------------------------------------------------------------
 
 
@@ -114,66 +120,66 @@ def encounter_slice(
 
 def pair_minute_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The closest encounter per vessel pair and clock minute."""
-    return _chain(spark, tables_dir).thinned
+    return _ranking_chain(spark, tables_dir).thinned
 
 
 def candidate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The closest candidates up to the cap, numbered for display."""
-    return _chain(spark, tables_dir).candidates
+    return _ranking_chain(spark, tables_dir).candidates
 
 
 def close_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _chain(spark, tables_dir)
+    c = _ranking_chain(spark, tables_dir)
     return features.close_duration(c.candidates, c.thinned, c.cfg.rank.duration_half_width_s)
 
 
 def close_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _chain(spark, tables_dir)
+    c = _ranking_chain(spark, tables_dir)
     return features.close_density(c.candidates, c.encounters, c.cfg.rank)
 
 
 def candidate_track_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _chain(spark, tables_dir).track_windows
+    return _ranking_chain(spark, tables_dir).track_windows
 
 
 def speed_behaviour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _chain(spark, tables_dir)
+    c = _ranking_chain(spark, tables_dir)
     return features.speed_behaviour(c.track_windows, c.cfg.rank)
 
 
 def movement_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _chain(spark, tables_dir)
+    c = _ranking_chain(spark, tables_dir)
     return features.movement_extent(c.track_windows, c.cfg.rank)
 
 
 def candidate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _chain(spark, tables_dir).features
+    return _ranking_chain(spark, tables_dir).features
 
 
 def validated_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _chain(spark, tables_dir).validated
+    return _ranking_chain(spark, tables_dir).validated
 
 
 def scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _chain(spark, tables_dir).scored
+    return _ranking_chain(spark, tables_dir).scored
 
 
 def validated_candidate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.count_validated(_chain(spark, tables_dir).validated)
+    return scoring.count_validated(_ranking_chain(spark, tables_dir).validated)
 
 
 def rank_collision_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most likely collisions, lowest score first."""
-    return _chain(spark, tables_dir).top
+    return _ranking_chain(spark, tables_dir).top
 
 
 def best_collision(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _chain(spark, tables_dir).best
+    return _ranking_chain(spark, tables_dir).best
 
 
 def top_candidates_per_day(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k most likely collisions of each calendar day (a bounded per-day top-k)."""
-    s = _chain(spark, tables_dir).scored.withColumn("day", F.to_date("collision_timestamp"))
+    s = _ranking_chain(spark, tables_dir).scored.withColumn("day", F.to_date("collision_timestamp"))
     w = Window.partitionBy("day").orderBy(*scoring.score_order())
     ranked = s.withColumn("day_rank", F.row_number().over(w).cast("int")).where(F.col("day_rank") <= k)
     return ranked.select(
@@ -192,20 +198,20 @@ def top_candidates_per_day(spark: SparkSession, tables_dir: str, k: int = 3) ->
 
 
 def collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting.readable_report(_chain(spark, tables_dir).best)
+    return reporting.readable_report(_ranking_chain(spark, tables_dir).best)
 
 
 def top_candidate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting.ranked_reports(_chain(spark, tables_dir).top)
+    return reporting.ranked_reports(_ranking_chain(spark, tables_dir).top)
 
 
 def collision_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _chain(spark, tables_dir)
+    c = _ranking_chain(spark, tables_dir)
     return reporting.best_trajectories(c.best, c.pings, c.cfg.trajectory_half_width_s)
 
 
 def top_candidate_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _chain(spark, tables_dir)
+    c = _ranking_chain(spark, tables_dir)
     return reporting.event_trajectories(c.top, c.pings, c.cfg.trajectory_half_width_s)
 
 
@@ -262,7 +268,7 @@ def service_vessel_encounters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ship_type_encounter_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _chain(spark, tables_dir)
+    c = _ranking_chain(spark, tables_dir)
     kept = cleaning.classify_reports(c.raw, c.cfg.area, keep=("ship_type",)).where(
         F.col("reason").isNull()
     )
@@ -356,13 +362,13 @@ def incident_kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incident_candidate_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.incident_candidate_matches(
-        archive.incidents(spark, tables_dir), _chain(spark, tables_dir).scored
+        archive.incidents(spark, tables_dir), _ranking_chain(spark, tables_dir).scored
     )
 
 
 def ranking_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.ranking_recall_at_k(
-        archive.incidents(spark, tables_dir), _chain(spark, tables_dir).scored
+        archive.incidents(spark, tables_dir), _ranking_chain(spark, tables_dir).scored
     )
 
 
@@ -379,14 +385,14 @@ def collision_classifier_training(spark: SparkSession, tables_dir: str) -> DataF
     """Train a collision classifier on validated candidates labelled by reported collisions."""
     from tidewatch.operators import learning
 
-    return learning.classifier_summary(_chain(spark, tables_dir).scored, archive.incidents(spark, tables_dir))
+    return learning.classifier_summary(_ranking_chain(spark, tables_dir).scored, archive.incidents(spark, tables_dir))
 
 
 def collision_probability_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank every validated candidate by the classifier's collision probability."""
     from tidewatch.operators import learning
 
-    return learning.probability_ranking(_chain(spark, tables_dir).scored, archive.incidents(spark, tables_dir))
+    return learning.probability_ranking(_ranking_chain(spark, tables_dir).scored, archive.incidents(spark, tables_dir))
 
 
 def score_weight_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,5 +400,5 @@ def score_weight_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidewatch.operators import learning
 
     return learning.calibrate_score_weights(
-        _chain(spark, tables_dir).scored, archive.incidents(spark, tables_dir)
+        _ranking_chain(spark, tables_dir).scored, archive.incidents(spark, tables_dir)
     )

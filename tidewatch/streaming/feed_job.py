@@ -100,6 +100,43 @@ _PING_TABLE = StructType(
 )
 
 
+def _with(schema: StructType, *extra: tuple[str, object]) -> StructType:
+    return StructType(list(schema.fields) + [StructField(n, t) for n, t in extra])
+
+
+_BATCH = ("batch", LongType())
+_BEST = StructType(
+    [
+        StructField("t", LongType()),
+        StructField("latitude", schemas.PING_SCHEMA["latitude"].dataType),
+        StructField("longitude", schemas.PING_SCHEMA["longitude"].dataType),
+        StructField("sog", schemas.PING_SCHEMA["sog"].dataType),
+        StructField("no_name", schemas._TYPES["BOOLEAN"]),
+        StructField("vessel_name", schemas.PING_SCHEMA["vessel_name"].dataType),
+        StructField("timestamp", TimestampType()),
+    ]
+)
+# Declared schemas of the job's stored tables, so empty tables read back too.
+TABLE_SCHEMAS = {
+    "pings": _PING_TABLE,
+    "rejects": _with(REJECT_SCHEMA, _BATCH),
+    "seen": _with(
+        StructType([schemas.FEED_SCHEMA[c] for c in feed.REPORT_KEY] + [schemas.FEED_SCHEMA["received_at"]]),
+        ("_md", DateType()),
+        _BATCH,
+    ),
+    "lateness": _with(LATENESS_SCHEMA, _BATCH),
+    "latest": StructType(
+        [StructField("mmsi", schemas.PING_SCHEMA["mmsi"].dataType), StructField("best", _BEST)]
+        + [StructField("report_count", LongType()), StructField("version", LongType())]
+    ),
+    "area_counts": schemas._schema("area_id BIGINT, window_start TIMESTAMP, mmsi STRING, n BIGINT, batch BIGINT"),
+    "encounters": _with(schemas.ENCOUNTER_SCHEMA, _BATCH),
+    "progress": schemas._schema("max_received TIMESTAMP, batch BIGINT"),
+    "alerts": _with(ALERT_SCHEMA, _BATCH),
+}
+
+
 class FeedJob:
     """Runs the feed stream into stored tables under ``root`` (see the module text)."""
 
@@ -132,10 +169,7 @@ class FeedJob:
         p = self.path(name)
         if not _exists(self.spark, p):
             return None
-        r = self.spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(p)
+        return self.spark.read.schema(schema or TABLE_SCHEMAS[name]).parquet(p)
 
     def stored_pings(self) -> DataFrame:
         """All ingested rows (feed ping columns)."""
