@@ -53,6 +53,13 @@ class ProximityConfig:
     max_meters: float = 100.0
     grid_degrees: float = 0.005
     day_scoped: bool = True
+    # Width of the join's time bins; at twice max_seconds every ping of the copied side
+    # lands in exactly two bins.
+    time_bin_seconds: int | None = None
+
+    @property
+    def bin_seconds(self) -> int:
+        return int(self.time_bin_seconds or max(2 * int(self.max_seconds), 1))
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,7 @@ def proximity_pairs(
     the encounter columns without ``date`` handling beyond the day-scoped key.
     """
     g = float(cfg.grid_degrees)
-    w = max(int(cfg.max_seconds), 1)
+    w = cfg.bin_seconds
     n_lon = _lon_cells(g)
     lat_reach = lat_reach_degrees(cfg.max_meters) + _BOX_SLACK_DEG
 
