@@ -173,3 +173,15 @@ def test_labels(spark):
     got = {r.mmsi: r.label for r in reporting.vessel_labels(df).collect()}
     assert got == {"1": "A (1)", "2": "MMSI 2", "3": "MMSI 3", "4": "B  (4)"}
     assert F is not None
+
+
+def test_sequence_numbers_are_consecutive_in_order(spark):
+    from tidewatch.operators.candidates import sequence_numbers
+
+    rows = [(i % 7, (i * 37) % 101, f"v{i:03d}") for i in range(300)]
+    df = spark.createDataFrame(rows, "a INT, b INT, c STRING")
+    order = [F.col("a").asc(), F.col("b").asc(), F.col("c").asc()]
+    got = sequence_numbers(df, order, "n", partitions=5).orderBy("n").collect()
+    want = sorted(rows)
+    assert [r.n for r in got] == list(range(1, 301))
+    assert [(r.a, r.b, r.c) for r in got] == want
