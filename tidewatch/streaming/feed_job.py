@@ -156,6 +156,9 @@ class FeedJob:
         self.area: AreaConfig = cfg.area
         self.lateness_s = lateness_s
         self.rank_every_batch = rank_every_batch
+        # Latest-position versions written by this job object, so superseded ones it made
+        # itself can be removed.
+        self._made_versions: set[int] = set()
         self.prox = ProximityConfig(
             cfg.proximity.max_seconds, cfg.proximity.max_meters, cfg.proximity.grid_degrees, False
         )
@@ -260,6 +263,12 @@ class FeedJob:
             F.min("best").alias("best"), F.sum("report_count").cast("bigint").alias("report_count")
         )
         _write(merged.withColumn("version", F.lit(n).cast("long")), self.path("latest"), ["version"])
+        self._made_versions.add(n)
+        # Keep this version and the one before it (a replay of batch n reads n - 1).
+        for old in sorted(v for v in self._made_versions if v < n - 1):
+            p, fs = _fs(self.spark, f"{self.path('latest')}/version={old}")
+            fs.delete(p, True)
+            self._made_versions.discard(old)
 
     def _latest_version(self, before: int | None = None) -> DataFrame | None:
         t = self._read("latest")
