@@ -10,9 +10,13 @@ from tidewatch.llm.exact_copies import find_copies
 from tidewatch.llm.ngram_join import similar_texts
 from tidewatch.llm.pieces import decode_pieces, encode_texts
 from tidewatch.llm.secret_scan import KINDS, find_secrets
+from tidewatch.llm.severity import fit_severity, grade_texts, labelled_sample
 from tidewatch.llm.sharding import number_slots, shard_of
+from tidewatch.llm.similar_lines import repeated_lines
 from tidewatch.llm.token_counts import count_tokens
+from tidewatch.llm.web_archive import read_archives, write_archives
 from tidewatch.sources.archive import read_table
+from tidewatch.sources.stages import new_run_folder
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +89,23 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.expr(written("filter(spans, s -> s.kind < 3)")), 256).alias("base_sha256"),
         F.expr(written("spans")).alias("spans"),
     )
+
+
+def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, by a model fitted to a sample of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = fit_severity(labelled_sample(documents, read_table(spark, tables_dir, "labels")))
+    return grade_texts(documents, model)
+
+
+def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line of the documents and the equal or similar line that stays for it."""
+    return repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages' records, read back from archives in a new folder of the shared storage."""
+    folder = new_run_folder(spark, "archives")
+    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    pages = read_archives(write_archives(read_table(spark, tables_dir, "pages"), folder), folder)
+    return pages.drop("html")
