@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A complete decimal number, optionally signed, with optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Special values a text archive may carry for doubles.
 SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity", "+Infinity")
 
@@ -36,7 +36,7 @@ def parse_double(text) -> Column:
 
 ARCHIVE_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
 # The archive's time layout as a whole-text pattern: day/month/year hour:minute:second.
-ARCHIVE_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ARCHIVE_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_timestamp(text, fmt: str = ARCHIVE_TIME_FORMAT) -> Column:

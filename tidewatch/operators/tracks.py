@@ -201,9 +201,7 @@ def _filter_chunk_factory(max_gap_s: int, max_knots: float):
     return run
 
 
-def iterative_jump_filter(
-    dedup: DataFrame, cfg: TrackConfig = TrackConfig(), max_rounds: int = 50
-) -> DataFrame:
+def iterative_jump_filter(dedup: DataFrame, cfg: TrackConfig = TrackConfig()) -> DataFrame:
     """Drop GPS jumps by comparing each ping with the last ping kept (per vessel and day).
 
     The filter is sequential within a track, so tracks are cut into time chunks that are
@@ -241,8 +239,7 @@ def iterative_jump_filter(
         ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields) + ", kept boolean"
     )
     fn = _filter_chunk_factory(cfg.max_gap_seconds, cfg.max_jump_knots)
-    result = None
-    for _ in range(max_rounds):
+    while True:
         feed = rows.join(
             guess.select(
                 *keys,

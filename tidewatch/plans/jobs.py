@@ -1,8 +1,8 @@
 """Jobs that store their stages: the end-to-end collision job, day backfills, batch ingest.
 
 Stages hand over through Parquet tables under one folder, so any later stage can be
-rerun alone.  Writes are idempotent: pings and encounters are laid out by day and
-written with dynamic partition overwrite, ingest batches land in their own
+rerun alone.  Writes are idempotent: pings are laid out by day, encounters by run and
+day, and each day reads from its latest finished run; ingest batches land in their own
 ``(date, batch)`` partitions, and a progress table records what is complete, so a
 rerun or a resume after a stop neither repeats nor loses rows.
 
@@ -13,10 +13,12 @@ A registered query gets a fresh folder under the session's shared storage root
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from tidewatch import schemas
 from tidewatch.config import JobConfig
@@ -38,14 +40,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # Progress tables --------------------------------------------------------------------------
 
-_DAY_PROGRESS = StructType([StructField("date", DateType()), StructField("run", StringType())])
+_DAY_PROGRESS = StructType(
+    [StructField("date", DateType()), StructField("run", StringType()), StructField("finished_at", DoubleType())]
+)
 _BATCH_PROGRESS = StructType([StructField("batch", LongType()), StructField("rows", LongType())])
 
 
-def _done(spark: SparkSession, path: str, schema: StructType, col: str) -> set:
+def _done(spark: SparkSession, path: str, schema: StructType, col: str, where=None) -> set:
     if not _exists(spark, path):
         return set()
-    return {r[0] for r in spark.read.schema(schema).parquet(path).select(col).distinct().collect()}
+    rows = spark.read.schema(schema).parquet(path)
+    rows = rows if where is None else rows.where(where)
+    return {r[0] for r in rows.select(col).distinct().collect()}
 
 
 def _mark(spark: SparkSession, path: str, rows: list, schema: StructType) -> None:
@@ -66,17 +72,19 @@ def store_encounter_days(
     days: list[dt.date] | None = None,
     cfg: JobConfig = JobConfig(),
     days_per_batch: int = 31,
+    run: str | None = None,
 ) -> None:
-    """Compute encounters for ``days`` from stored pings and replace just those days.
+    """Compute encounters for ``days`` (all when None) from pings and replace just those days.
 
-    Days already recorded as complete in the progress table beside the encounters are
-    skipped, so a job stopped half way resumes with the first day not yet stored.  Each
-    batch of days is one Spark job; dynamic partition overwrite replaces exactly the
-    days it writes and leaves every other stored day untouched.
+    Every run writes files of its own; the progress table beside the encounters then names it as
+    the latest run of its days.  So a day that has lost all encounters reads as empty, and other
+    days stay as they are.  To resume a run that stopped half way, pass its ``run`` again: days
+    that it has finished are skipped.
     """
-    days = sorted(days or december_days())
+    days = sorted(december_days() if days is None else days)
+    run = run or uuid.uuid4().hex
     progress = f"{encounters_path.rstrip('/')}_progress"
-    done = _done(spark, progress, _DAY_PROGRESS, "date")
+    done = _done(spark, progress, _DAY_PROGRESS, "date", F.col("run") == run)
     todo = [d for d in days if d not in done]
     for i in range(0, len(todo), max(1, days_per_batch)):
         batch = todo[i : i + days_per_batch]
@@ -85,8 +93,17 @@ def store_encounter_days(
         day_pings = pings.where(F.to_date("timestamp").isin(*day_lits))
         clean = tracks.clean_tracks(cleaning.dedup_pings(day_pings), cfg.tracks)
         enc = proximity.encounters(clean, cfg.proximity).where(F.col("date").isin(*day_lits))
-        stages.sink_encounters(enc, encounters_path)
-        _mark(spark, progress, [(d, "done") for d in batch], _DAY_PROGRESS)
+        stages.sink_encounters(enc, encounters_path, run)
+        _mark(spark, progress, [(d, run, time.time()) for d in batch], _DAY_PROGRESS)
+
+
+def stored_encounters(spark: SparkSession, encounters_path: str) -> DataFrame:
+    """The encounters of each day's latest finished run; none before the first run."""
+    progress = f"{encounters_path.rstrip('/')}_progress"
+    if not _exists(spark, progress):
+        return spark.createDataFrame([], schemas.ENCOUNTER_SCHEMA).select(*schemas.ENCOUNTER_COLUMNS)
+    current = spark.read.schema(_DAY_PROGRESS).parquet(progress).groupBy("date").agg(F.max_by("run", "finished_at").alias("run"))
+    return stages.read_encounters(spark, encounters_path, current)
 
 
 def backfill_encounter_days(
@@ -96,16 +113,21 @@ def backfill_encounter_days(
     out_dir: str | None = None,
     cfg: JobConfig = JobConfig(),
     days_per_batch: int = 8,
+    run: str | None = None,
 ) -> DataFrame:
-    """Recompute encounters for the chosen days and store them; return the stored days."""
+    """Recompute encounters for the chosen days (all when None), store them and return those days.
+
+    Each run reads the archive anew, so late reports arrive; pass ``run`` again to resume one.
+    """
     root = _folder(spark, out_dir, "backfill_encounter_days")
-    pings_path = f"{root}/pings"
+    run = run or uuid.uuid4().hex
+    pings_path = f"{root}/pings/{run}"
     if not _exists(spark, f"{pings_path}/_SUCCESS"):
         stages.sink_pings(cleaning.preprocess(archive.reports(spark, tables_dir), cfg.area), pings_path)
     pings = stages.read_pings(spark, pings_path)
-    chosen = sorted(days or december_days())
-    store_encounter_days(spark, pings, f"{root}/encounters", chosen, cfg, days_per_batch)
-    stored = stages.read_encounters(spark, f"{root}/encounters")
+    chosen = sorted(december_days() if days is None else days)
+    store_encounter_days(spark, pings, f"{root}/encounters", chosen, cfg, days_per_batch, run)
+    stored = stored_encounters(spark, f"{root}/encounters")
     return stored.where(F.col("date").isin(*[F.lit(d) for d in chosen]))
 
 
@@ -133,7 +155,7 @@ def collision_end_to_end(
 
     days = [r[0] for r in pings.select(F.to_date("timestamp")).distinct().collect()]
     store_encounter_days(spark, pings, paths["encounters"], days, cfg)
-    enc = stages.read_encounters(spark, paths["encounters"])
+    enc = stored_encounters(spark, paths["encounters"]).where(F.col("date").isin(*days))
 
     chain = CollisionChain(spark, tables_dir, cfg, pings=pings, encounters=enc)
     stages.sink_ranked(chain.top, paths["ranked"])

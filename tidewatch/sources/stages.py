@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tidewatch import schemas
 
@@ -52,10 +52,19 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
     w.parquet(path)
 
 
+#: Tasks, and so files, that write one stored day.
+TASKS_PER_DAY = 8
+
+
+def _spread(*columns: str) -> list:
+    """A further key that deals each day's rows to several tasks."""
+    return [F.pmod(F.xxhash64(*columns), F.lit(TASKS_PER_DAY))]
+
+
 def sink_pings(pings: DataFrame, path: str) -> None:
     """Overwrite stored pings, laid out by day so that day filters prune files."""
     out = pings.withColumn("date", F.to_date("timestamp"))
-    write_parquet(out.repartition("date"), path, partition_by=["date"])
+    write_parquet(out.repartition("date", *_spread("mmsi", "timestamp")), path, partition_by=["date"])
 
 
 def read_pings(spark: SparkSession, path: str) -> DataFrame:
@@ -63,24 +72,24 @@ def read_pings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schemas.PING_COLUMNS)
 
 
-def sink_encounters(enc: DataFrame, path: str) -> None:
-    """Write encounters laid out by day, replacing only the days present in ``enc``.
-
-    Dynamic partition overwrite makes a rerun of a day idempotent and leaves other days
-    untouched.
-    """
+def sink_encounters(enc: DataFrame, path: str, run: str) -> None:
+    """Write encounters by run and day.  Repeating a batch of a run replaces its own days only."""
     (
-        enc.repartition("date")
+        enc.withColumn("run", F.lit(run))
+        .repartition("date", *_spread("mmsi_1", "mmsi_2"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
-        .partitionBy("date")
+        .partitionBy("run", "date")
         .parquet(path)
     )
 
 
-def read_encounters(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.ENCOUNTER_SCHEMA).parquet(path).select(*schemas.ENCOUNTER_COLUMNS)
+def read_encounters(spark: SparkSession, path: str, current: DataFrame) -> DataFrame:
+    """Stored encounters of the runs that ``current``, one row of (date, run) for each day, names."""
+    schema = StructType([*schemas.ENCOUNTER_SCHEMA.fields, StructField("run", StringType())])
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.join(current, ["date", "run"], "left_semi").select(*schemas.ENCOUNTER_COLUMNS)
 
 
 def sink_ranked(ranked: DataFrame, path: str) -> None:
@@ -91,11 +100,21 @@ def read_ranked(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SCORED_SCHEMA).parquet(path)
 
 
+#: CSV settings that keep outer spaces and quotes, and tell an empty text from NULL.
+_TEXT_AS_IS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N",
+    "escape": '"',
+}
+
+
 def sink_single_csv(df: DataFrame, path: str) -> None:
     """Write a small result as one headered CSV part file, replacing earlier output."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**_TEXT_AS_IS, emptyValue='""').csv(path)
 
 
 def scan_result_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a result CSV back with declared types, never inferred ones."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**_TEXT_AS_IS, emptyValue="").csv(path)
