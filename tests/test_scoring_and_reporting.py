@@ -13,33 +13,33 @@ from tidewatch import schemas
 from tidewatch.operators import reporting, scoring
 from tidewatch.sources import stages
 
-T0 = dt.datetime(2021, 12, 13, 2, 27, 43)
+T0 = dt.datetime(2021, 12, 5, 14, 6, 20)
 
 
 def _scored_row(**over):
     base = {name: None for name in schemas.FEATURE_COLUMNS}
     base.update(
         candidate_id=1,
-        pair_id="219021240",
-        pair_id_2="232018267",
+        pair_id="990000017",
+        pair_id_2="990000042",
         date=T0.date(),
-        mmsi_1="219021240",
-        vessel_name_1="KARIN HOEJ",
+        mmsi_1="990000017",
+        vessel_name_1="GREY HERON",
         timestamp_1=T0,
-        latitude_1=55.223067,
-        longitude_1=14.24373,
-        sog_1=10.3,
-        mmsi_2="232018267",
-        vessel_name_2="MV SCOT CARRIER",
+        latitude_1=55.401200,
+        longitude_1=14.1105,
+        sog_1=8.1,
+        mmsi_2="990000042",
+        vessel_name_2="MOORLAND TRADER",
         timestamp_2=T0,
-        latitude_2=55.223092,
-        longitude_2=14.243683,
-        sog_2=3.9,
-        time_diff_seconds=29,
-        distance_m=4.08,
+        latitude_2=55.401260,
+        longitude_2=14.110550,
+        sog_2=5.2,
+        time_diff_seconds=12,
+        distance_m=7.5,
         collision_timestamp=T0,
-        collision_latitude=55.22308,
-        collision_longitude=14.243707,
+        collision_latitude=55.40123,
+        collision_longitude=14.110525,
         vessel_1_points=40,
         vessel_1_movement_m=900.0,
         vessel_1_avg_sog=9.0,
@@ -49,7 +49,7 @@ def _scored_row(**over):
         close_event_count=3,
         close_duration_seconds=120,
         raw_close_event_count=10,
-        raw_min_distance_m=4.08,
+        raw_min_distance_m=7.5,
         raw_max_distance_m=60.0,
         vessel_1_avg_sog_before_10m=10.0,
         vessel_1_avg_sog_after_10m=None,
@@ -79,7 +79,7 @@ def test_disappearing_vessel_takes_the_minus_sixty_branch(spark):
     (r,) = scoring.score_candidates(_features(spark, [_scored_row()])).collect()
     assert r.one_vessel_disappears_after is True
     assert r.post_collision_speed_penalty == -60.0
-    expected = 0.4 * 4.08 + 0.1 * 29 + 0.2 * (300.0 / 150) + 0.001 * 120 + 0.2 * 0.0 + 0 + 0 - 60.0 + 0 + 0
+    expected = 0.4 * 7.5 + 0.1 * 12 + 0.2 * (300.0 / 150) + 0.001 * 120 + 0.2 * 0.0 + 0 + 0 - 60.0 + 0 + 0
     assert abs(r.score - expected) < 1e-9
 
 
@@ -131,7 +131,7 @@ def test_report_rounds_half_up_and_keeps_leading_zeros(spark, scratch_dir):
     assert r.mmsi_1 == "002190047"
     assert r.distance_between_vessels_m == 1.01
     assert r.vessel_1_speed_knots == 2.68
-    assert r.collision_time == "2021-12-13 02:27:43"
+    assert r.collision_time == "2021-12-05 14:06:20"
 
 
 def _track(spark, n, key="E"):
