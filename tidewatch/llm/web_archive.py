@@ -27,6 +27,8 @@ from tidewatch.sources.stages import ensure_checkpoint_dir
 DICTIONARY_FRAME = 0x184D2A5D
 #: Bytes of content in an archive, about, and of its dictionary.
 ARCHIVE_BYTES, DICTIONARY_BYTES = 16 << 20, 64 << 10
+#: Compressed bytes that the reader takes up at once.
+CHUNK_BYTES = 8 << 10
 #: Smaller contents are always stored in full.
 LEAST_REVISIT_BYTES = 1000
 
@@ -94,10 +96,16 @@ def unpack(archive: bytes) -> Iterator[bytes]:
     reader = zstandard.ZstdDecompressor(dict_data=dictionary)
     view = memoryview(archive)
     while at < len(archive):
-        frame = reader.decompressobj()
-        record = frame.decompress(view[at:])
-        at = len(archive) - len(frame.unused_data)
-        yield record
+        frame, parts = reader.decompressobj(), []
+        while not frame.eof:
+            chunk = view[at : at + CHUNK_BYTES]
+            if not chunk:
+                raise ValueError("the archive ends within a record")
+            parts.append(frame.decompress(chunk))
+            at += len(chunk)
+        # The last chunk may reach into the next record.
+        at -= len(frame.unused_data)
+        yield b"".join(parts)
 
 
 def _write(folder: str):
@@ -178,7 +186,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """All records of the listed archives; ``html`` is NULL for revisits."""
-    listed = archives.select("archive").repartition(F.col("archive"))
+    """All records of the listed archives; ``html`` is NULL for revisits.
+
+    Each partition of ``archives`` is a task.  Those of ``write_archives`` are as many as its tasks.
+    """
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
-    return listed.mapInArrow(_read(folder), schema)
+    return archives.select("archive").mapInArrow(_read(folder), schema)
