@@ -120,6 +120,24 @@ def encounter_episodes(enc: DataFrame, gap_s: int = 300, chunk_seconds: int = 36
     )
 
 
+def vessel_encounter_partners(enc: DataFrame, gap_s: int = 300) -> DataFrame:
+    """Each vessel's partners: encounters, episodes, days and the closest approach.
+
+    A pair gives two rows with equal values, one from each side.  ``enc`` is read three times.
+    """
+    days = enc.groupBy(*PAIR).agg(F.countDistinct("date").alias("days"))
+    episodes = encounter_episodes(enc, gap_s).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("episode_count"))
+    pairs = closest_approach_per_pair(enc).join(days, PAIR).join(episodes, PAIR)
+    values = ["encounter_count", "episode_count", "days", "first_seen", "last_seen", "min_distance_m", "closest_timestamp"]
+    side = F.explode(
+        F.array(
+            F.struct(F.col("mmsi_1").alias("mmsi"), F.col("mmsi_2").alias("partner_mmsi")),
+            F.struct(F.col("mmsi_2").alias("mmsi"), F.col("mmsi_1").alias("partner_mmsi")),
+        )
+    ).alias("_s")
+    return pairs.select(side, *values).select("_s.mmsi", "_s.partner_mmsi", *values)
+
+
 def twin_transponders(enc: DataFrame, min_count: int = 10, w: ScoreWeights = ScoreWeights()) -> DataFrame:
     """Id pairs reporting the very same position and speed at the same time, repeatedly."""
     dup = (

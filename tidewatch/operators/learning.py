@@ -1,9 +1,9 @@
 """Learning from the incident log: a collision classifier and a calibrated hand-made score.
 
-Labels come from the incident log: a validated candidate is a positive when a reported
-collision matches it (same vessels, within the match window).  Training is Spark ML's
+Labels come from the incident log: a validated candidate is a positive when it is the best
+match of a reported collision (same vessels, within the match window).  Training is Spark ML's
 distributed logistic regression; candidates are split into training and held-out sets
-by a hash of their natural key, so the split is stable across runs and partitionings.
+by a hash of the vessel pair, so no encounter lies on both sides.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch import schemas
 from tidewatch.config import ScoreWeights
-from tidewatch.operators.incidents import collision_incidents, incident_matches
+from tidewatch.operators.candidates import sequence_numbers
+from tidewatch.operators.incidents import collision_incidents, incident_candidate_matches
 from tidewatch.sources.stages import ensure_checkpoint_dir
 
 FEATURES = [
@@ -34,6 +35,7 @@ FEATURES = [
     "vessel_2_avg_sog",
     "max_sog_drop_10m",
     "min_sog_after_before_ratio",
+    "speed_ratio_missing",
     "vessel_1_points_after_10m",
     "vessel_2_points_after_10m",
     "rescue_penalty",
@@ -56,9 +58,14 @@ SCORE_TERMS = [
 
 
 def labelled_candidates(scored: DataFrame, incidents: DataFrame, test_share: float = 0.3) -> DataFrame:
-    """Scored candidates with ``label`` (1 when a reported collision matches) and ``is_test``."""
+    """Scored candidates with ``label``, ``is_test`` and ``speed_ratio_missing``.
+
+    Of the candidates that match a reported collision, the best match alone has label 1.  All
+    candidates of a vessel pair are on the same side of the split.
+    """
     hits = (
-        incident_matches(collision_incidents(incidents), scored)
+        incident_candidate_matches(collision_incidents(incidents), scored)
+        .where("matched")
         .select(*schemas.CANDIDATE_KEY)
         .distinct()
         .withColumn("label", F.lit(1.0))
@@ -66,8 +73,10 @@ def labelled_candidates(scored: DataFrame, incidents: DataFrame, test_share: flo
     d = scored.join(hits, schemas.CANDIDATE_KEY, "left").withColumn(
         "label", F.coalesce(F.col("label"), F.lit(0.0))
     )
-    h = F.abs(F.xxhash64(*schemas.CANDIDATE_KEY)) % 1000
-    return d.withColumn("is_test", h < int(test_share * 1000))
+    h = F.pmod(F.xxhash64("mmsi_1", "mmsi_2"), F.lit(1000))
+    return d.withColumns(
+        {"is_test": h < int(test_share * 1000), "speed_ratio_missing": F.col("min_sog_after_before_ratio").isNull()}
+    )
 
 
 def _assembled(d: DataFrame, cols: list[str]) -> DataFrame:
@@ -140,9 +149,9 @@ def probability_ranking(scored: DataFrame, incidents: DataFrame) -> DataFrame:
     """Every validated candidate with the classifier's collision probability, ranked."""
     model, d = train_classifier(scored, incidents)
     pred = model.transform(d).withColumn("probability", vector_to_array("probability")[1])
-    w = Window.orderBy(F.col("probability").desc(), *[F.col(c) for c in ("score", "mmsi_1", "mmsi_2", "timestamp_1", "timestamp_2")])
-    return pred.select(
-        F.row_number().over(w).cast("int").alias("probability_rank"),
+    order = [F.col("probability").desc(), *[F.col(c) for c in ("score", "mmsi_1", "mmsi_2", "timestamp_1", "timestamp_2")]]
+    return sequence_numbers(pred.drop("features", "rawPrediction"), order, "probability_rank").select(
+        F.col("probability_rank").cast("int").alias("probability_rank"),
         *schemas.CANDIDATE_KEY,
         "mmsi_1",
         "mmsi_2",

@@ -200,6 +200,23 @@ def grid_cell_traffic(clean: DataFrame, cell_degrees: float = 0.005) -> DataFram
     )
 
 
+def receiver_coverage_cells(feed: DataFrame, cell_degrees: float = 0.005) -> DataFrame:
+    """Deliveries and distinct reports per receiver and grid cell, beside the cell's reports from all.
+
+    Every delivery with a real position counts, late and repeated ones too.  Where
+    ``report_count`` is below ``cell_report_count``, others heard reports that this receiver missed.
+    """
+    cell = ["lat_bin", "lon_bin"]
+    report = ["mmsi", "msg_time", "latitude", "longitude", "sog", "cog", "heading"]
+    placed = feed.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    heard = grid_cells(placed, cell_degrees).groupBy("receiver", *cell, *report).agg(F.count(F.lit(1)).alias("n"))
+    cells = heard.select(*cell, *report).distinct().groupBy(*cell).agg(F.count(F.lit(1)).alias("cell_report_count"))
+    own = heard.groupBy("receiver", *cell).agg(
+        F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("report_count")
+    )
+    return own.join(cells, cell).select("receiver", *cell, "deliveries", "report_count", "cell_report_count")
+
+
 def hourly_traffic_profile(pings: DataFrame) -> DataFrame:
     """Reports, distinct vessels and mean speed per hour of day."""
     return pings.groupBy(F.hour("timestamp").cast("int").alias("hour")).agg(

@@ -15,8 +15,9 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -173,22 +174,24 @@ def collision_end_to_end(
 # Batch-by-batch ingest ------------------------------------------------------------------
 
 
-def numbered_archive(spark: SparkSession, tables_dir: str, batch_rows: int) -> DataFrame:
-    """The raw archive as text with ``batch``: consecutive row ranges in file order.
+def archive_files(raw: DataFrame) -> list[tuple[str, int, int]]:
+    """Path, first row number and row count of each file of a Parquet table, in file order."""
+    path = F.col("_metadata.file_path").alias("path")
+    counted = raw.groupBy(path).agg(F.count(F.lit(1)).alias("rows")).orderBy("path").collect()
+    starts = accumulate((r.rows for r in counted), initial=0)
+    return [(r.path, start, r.rows) for r, start in zip(counted, starts)]
 
-    Uses the Parquet reader's file path and row index, so the cut does not depend on how
-    Spark splits or schedules the files.  Only the per-file row counts (one row per file)
-    are broadcast.
+
+def archive_rows(raw: DataFrame, files: list[tuple[str, int, int]], first: int, end: int) -> DataFrame:
+    """Rows ``first`` to ``end`` (excluded) of a Parquet table in file order.
+
+    Only files that hold such rows are read: the filter on their paths applies before the scan.
     """
-    raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/ais_reports.parquet")
-    meta = raw.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_ri"))
-    files = meta.groupBy("_f").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_f").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("_f", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    numbered = meta.join(F.broadcast(files), "_f")
-    batch = F.floor((F.col("_off") + F.col("_ri")) / batch_rows).cast("long").alias("batch")
-    text = [F.col(f"`{c}`").cast("string").alias(archive.normalize_header(c)) for c in raw.columns]
-    return numbered.select(*text, batch)
+    starts = {path: start for path, start, rows in files if start < end and start + rows > first}
+    path = F.col("_metadata.file_path")
+    start = F.create_map(*[F.lit(x) for item in starts.items() for x in item])[path]
+    number = start + F.col("_metadata.row_index")
+    return raw.where(path.isin(*starts) & (number >= first) & (number < end))
 
 
 def incremental_preprocess_reports(
@@ -209,16 +212,16 @@ def incremental_preprocess_reports(
     """
     root = _folder(spark, out_dir, "incremental_preprocess_reports")
     pings_path, progress = f"{root}/pings", f"{root}/pings_batches"
-    numbered = numbered_archive(spark, tables_dir, batch_rows)
-    total = numbered.agg(F.max("batch")).collect()[0][0]
+    raw = archive.read_table(spark, tables_dir, "ais_reports")
+    files = archive_files(raw)
     done = _done(spark, progress, _BATCH_PROGRESS, "batch")
     ran = 0
-    for b in range(0 if total is None else int(total) + 1):
+    for b in range(-(-sum(rows for _, _, rows in files) // batch_rows)):
         if b in done:
             continue
         if max_batches is not None and ran >= max_batches:
             break
-        rows = numbered.where(F.col("batch") == b).drop("batch")
+        rows = archive.as_text(archive_rows(raw, files, b * batch_rows, (b + 1) * batch_rows))
         p = cleaning.preprocess(rows, cfg.area).withColumn("date", F.to_date("timestamp"))
         (
             p.withColumn("batch", F.lit(b).cast("long"))
@@ -233,6 +236,25 @@ def incremental_preprocess_reports(
     return read_ingested_pings(spark, pings_path)
 
 
+def ingest_csv_archive(
+    spark: SparkSession, csv_dir: str, out_dir: str | None = None, cfg: JobConfig = JobConfig()
+) -> DataFrame:
+    """Turn a folder of headered CSV files into stored pings and return them.
+
+    Dropped lines go to a quarantine table beside the pings, each with the first rule it breaks.
+    Both replace earlier output.  Fails if they don't add up to the lines read.
+    """
+    root = _folder(spark, out_dir, "ingest_csv_archive")
+    lines = archive.scan_raw_csv(spark, csv_dir)
+    stages.sink_pings(cleaning.preprocess(lines, cfg.area), f"{root}/pings")
+    stages.write_parquet(cleaning.rejected_reports(lines, cfg.area), f"{root}/quarantine")
+    pings = stages.read_pings(spark, f"{root}/pings")
+    read, kept, dropped = lines.count(), pings.count(), spark.read.parquet(f"{root}/quarantine").count()
+    if kept + dropped != read:
+        raise RuntimeError(f"{csv_dir}: {read} lines, but {kept} kept and {dropped} in quarantine")
+    return pings
+
+
 def read_ingested_pings(spark: SparkSession, path: str) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schemas.PING_SCHEMA)

@@ -259,6 +259,11 @@ def encounter_episodes(spark: SparkSession, tables_dir: str, gap_s: int = 300) -
     return encounter_stats.encounter_episodes(_chain(spark, tables_dir).encounters, gap_s)
 
 
+def vessel_encounter_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vessel's encounter partners, for a graph of who meets whom."""
+    return encounter_stats.vessel_encounter_partners(_ranking_chain(spark, tables_dir).encounters)
+
+
 def twin_transponders(spark: SparkSession, tables_dir: str, min_count: int = 10) -> DataFrame:
     return encounter_stats.twin_transponders(_chain(spark, tables_dir).encounters, min_count)
 
@@ -341,6 +346,11 @@ def grid_cell_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.grid_cell_traffic(_chain(spark, tables_dir).clean)
 
 
+def receiver_coverage_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each shore receiver hears per grid cell, to map gaps in the feed's coverage."""
+    return traffic.receiver_coverage_cells(archive.feed(spark, tables_dir))
+
+
 def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.hourly_traffic_profile(_chain(spark, tables_dir).pings)
 

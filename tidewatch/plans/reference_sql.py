@@ -530,6 +530,27 @@ SELECT mmsi_1, mmsi_2, min(collision_timestamp) AS episode_start, max(collision_
 FROM numbered GROUP BY mmsi_1, mmsi_2, episode"""
 )
 
+VESSEL_ENCOUNTER_PARTNERS_SQL = (
+    _E
+    + """,
+marked AS (
+  SELECT *, CASE WHEN lag(collision_timestamp) OVER w IS NULL
+                   OR epoch(collision_timestamp) - epoch(lag(collision_timestamp) OVER w) > 300
+                 THEN 1 ELSE 0 END AS is_start
+  FROM encounters
+  WINDOW w AS (PARTITION BY mmsi_1, mmsi_2 ORDER BY collision_timestamp, timestamp_1, timestamp_2)
+),
+partners AS (
+  SELECT mmsi_1, mmsi_2, count(*) AS encounter_count, CAST(sum(is_start) AS BIGINT) AS episode_count,
+         count(DISTINCT date) AS days, min(collision_timestamp) AS first_seen,
+         max(collision_timestamp) AS last_seen, min(distance_m) AS min_distance_m,
+         arg_min(collision_timestamp, (distance_m, time_diff_seconds, timestamp_1, timestamp_2)) AS closest_timestamp
+  FROM marked GROUP BY 1, 2
+)
+SELECT mmsi_1 AS mmsi, mmsi_2 AS partner_mmsi, * EXCLUDE (mmsi_1, mmsi_2) FROM partners
+UNION ALL SELECT mmsi_2, mmsi_1, * EXCLUDE (mmsi_1, mmsi_2) FROM partners"""
+)
+
 TWIN_TRANSPONDERS_SQL = (
     _E
     + """
@@ -734,6 +755,17 @@ SELECT CAST(timestamp AS DATE) AS date, CAST(floor(latitude / 5e-3) AS BIGINT) A
 FROM clean GROUP BY 1, 2, 3"""
 )
 
+RECEIVER_COVERAGE_CELLS_SQL = """
+WITH heard AS (
+  SELECT receiver, CAST(floor(latitude / 5e-3) AS BIGINT) AS lat_bin, CAST(floor(longitude / 5e-3) AS BIGINT) AS lon_bin,
+         (mmsi, msg_time, latitude, longitude, sog, cog, heading) AS report
+  FROM ais_feed WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+cells AS (SELECT lat_bin, lon_bin, count(DISTINCT report) AS cell_report_count FROM heard GROUP BY 1, 2)
+SELECT receiver, lat_bin, lon_bin, count(*) AS deliveries, count(DISTINCT report) AS report_count,
+       any_value(cell_report_count) AS cell_report_count
+FROM heard JOIN cells USING (lat_bin, lon_bin) GROUP BY 1, 2, 3"""
+
 HOURLY_TRAFFIC_PROFILE_SQL = (
     _P
     + """

@@ -28,42 +28,26 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> None:
         raise ValueError(f"{what} lacks required column(s) {missing}; it has {df.columns}")
 
 
-def _as_text(df: DataFrame) -> DataFrame:
+def as_text(df: DataFrame) -> DataFrame:
+    """Every column as text under its normalised name."""
     return df.select([F.col(f"`{c}`").cast("string").alias(normalize_header(c)) for c in df.columns])
 
 
 def read_report_archive(spark: SparkSession, path: str) -> DataFrame:
     """The raw archive as a Parquet table, every column as text with normalised names."""
-    return _as_text(spark.read.parquet(path))
+    return as_text(spark.read.parquet(path))
 
 
 def scan_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """A directory of headered CSV archive files, all columns as text, bound by header name.
 
-    ``comment`` stays unset because a header may start with ``#``.
+    Quotes inside a text are doubled; an empty field is NULL; all other text stays as it is.
+    Reading fails if a file's header differs from the first one's.  ``comment`` stays unset
+    because a header may start with ``#``.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return _as_text(raw)
-
-
-def spread(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A file written as one large row group is read by a single task; parsing and
-    filtering it would then run on one core.  Only in that case the rows are hashed on
-    ``by`` (all columns when empty) into as many partitions as there are cores; a large
-    archive of many row groups is left as scanned.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        cols = list(by) or df.columns
-        return df.repartition(want, *[F.col(f"`{c}`") for c in cols])
-    return df
+    raw = as_text(spark.read.options(header=True, enforceSchema=False, escape='"').csv(path))
+    require_columns(raw, REQUIRED_REPORT_COLUMNS, path)
+    return raw.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,13 +56,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw report archive, as text, spread over the cores when scanned too narrowly."""
-    raw = read_report_archive(spark, f"{tables_dir.rstrip('/')}/ais_reports.parquet")
-    return spread(raw, by=("mmsi", "timestamp", "latitude"))
+    """The raw report archive, as text."""
+    return read_report_archive(spark, f"{tables_dir.rstrip('/')}/ais_reports.parquet")
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "ais_feed"), by=("msg_id",))
+    return read_table(spark, tables_dir, "ais_feed")
 
 
 def incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -364,7 +364,7 @@ class FeedJob:
         out = self._read("alerts")
         if out is not None:
             cand = cand.join(
-                out.where(F.col("batch") < n).select("mmsi_1", "mmsi_2", "alert_hour"),
+                out.where(F.col("batch") != n).select("mmsi_1", "mmsi_2", "alert_hour"),
                 ["mmsi_1", "mmsi_2", "alert_hour"],
                 "left_anti",
             )
@@ -404,8 +404,12 @@ class FeedJob:
         return int(prog.agg(F.max("batch")).collect()[0][0])
 
     def flush(self) -> None:
-        """End of a bounded input: emit the alerts of the hours still open."""
-        self._alerts(self.last_batch() + 1, final=True)
+        """End of a bounded input: emit the alerts of the hours still open.
+
+        They go under a negative number of their own, so that a batch that follows after all
+        neither replaces nor repeats them.
+        """
+        self._alerts(-self.last_batch() - 2, final=True)
 
     # Final tables --------------------------------------------------------------------
 
