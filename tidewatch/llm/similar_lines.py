@@ -1,8 +1,12 @@
 """Find lines that repeat, exactly or nearly, across texts; one line of each group stays.
 
-A line's set holds its runs of ``SHINGLE`` characters.  MinHash signatures are cut into bands;
-lines with an equal band are candidates, and a pair at 80 percent similarity misses all bands
-with a chance below one in a thousand.  Candidates are compared exactly and joined into groups.
+A line's set holds its runs of ``SHINGLE`` characters.  They are short, because one changed
+character changes as many runs: at 80 percent, lines from about 40 characters on may differ in
+one.  Unrelated lines share many such runs, so candidates are found by runs of ``LONG_SHINGLE``
+characters: their MinHash signatures are cut into bands, and lines with an equal band are
+candidates.  A pair at 80 percent similarity, at worst 70 percent by the longer runs, misses all
+bands with a chance of about one in a thousand.  Candidates are compared exactly and joined into
+groups.
 """
 
 from __future__ import annotations
@@ -19,8 +23,10 @@ from tidewatch.llm.similar_sets import similar_components
 from tidewatch.llm.words import mix, pieces
 from tidewatch.sources.stages import ensure_checkpoint_dir
 
-#: Characters of a shingle, bands of a signature and values of a band.
-SHINGLE, BANDS, BAND_VALUES = 10, 14, 4
+#: Characters of a shingle and of those that find candidates, bands of a signature and values of a band.
+SHINGLE, LONG_SHINGLE, BANDS, BAND_VALUES = 4, 6, 37, 5
+#: Lines to compare that go to every worker at once; more are joined by a shuffle of all lines.
+BROADCAST_LINES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _random = np.random.default_rng(7)
@@ -29,7 +35,7 @@ _SHIFTS = _random.integers(0, 1 << 32, (BANDS, BAND_VALUES), dtype=np.uint32)
 
 
 class Lines:
-    """Lines of a batch of texts: owner, number in the text, hash and shingle hashes."""
+    """Lines of a batch of texts: owner, number in the text, hash and number of shingles."""
 
     def __init__(self, texts: list[str | None]):
         texts = [t or "" for t in texts]
@@ -47,20 +53,27 @@ class Lines:
         back = np.full(len(joined), pow(_BASE, -1, 1 << 64), dtype=np.uint64)
         back[0] = 1
         back = np.multiply.accumulate(back)
-        sums = np.zeros(len(joined) + 1, dtype=np.uint64)
-        np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * np.multiply.accumulate(steps), out=sums[1:])
+        self.back, self.sums = back, np.zeros(len(joined) + 1, dtype=np.uint64)
+        np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * np.multiply.accumulate(steps), out=self.sums[1:])
         size = self.ends - self.starts
-        self.node = mix((sums[self.ends] - sums[self.starts]) * back[self.starts] + size.astype(np.uint64)).view(np.int64)
-        # A line shorter than a shingle is one shingle.
+        self.node = mix(self._hashes(self.starts, self.ends) + size.astype(np.uint64)).view(np.int64)
         self.counts = np.maximum(size - SHINGLE + 1, 1)
-        first = ragged(self.starts, self.counts)
-        last = np.minimum(first + SHINGLE, np.repeat(self.ends, self.counts))
-        self.shingles = mix((sums[last] - sums[first]) * back[first])
+
+    def _hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return (self.sums[last] - self.sums[first]) * self.back[first]
+
+    def shingles(self, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the runs of ``size`` characters, and how many each line has."""
+        # A line shorter than a shingle is one shingle.
+        counts = np.maximum(self.ends - self.starts - size + 1, 1)
+        first = ragged(self.starts, counts)
+        return mix(self._hashes(first, np.minimum(first + size, np.repeat(self.ends, counts)))), counts
 
     def buckets(self) -> np.ndarray:
         """Band keys: a row for each line."""
-        values = (self.shingles >> np.uint64(32)).astype(np.uint32)
-        at = np.cumsum(self.counts) - self.counts
+        shingles, counts = self.shingles(LONG_SHINGLE)
+        values = (shingles >> np.uint64(32)).astype(np.uint32)
+        at = np.cumsum(counts) - counts
         keys = np.zeros((len(at), BANDS), dtype=np.uint64)
         for band in range(BANDS):
             key = np.full(len(at), band + 1, dtype=np.uint64)
@@ -102,8 +115,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         lines = Lines(batch.column("text").to_pylist())
-        cuts = np.cumsum(lines.counts)[:-1]
-        items = [np.unique(s).tobytes() for s in np.split(lines.shingles, cuts)]
+        shingles, counts = lines.shingles()
+        items = [np.unique(s).tobytes() for s in np.split(shingles, np.cumsum(counts)[:-1])]
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(items, pa.binary())], ["node", "items"])
 
 
@@ -121,6 +134,8 @@ def repeated_lines(texts: DataFrame, id: str = "doc_id", text: str = "text", sim
     nodes = lines.groupBy("node").agg(F.min(F.struct("id", "line")).alias("first"), F.max("size").alias("size"))
 
     def fetch(wanted: DataFrame) -> DataFrame:
+        if wanted.count() <= BROADCAST_LINES:
+            wanted = F.broadcast(wanted)
         found = texts.select("text").mapInArrow(_texts, "node long, text string").join(wanted, "node")
         return found.dropDuplicates(["node"]).mapInArrow(_items, "node long, items binary")
 
