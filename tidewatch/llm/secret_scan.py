@@ -1,16 +1,20 @@
 """Find credentials in texts: known forms by pattern, others because they look random.
 
-A long run of letters and digits is tested as numbers in the alphabet of its encoding (hex, base32
-or base64).  Random data must not fail any of three tests: chi-squared for equal use of the
-alphabet's quarters, the number of runs above and below its middle, and the correlation of
-neighbours.  Ordinary words and identifiers rarely change between small letters, capitals, digits
-and signs; a bound on the chance of that many changes is the run's p-value.  The
-Benjamini-Hochberg rule then limits the share of ordinary runs among those reported, separately
-by length, because long runs are rarer and their p-values much smaller.
+A long run of letters and digits is tested as numbers in the smallest of ``ALPHABETS`` that holds it.
+Random data must not fail any of three tests: chi-squared for equal use of the alphabet's quarters,
+the number of runs above and below its middle, and the correlation of neighbours.  Ordinary words
+and identifiers prefer some letters and rarely change between small letters, capitals, digits and
+signs.  Two bounds on a run's p-value follow, and the smaller one counts: the chance of that many
+changes, which is strongest for mixed capitals and small letters, and the run's chance among ordinary
+ones over that among random ones, which serves every encoding.  The Benjamini-Hochberg rule then
+limits the share of ordinary runs among those reported, separately by length, because long runs are
+rarer and their p-values much smaller.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +29,31 @@ FORMS = {
 }
 KINDS = list(FORMS)
 
+_SMALL, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+_CAPITALS = _SMALL.upper()
+#: Alphabets of encodings, smaller ones first: hex, base32, base36, base62 and base64.
+ALPHABETS = [
+    _DIGITS + "abcdef",
+    _DIGITS + "ABCDEF",
+    _SMALL + "234567",
+    _CAPITALS + "234567",
+    _DIGITS + _SMALL,
+    _DIGITS + _CAPITALS,
+    _CAPITALS + _SMALL + _DIGITS,
+    _CAPITALS + _SMALL + _DIGITS + "+/",
+]
 #: How often ordinary runs change between kinds of characters, at most.
 CHANGE_RATE = 0.15
+#: Letters by how frequent they are in ordinary runs, and the share of each one.
+LETTER_SHARES = {"etaoinshr": 0.077, "dlcumwfgypb": 0.0257, "vkjxqz": 0.004}
+#: How often an ordinary run goes on with the same kind of character, and with each other kind.
+#: A small letter after a capital is no change.
+SAME_KIND, OTHER_KIND = 0.85, 0.05
 #: Normal deviate and chi-squared value (3 degrees of freedom) that random data exceeds once in 1,000.
 MOST_DEVIATION, MOST_CHI_SQUARED = 3.29, 16.27
 #: Shortest runs of each length class.
 LENGTH_CLASSES = (20, 32, 48, 80)
 
-_BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-
 
 def _matches(texts: DataFrame) -> DataFrame:
     """Every match as (id, text_hash, kind, start, end, value); positions count characters."""
@@ -58,12 +78,12 @@ def _matches(texts: DataFrame) -> DataFrame:
 def _randomness(value: Column) -> dict[str, Column]:
     """Columns ``looks_random`` and ``evidence`` (minus the logarithm of the p-value)."""
     bare = F.translate(F.rtrim(value, F.lit("=")), "-_", "+/")
-    alphabet = (
-        F.when(bare.rlike("^[0-9a-f]+$"), "0123456789abcdef")
-        .when(bare.rlike("^[0-9A-F]+$"), "0123456789ABCDEF")
-        .when(bare.rlike("^[A-Z2-7]+$"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
-        .otherwise(_BASE64)
-    )
+    alphabet = F.coalesce(*[F.when(bare.rlike(f"^[{letters}]+$"), letters) for letters in ALPHABETS])
+    # Minus the logarithm of the chance among ordinary runs: digits and signs, letters, changes.
+    ordinary = F.length(F.regexp_replace("bare", "[^0-9]", "")) * math.log(10) + F.length(F.regexp_replace("bare", "[^+/]", "")) * math.log(2)
+    for letters, share in LETTER_SHARES.items():
+        ordinary -= F.length(F.regexp_replace(F.lower("bare"), f"[^{letters}]", "")) * math.log(share)
+    ordinary -= F.col("kind_changes") * math.log(OTHER_KIND) + (F.col("n") - 1 - F.col("kind_changes")) * math.log(SAME_KIND)
     return {
         "bare": bare,
         "alphabet": alphabet,
@@ -81,14 +101,19 @@ def _randomness(value: Column) -> dict[str, Column]:
         & (F.abs("serial") <= MOST_DEVIATION * F.sqrt(F.col("n") - 1)),
         # Kinds of characters as one letter each; what is left after joining equal neighbours are runs.
         "kinds": F.regexp_replace(
-            F.translate("bare", _BASE64, "A" * 26 + "a" * 26 + "0" * 10 + "++"), r"(.)\1+", "$1"
+            F.translate("bare", ALPHABETS[-1], "A" * 26 + "a" * 26 + "0" * 10 + "++"), r"(.)\1+", "$1"
         ),
+        "kind_changes": F.length(F.replace("kinds", F.lit("Aa"), F.lit("a"))) - 1,
         "rate": F.least((F.length("kinds") - 1) / (F.col("n") - 1), F.lit(0.999)),
-        "evidence": F.when(
+        "by_changes": F.when(
             F.col("rate") > CHANGE_RATE,
             (F.col("n") - 1)
             * (F.col("rate") * F.log(F.col("rate") / CHANGE_RATE) + (1 - F.col("rate")) * F.log((1 - F.col("rate")) / (1 - CHANGE_RATE))),
         ).otherwise(0.0),
+        # One of several alphabets was chosen, which raises the p-value by as many times.
+        "by_letters": ordinary - F.col("n") * F.log(F.length("alphabet")) - math.log(len(ALPHABETS)),
+        # So does the choice of the smaller of two bounds.
+        "evidence": F.greatest(F.greatest("by_changes", "by_letters") - math.log(2), F.lit(0.0)),
     }
 
 
