@@ -179,8 +179,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     same = pages.where(F.col("size") >= LEAST_REVISIT_BYTES).select("page_id", "digest", "size")
     first = same.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     first = first.where("n > 1").drop("n").checkpoint()
-    revisits = same.join(first, ["digest", "size"]).where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    rows = pages.join(revisits, "page_id", "left")
+    revisits = same.join(first, ["digest", "size"]).where("page_id < refers_to").distinct()
+    # A repeated id may have other content in each row.
+    rows = pages.join(revisits, ["page_id", "digest", "size"], "left")
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1], recursive=True)
     return rows.mapInArrow(_write(folder), "archive string, records long").checkpoint()
 
