@@ -122,8 +122,11 @@ def _search(known):
     return run
 
 
-def _join_ranges(found: DataFrame) -> DataFrame:
-    """One row for each id, with the ranges and items of all passes; touching ranges merge."""
+def _join_ranges(found: DataFrame, passes: int) -> DataFrame:
+    """The rows of one pass, with the ranges and items of all; touching ranges merge.
+
+    Rows with the same id have the same text, so their results are equal and merge once.
+    """
     merged = """aggregate(ranges, slice(ranges, 1, 0), (done, x) ->
         CASE WHEN x.first > coalesce(try_element_at(done, -1).last, -1) THEN concat(done, array(x))
              ELSE concat(slice(done, 1, size(done) - 1), array(named_struct(
@@ -133,10 +136,12 @@ def _join_ranges(found: DataFrame) -> DataFrame:
         found.groupBy("id")
         .agg(
             F.max("n_words").alias("n_words"),
-            F.flatten(F.collect_list("items")).alias("items"),
-            F.sort_array(F.flatten(F.collect_list("ranges"))).alias("ranges"),
+            F.flatten(F.collect_set("items")).alias("items"),
+            F.sort_array(F.flatten(F.collect_set("ranges"))).alias("ranges"),
+            (F.count(F.lit(1)) / passes).cast("long").alias("rows"),
         )
         .withColumn("ranges", F.expr(merged))
+        .withColumn("row", F.explode(F.expr("sequence(1L, rows)")))
     )
 
 
@@ -155,12 +160,15 @@ def find_leaks(
     the items that occur, once each, and ``spans`` the character ranges to remove, end excluded,
     in order.  Texts and items that are NULL, empty or without words match nothing; an item
     without an id is searched for, but not listed.  A benchmark of more than ``benchmark_bytes``
-    is searched in several passes; rows that repeat an id then come out as one.
+    is searched in several passes.
     """
     texts = texts.select(F.col(id).alias("id"), F.col(text).alias("text"))
     benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = total // benchmark_bytes + 1
+    if passes > 1:
+        # Rows that repeat an id, or have none, are told apart by text.
+        texts = texts.withColumn("id", F.struct("id", F.sha2("text", 256).alias("text_hash")))
     schema = (
         f"id {dict(texts.dtypes)['id']}, n_words long, items array<string>, "
         "ranges array<struct<first: bigint, last: bigint, start: bigint, end: bigint>>"
@@ -172,7 +180,7 @@ def find_leaks(
         rows = texts.mapInArrow(_search(texts.sparkSession.sparkContext.broadcast(known)), schema)
         found = rows if found is None else found.unionByName(rows)
     if passes > 1:
-        found = _join_ranges(found)
+        found = _join_ranges(found, passes).withColumn("id", F.col("id")["id"])
     return found.select(
         F.col("id").alias(id),
         "n_words",
