@@ -18,7 +18,8 @@ def find_copies(texts: DataFrame, id: str = "doc_id", text: str = "text", keep:
 
     Texts are equal when all their bytes are; NULL counts as empty.  ``keep`` is ``min`` or
     ``max``: whether the smallest or the largest id of a group stays.  Rows that repeat an id and
-    its text are one record and are kept or dropped together; a group without any id keeps none.
+    its text are one record and are kept or dropped together, and so are the rows of a group
+    without any id.
     """
     ensure_checkpoint_dir(texts.sparkSession)
     least: Column = {"min": F.min, "max": F.max}[keep]("id")
@@ -36,12 +37,16 @@ def find_copies(texts: DataFrame, id: str = "doc_id", text: str = "text", keep:
         F.col("id").alias(id),
         "keep_id",
         "group_size",
-        F.coalesce(F.col("id") == F.col("keep_id"), F.lit(False)).alias("kept"),
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("sha")).alias("text_sha256"),
     )
 
 
 def without_copies(texts: DataFrame, id: str = "doc_id", text: str = "text", keep: str = "min") -> DataFrame:
-    """The rows of ``texts`` that ``find_copies`` keeps."""
-    kept = find_copies(texts, id, text, keep).where("kept").select(F.col(id).alias("_kept"))
-    return texts.join(kept, texts[id] == kept["_kept"], "left_semi")
+    """The rows of ``texts`` that ``find_copies`` keeps; of a group without any id, one row."""
+    found = find_copies(texts, id, text, keep).where("kept")
+    kept = found.select(F.col(id).alias("_kept"))
+    alone = found.where(F.col(id).isNull()).select(F.col("text_sha256").alias("_sha"))
+    nameless = texts.where(F.col(id).isNull()).withColumn("_sha", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    nameless = nameless.join(alone, "_sha", "left_semi").dropDuplicates(["_sha"]).drop("_sha")
+    return texts.join(kept, texts[id] == kept["_kept"], "left_semi").unionByName(nameless)

@@ -212,7 +212,7 @@ def similar_texts(texts: DataFrame, id: str = "doc_id", text: str = "text", word
 
 
 def one_of_each_group(texts: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, similarity: int = 80) -> DataFrame:
-    """The rows of ``texts`` whose id is the least of its group of similar texts."""
+    """The rows of ``texts`` whose id is the least of its group of similar texts, and all without an id."""
     found = similar_texts(texts, id, text, words, similarity)
     kept = found.where(F.col(id) == F.col("component_id")).select(F.col(id).alias("_kept")).distinct()
-    return texts.join(kept, texts[id] == kept["_kept"], "left_semi")
+    return texts.join(kept, texts[id] == kept["_kept"], "left_semi").unionByName(texts.where(F.col(id).isNull()))
