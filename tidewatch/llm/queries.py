@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.benchmark_leaks import find_leaks
+from tidewatch.llm.byte_pairs import decode_bytes, encode_bytes
 from tidewatch.llm.exact_copies import find_copies
+from tidewatch.llm.merkle_manifest import build_manifest, fold, proof_digest, record_digest
 from tidewatch.llm.ngram_join import similar_texts
 from tidewatch.llm.pieces import decode_pieces, encode_texts
+from tidewatch.llm.ranked_search import best_texts
 from tidewatch.llm.secret_scan import KINDS, find_secrets
 from tidewatch.llm.severity import fit_severity, grade_texts, labelled_sample
 from tidewatch.llm.sharding import number_slots, shard_of
@@ -109,3 +112,37 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
     pages = read_archives(write_archives(read_table(spark, tables_dir, "pages"), folder), folder)
     return pages.drop("html")
+
+
+def document_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
+    found = decode_bytes(encode_bytes(read_table(spark, tables_dir, "documents")))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's proof in the manifest, tried on texts of which a third have been changed.
+
+    The change, lower-case letters for capitals, shows that a proof fails for any other text.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf = record_digest(*columns, "text")
+    tried = F.when(changed, record_digest(*columns, F.translate("text", capitals, capitals.lower()))).otherwise(leaf)
+    records = documents.select("doc_id", "lang", leaf.alias("leaf"), tried.alias("tried"))
+    proven = build_manifest(records, "lang", ["doc_id"]).withColumn("folded_root", fold("tried"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by shared words."""
+    return best_texts(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 #: Bytes of text handled at once; a longer text is handled alone.
 PIECE_BYTES = 1 << 18
@@ -83,6 +84,25 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = PIECE_BYTES
             start = end
 
 
+class Numbers(dict):
+    """Numbers words from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, word) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32 in few bytes: all low bytes first, then the next ones."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 @dataclass
 class Words:
     """Words of a batch: hash and byte range of each, and the range of words of each row."""
