@@ -101,6 +101,13 @@ class CollisionChain:
         )
         return CollisionChain(self.spark, self.tables_dir, cfg, pings=self._pings, materialize=self.materialize)
 
+    def with_stored_tracks(self) -> "CollisionChain":
+        """The same chain, with the cleaned tracks computed once for all who read them."""
+        ensure_checkpoint_dir(self.spark)
+        return CollisionChain(
+            self.spark, self.tables_dir, self.cfg, self.pings, self.clean.checkpoint(), self._encounters, self.materialize
+        )
+
     @cached_property
     def thinned(self) -> DataFrame:
         return candidates.pair_minute_candidates(self.encounters, self.cfg.rank)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewatch.config import JobConfig
 from tidewatch.operators import (
     cleaning,
+    closest_approach,
     encounter_stats,
     features,
     graph,
@@ -259,6 +260,12 @@ def encounter_episodes(spark: SparkSession, tables_dir: str, gap_s: int = 300) -
     return encounter_stats.encounter_episodes(_chain(spark, tables_dir).encounters, gap_s)
 
 
+def interpolated_closest_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close both vessels of each encounter episode really came, at one and the same moment."""
+    c = _ranking_chain(spark, tables_dir).with_stored_tracks()
+    return closest_approach.interpolated_closest_approach(encounter_stats.encounter_episodes(c.encounters), c.clean)
+
+
 def vessel_encounter_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vessel's encounter partners, for a graph of who meets whom."""
     return encounter_stats.vessel_encounter_partners(_ranking_chain(spark, tables_dir).encounters)

@@ -509,7 +509,7 @@ FROM (SELECT date, count(*) AS encounter_count, count(DISTINCT (mmsi_1, mmsi_2))
 JOIN (SELECT date, count(DISTINCT mmsi) AS vessel_count FROM sides GROUP BY 1) v USING (date)"""
 )
 
-ENCOUNTER_EPISODES_SQL = (
+_EPISODES = (
     _E
     + """,
 marked AS (
@@ -523,11 +523,44 @@ numbered AS (
   SELECT *, sum(is_start) OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY collision_timestamp, timestamp_1,
                                 timestamp_2 ROWS UNBOUNDED PRECEDING) AS episode
   FROM marked
-)
+),
+episodes AS (
 SELECT mmsi_1, mmsi_2, min(collision_timestamp) AS episode_start, max(collision_timestamp) AS episode_end,
        CAST(epoch(max(collision_timestamp)) - epoch(min(collision_timestamp)) AS BIGINT) AS duration_seconds,
        count(*) AS encounter_count, min(distance_m) AS min_distance_m
-FROM numbered GROUP BY mmsi_1, mmsi_2, episode"""
+FROM numbered GROUP BY mmsi_1, mmsi_2, episode)"""
+)
+ENCOUNTER_EPISODES_SQL = _EPISODES + "\nSELECT * FROM episodes"
+
+INTERPOLATED_CLOSEST_APPROACH_SQL = (
+    _EPISODES
+    + f""",
+steps AS (
+  SELECT mmsi, CAST(epoch(timestamp) AS BIGINT) AS t, latitude AS la, longitude AS lo,
+         lag(t) OVER w AS t0, lag(latitude) OVER w AS la0, lag(longitude) OVER w AS lo0
+  FROM clean WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp)
+),
+seconds AS (
+  SELECT mmsi_1, mmsi_2, episode_start, episode_end,
+         unnest(range(CAST(epoch(episode_start) AS BIGINT) - 90, CAST(epoch(episode_end) AS BIGINT) + 91)) AS s
+  FROM episodes
+),
+places AS (
+  SELECT mmsi, s, CASE WHEN s = t THEN la ELSE la0 + (la - la0) * ((s - t0) / (t - t0)) END AS la,
+         CASE WHEN s = t THEN lo ELSE lo0 + (lo - lo0) * ((s - t0) / (t - t0)) END AS lo
+  FROM (SELECT DISTINCT mmsi_1 AS mmsi, s FROM seconds UNION SELECT DISTINCT mmsi_2, s FROM seconds) JOIN steps USING (mmsi)
+  WHERE s = t OR (s > t0 AND s < t AND t - t0 <= 300)
+),
+apart AS (
+  SELECT x.*, a.la AS la1, a.lo AS lo1, b.la AS la2, b.lo AS lo2, round({_hav('a.la', 'a.lo', 'b.la', 'b.lo')}, 2) AS d
+  FROM seconds x JOIN places a ON a.mmsi = mmsi_1 AND a.s = x.s JOIN places b ON b.mmsi = mmsi_2 AND b.s = x.s
+),
+closest AS (
+  SELECT * FROM apart QUALIFY row_number() OVER (PARTITION BY mmsi_1, mmsi_2, episode_start ORDER BY d, s) = 1
+)
+SELECT e.mmsi_1, e.mmsi_2, e.episode_start, e.episode_end, make_timestamp(c.s * 1000000) AS closest_timestamp,
+       d AS closest_distance_m, la1 AS latitude_1, lo1 AS longitude_1, la2 AS latitude_2, lo2 AS longitude_2
+FROM episodes e LEFT JOIN closest c USING (mmsi_1, mmsi_2, episode_start)"""
 )
 
 VESSEL_ENCOUNTER_PARTNERS_SQL = (
