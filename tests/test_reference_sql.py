@@ -25,6 +25,9 @@ CORE = [
     "encounters_any_day",
     "scored_candidates",
     "collision_report",
+    "interpolated_closest_approach",
+    "disappearance_causes",
+    "incident_loss_stages",
 ]
 
 

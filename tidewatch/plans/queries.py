@@ -15,6 +15,7 @@ from tidewatch.config import JobConfig
 from tidewatch.operators import (
     cleaning,
     closest_approach,
+    disappearances,
     encounter_stats,
     features,
     graph,
@@ -383,6 +384,27 @@ def incident_candidate_matches(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def disappearance_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether vessels that vanish after a likely collision stopped, left the area or fell silent."""
+    c = _ranking_chain(spark, tables_dir)
+    return disappearances.disappearance_causes(c.scored.checkpoint(), c.raw, c.cfg.area)
+
+
+def incident_loss_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At which stage of the collision search each reported incident is lost."""
+    c = _ranking_chain(spark, tables_dir).with_stored_tracks()
+    scored = c.scored.checkpoint()
+    return incidents.incident_loss_stages(
+        archive.incidents(spark, tables_dir),
+        cleaning.normalize_reports(c.raw, c.cfg.area),
+        c.pings,
+        c.clean,
+        c.encounters,
+        scored,
+        scoring.top_candidates(scored, c.cfg.rank.top_k),
+    )
+
+
 def ranking_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.ranking_recall_at_k(
         archive.incidents(spark, tables_dir), _ranking_chain(spark, tables_dir).scored

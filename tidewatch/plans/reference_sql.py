@@ -879,6 +879,74 @@ SELECT CAST(k AS INTEGER) AS k, (SELECT count(*) FROM coll) AS incidents,
 FROM ks"""
 )
 
+DISAPPEARANCE_CAUSES_SQL = (
+    "WITH "
+    + _SCORED
+    + f""",
+vanished AS (
+  SELECT pair_id, pair_id_2, collision_timestamp, 1 AS vessel, mmsi_1 AS mmsi FROM scored
+  WHERE vessel_1_avg_sog_before_10m >= 2.0 AND vessel_1_avg_sog_after_10m IS NULL
+  UNION ALL
+  SELECT pair_id, pair_id_2, collision_timestamp, 2, mmsi_2 FROM scored
+  WHERE vessel_2_avg_sog_before_10m >= 2.0 AND vessel_2_avg_sog_after_10m IS NULL
+),
+later AS (
+  SELECT v.*, ts, ts <= collision_timestamp + INTERVAL 600 SECONDS AS soon, pos_ok, sog_d,
+         CASE WHEN pos_ok THEN {_hav('55.225', '14.245', 'lat', 'lon', '6371.0')} END AS km
+  FROM vanished v LEFT JOIN positioned p ON p.mmsi = v.mmsi AND ts > collision_timestamp
+)
+SELECT pair_id, pair_id_2, collision_timestamp, vessel, mmsi, count(*) FILTER (WHERE soon) AS report_count,
+       CASE WHEN bool_or(soon AND km <= 92.6 AND sog_d >= 0 AND sog_d < 0.5) THEN 'stopped'
+            WHEN bool_or(soon AND km > 92.6) THEN 'left_area'
+            WHEN bool_or(soon) THEN 'unusable' ELSE 'silent' END AS cause,
+       min(ts) AS next_report_at
+FROM later GROUP BY 1, 2, 3, 4, 5"""
+)
+
+
+def _near_rows(table: str, time: str) -> str:
+    return (
+        f"(SELECT count(*) FROM {table} r WHERE r.mmsi IN (reporter_mmsi, other_mmsi)"
+        f" AND abs(epoch(r.{time}) - epoch(event_time)) <= 900)"
+    )
+
+
+def _absent(table: str, time: str) -> str:
+    near = f"AND abs(epoch(r.{time}) - epoch(event_time)) <= 900"
+    return (
+        f"(NOT EXISTS (SELECT 1 FROM {table} r WHERE r.mmsi = reporter_mmsi {near})"
+        f" OR (other_mmsi IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {table} r WHERE r.mmsi = other_mmsi {near})))"
+    )
+
+
+def _near_pairs(table: str) -> str:
+    return (
+        f"(SELECT count(*) FROM {table} r WHERE reporter_mmsi IN (r.mmsi_1, r.mmsi_2)"
+        " AND coalesce(other_mmsi, reporter_mmsi) IN (r.mmsi_1, r.mmsi_2)"
+        " AND abs(epoch(r.collision_timestamp) - epoch(event_time)) <= 900)"
+    )
+
+
+INCIDENT_LOSS_STAGES_SQL = (
+    "WITH "
+    + _SCORED
+    + f""",
+ranked AS (SELECT * FROM scored ORDER BY {_SCORE_ORDER} LIMIT 100),
+counted AS (
+  SELECT *, {_near_rows('typed', 'ts')} AS report_count, {_near_rows('pings', 'timestamp')} AS ping_count,
+         {_near_rows('clean', 'timestamp')} AS track_count, {_near_pairs('encounters')} AS encounter_count,
+         {_near_pairs('validated')} AS validated_count, {_near_pairs('ranked')} AS ranked_count,
+         {_absent('typed', 'ts')} AS unheard, {_absent('pings', 'timestamp')} AS filtered,
+         {_absent('clean', 'timestamp')} AS cleaned
+  FROM incident_log
+)
+SELECT incident_id, report_count, ping_count, track_count, encounter_count, validated_count, ranked_count,
+       CASE WHEN event_time IS NULL THEN 'no_time' WHEN unheard THEN 'no_reports' WHEN filtered THEN 'filtered'
+            WHEN cleaned THEN 'cleaned' WHEN encounter_count = 0 THEN 'not_close'
+            WHEN validated_count = 0 THEN 'not_validated' WHEN ranked_count = 0 THEN 'not_ranked' END AS lost_at
+FROM counted"""
+)
+
 ENCOUNTER_GROUPS_SQL = (
     "WITH RECURSIVE "
     + _ENCOUNTERS
