@@ -1004,6 +1004,32 @@ feed_rows AS (
 
 STREAM_INGEST_FEED_SQL = "WITH " + _FEED + "\nSELECT * FROM feed_rows"
 
+PREDICTED_COLLISION_WARNINGS_SQL = (
+    "WITH "
+    + _FEED
+    + """,
+latest AS (
+  SELECT *, date_trunc('minute', timestamp) AS minute_start, epoch(timestamp) AS t,
+         sog * 1852 / 3600 * sin(radians(cog)) AS e, sog * 1852 / 3600 * cos(radians(cog)) AS n
+  FROM feed_rows WHERE cog >= 0 AND cog < 360 AND epoch_us(received_at) - epoch_us(timestamp) <= 60000000
+  QUALIFY row_number() OVER (PARTITION BY mmsi, date_trunc('minute', timestamp)
+                             ORDER BY timestamp DESC, latitude, longitude, sog, cog, heading) = 1
+),
+moved AS (
+  SELECT a.mmsi AS mmsi_1, b.mmsi AS mmsi_2, a.minute_start, greatest(a.timestamp, b.timestamp) AS warned_at,
+         6371000.0 * radians(b.longitude - a.longitude) * cos(radians((a.latitude + b.latitude) / 2))
+           + b.e * (greatest(a.t, b.t) - b.t) - a.e * (greatest(a.t, b.t) - a.t) AS x,
+         6371000.0 * radians(b.latitude - a.latitude)
+           + b.n * (greatest(a.t, b.t) - b.t) - a.n * (greatest(a.t, b.t) - a.t) AS y,
+         b.e - a.e AS vx, b.n - a.n AS vy
+  FROM latest a JOIN latest b ON a.minute_start = b.minute_start AND a.mmsi < b.mmsi
+),
+met AS (SELECT *, -(x * vx + y * vy) / (vx * vx + vy * vy) AS s FROM moved WHERE vx <> 0 OR vy <> 0)
+SELECT mmsi_1, mmsi_2, minute_start, warned_at, round(sqrt(x * x + y * y), 2) AS distance_m,
+       round(sqrt((x + vx * s) ** 2 + (y + vy * s) ** 2), 2) AS predicted_distance_m, round(s, 1) AS seconds_to_closest
+FROM met WHERE s > 0 AND s <= 600 AND sqrt((x + vx * s) ** 2 + (y + vy * s) ** 2) <= 100"""
+)
+
 STREAM_FEED_REJECTS_SQL = (
     "WITH "
     + _FEED

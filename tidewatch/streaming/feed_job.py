@@ -14,6 +14,8 @@ The feed is read with ``readStream`` in arrival order and every micro-batch is h
                  arrives;
 * ``alerts``     one alert per pair and clock hour, emitted only once the hour can no
                  longer change, so it is never withdrawn or repeated;
+* ``warnings``   pairs on collision course per clock minute, appended once no row that counts for
+                 the minute can still arrive, when asked for;
 * ``ranked``     the running collision ranking, replaced after each batch when asked for.
 
 Exactly once: every write for micro-batch N goes to partitions tagged ``batch=N`` with
@@ -34,6 +36,7 @@ from tidewatch import schemas
 from tidewatch.config import AreaConfig, JobConfig, ProximityConfig
 from tidewatch.functions.geo import epoch_seconds
 from tidewatch.operators import cleaning, feed, proximity, scoring, tracks
+from tidewatch.operators.collision_course import CourseConfig, collision_courses, latest_per_minute
 from tidewatch.operators.encounter_stats import in_area
 from tidewatch.plans.chain import CollisionChain
 from tidewatch.sources import stages
@@ -54,6 +57,11 @@ ALERT_SCHEMA = schemas._schema(
     "collision_timestamp TIMESTAMP, distance_m DOUBLE, collision_latitude DOUBLE, collision_longitude DOUBLE"
 )
 
+WARNING_SCHEMA = schemas._schema(
+    "mmsi_1 STRING, mmsi_2 STRING, minute_start TIMESTAMP, warned_at TIMESTAMP, distance_m DOUBLE, "
+    "predicted_distance_m DOUBLE, seconds_to_closest DOUBLE"
+)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -134,6 +142,7 @@ TABLE_SCHEMAS = {
     "encounters": _with(schemas.ENCOUNTER_SCHEMA, _BATCH),
     "progress": schemas._schema("max_received TIMESTAMP, batch BIGINT"),
     "alerts": _with(ALERT_SCHEMA, _BATCH),
+    "warnings": _with(WARNING_SCHEMA, _BATCH),
 }
 
 
@@ -148,6 +157,7 @@ class FeedJob:
         cfg: JobConfig = JobConfig(),
         lateness_s: int = feed.LATENESS_S,
         rank_every_batch: bool = False,
+        courses: CourseConfig | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -156,6 +166,7 @@ class FeedJob:
         self.area: AreaConfig = cfg.area
         self.lateness_s = lateness_s
         self.rank_every_batch = rank_every_batch
+        self.courses = courses
         # Latest-position versions written by this job object, so superseded ones it made
         # itself can be removed.
         self._made_versions: set[int] = set()
@@ -227,6 +238,7 @@ class FeedJob:
         self._encounters(new_pings, n)
         self._progress(n, progress)
         self._alerts(n)
+        self._warnings(n)
         if self.rank_every_batch:
             self.write_ranking()
 
@@ -381,6 +393,41 @@ class FeedJob:
         )
         _write(alerts.withColumn("batch", F.lit(n).cast("long")), self.path("alerts"), ["batch"])
 
+    def _open_minute(self, progress: DataFrame):
+        """The first clock minute that rows still to arrive may count for; None before any row.
+
+        Deliveries come in order of arrival, so none is older than the latest one so far.
+        """
+        latest = F.unix_micros(F.max("max_received")) / 1_000_000
+        minute = F.floor((latest - self.courses.prompt_s) / 60) * 60
+        return progress.agg(F.timestamp_seconds(minute)).first()[0]
+
+    def _warnings(self, n: int, final: bool = False) -> None:
+        """Warn for the minutes that this batch has closed; at the end, for all that are still open."""
+        progress = self._read("progress")
+        if self.courses is None or progress is None:
+            return
+        start = self._open_minute(progress if final else progress.where(F.col("batch") < n))
+        end = None if final else self._open_minute(progress.where(F.col("batch") <= n))
+        pings = self._read("pings")
+        if start is not None:
+            pings = pings.where((F.col("date") >= F.to_date(F.lit(start))) & (F.col("timestamp") >= F.lit(start)))
+        if not final:
+            pings = pings.where((F.col("date") <= F.to_date(F.lit(end))) & (F.col("timestamp") < F.lit(end)))
+        found = collision_courses(latest_per_minute(pings, self.courses), self.courses)
+        out = self._read("warnings")
+        if out is not None:
+            # Minutes closed by the end of a bounded input may come up again if the feed goes on.
+            told = out.where((F.col("batch") < 0) & (F.col("batch") != n)).select("mmsi_1", "mmsi_2", "minute_start")
+            found = found.join(told, ["mmsi_1", "mmsi_2", "minute_start"], "left_anti")
+        _write(found.withColumn("batch", F.lit(n).cast("long")), self.path("warnings"), ["batch"])
+
+    def warnings(self) -> DataFrame:
+        t = self._read("warnings")
+        if t is None:
+            return self.spark.createDataFrame([], WARNING_SCHEMA)
+        return t.select(*WARNING_SCHEMA.fieldNames())
+
     # Running the stream --------------------------------------------------------------
 
     def run(self, feed_path: str, max_files_per_trigger: int | None = None, flush: bool = True) -> None:
@@ -404,12 +451,14 @@ class FeedJob:
         return int(prog.agg(F.max("batch")).collect()[0][0])
 
     def flush(self) -> None:
-        """End of a bounded input: emit the alerts of the hours still open.
+        """End of a bounded input: emit the alerts and warnings of the hours and minutes still open.
 
         They go under a negative number of their own, so that a batch that follows after all
         neither replaces nor repeats them.
         """
-        self._alerts(-self.last_batch() - 2, final=True)
+        n = -self.last_batch() - 2
+        self._alerts(n, final=True)
+        self._warnings(n, final=True)
 
     # Final tables --------------------------------------------------------------------
 

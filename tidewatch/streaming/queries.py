@@ -9,16 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.operators import feed
+from tidewatch.operators.collision_course import CourseConfig
 from tidewatch.sources import archive, stages
 from tidewatch.streaming.feed_job import FeedJob
 
 
-def run_feed_job(spark: SparkSession, tables_dir: str, rank_every_batch: bool = False) -> FeedJob:
+def run_feed_job(
+    spark: SparkSession, tables_dir: str, rank_every_batch: bool = False, courses: CourseConfig | None = None
+) -> FeedJob:
     job = FeedJob(
         spark,
         stages.new_run_folder(spark, "feed"),
         areas=archive.watch_areas(spark, tables_dir),
         rank_every_batch=rank_every_batch,
+        courses=courses,
     )
     job.run(f"{tables_dir.rstrip('/')}/ais_feed.parquet")
     return job
@@ -54,6 +58,11 @@ def stream_close_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_feed_job(spark, tables_dir).alerts()
 
 
+def predicted_collision_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs that will pass within 100 metres in ten minutes, if both hold course and speed."""
+    return run_feed_job(spark, tables_dir, courses=CourseConfig()).warnings()
+
+
 def feed_clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_feed_job(spark, tables_dir).clean_tracks()
 
