@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidewatch import schemas
 from tidewatch.functions.parsing import parse_double, parse_timestamp
+from tidewatch.operators.candidates import candidate_ids
 from tidewatch.operators.graph import connected_components
 from tidewatch.plans import jobs, queries
+from tidewatch.plans.chain import CollisionChain
 from tidewatch.sources import stages
 
 
@@ -36,7 +40,7 @@ def test_no_chosen_days_give_no_rows(spark, data_root, scratch_dir):
 
 
 def test_names_pass_through_csv_unchanged(spark, scratch_dir):
-    names = [" OUTER ", "", None, 'SAID "AHOY"', "COMMA, BACK\\SLASH"]
+    names = [" OUTER ", "", None, 'SAID "AHOY"', "COMMA, BACK\\SLASH", "TWO\nLINES", "\\N", "\\\\N", "\\"]
     df = spark.createDataFrame(list(enumerate(names)), "n int, name string")
     stages.sink_single_csv(df, f"{scratch_dir}/names")
     assert {r.n: r.name for r in stages.scan_result_csv(spark, f"{scratch_dir}/names", df.schema).collect()} == dict(enumerate(names))
@@ -53,3 +57,54 @@ def test_a_long_chain_is_one_component(spark):
     chain = spark.range(1, 1500).selectExpr("id as a", "id - 1 as b")
     got = connected_components(chain).groupBy("component").count().collect()
     assert [tuple(r) for r in got] == [(0, 1500)]
+
+
+def test_batches_follow_an_archive_that_grows(spark, data_root, scratch_dir):
+    reports = spark.read.parquet(f"{data_root}/sf0.001/ais_reports.parquet").limit(3000).checkpoint()
+    folder, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    # A half-full last batch, then files whose names sort last and first, then one that has grown.
+    for name, low, high in (("m", 0, 9), ("z", 9, 11), ("a", 11, 15), ("m2", 15, 16)):
+        part = reports.where(F.pmod(F.hash("timestamp", "mmsi"), F.lit(16)).between(low, high - 1))
+        part.coalesce(1).write.parquet(f"{folder}/ais_reports.parquet/part={name}")
+        got = jobs.incremental_preprocess_reports(spark, folder, out_dir=out, batch_rows=700)
+        assert _rows(got) == _rows(queries.preprocess_reports(spark, folder))
+
+
+def test_pings_of_a_batch_that_was_cut_off_do_not_count(spark, data_root, scratch_dir):
+    tables = f"{data_root}/sf0.001"
+    whole = jobs.incremental_preprocess_reports(spark, tables, out_dir=scratch_dir, batch_rows=2000, max_batches=1)
+    before = _rows(whole)
+    cut = whole.withColumns({"date": F.to_date("timestamp"), "batch": F.lit("cut")})
+    cut.write.mode("append").partitionBy("date", "batch").parquet(f"{scratch_dir}/pings")
+    assert _rows(jobs.read_ingested_pings(spark, scratch_dir)) == before
+    assert _rows(jobs.incremental_preprocess_reports(spark, tables, out_dir=scratch_dir)) == _rows(queries.preprocess_reports(spark, tables))
+
+
+def test_only_chosen_days_are_stored_and_read(spark, data_root, scratch_dir):
+    day = dt.date(2021, 12, 13)
+    jobs.backfill_encounter_days(spark, f"{data_root}/sf0.001", days=[day], out_dir=scratch_dir, run="one")
+    path = f"{scratch_dir}/pings/one"
+    assert [r.date for r in spark.read.parquet(path).select("date").distinct().collect()] == [day]
+    plan = stages.read_pings(spark, path, [day])._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        rows = spark.range(0, 60_000, 1, 8).selectExpr("timestamp'2021-12-01' + make_interval(0, 0, 0, 0, 0, 0, id % 80000) as timestamp", "uuid() as mmsi")
+        stages.sink_pings(rows.unionByName(rows.limit(10).selectExpr("timestamp + interval 3 days as timestamp", "mmsi")), scratch_dir + "/p")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = spark.read.parquet(scratch_dir + "/p").groupBy("date").agg(F.count_distinct("_metadata.file_path").alias("n")).orderBy("date").collect()
+    assert files[0].n > 3 and files[1].n == 1
+
+
+def test_all_numbered_candidates_or_the_closest(spark, data_root):
+    chain = CollisionChain(spark, f"{data_root}/sf0.001", materialize=True)
+    order = ["distance_m", "time_diff_seconds", "mmsi_1", "mmsi_2", "timestamp_1", "timestamp_2"]
+    every = candidate_ids(chain.thinned, None)
+    assert every.count() == chain.thinned.count()
+    closest = every.orderBy(*order).limit(3)
+    assert _rows(candidate_ids(chain.thinned, 3).select(*order)) == _rows(closest.select(*order))

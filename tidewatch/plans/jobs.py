@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +43,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 _DAY_PROGRESS = StructType(
     [StructField("date", DateType()), StructField("run", StringType()), StructField("finished_at", DoubleType())]
 )
-_BATCH_PROGRESS = StructType([StructField("batch", LongType()), StructField("rows", LongType())])
+_BATCH_PROGRESS = StructType(
+    [StructField("batch", StringType()), StructField("path", StringType()), StructField("rows", LongType())]
+)
 
 
 def _done(spark: SparkSession, path: str, schema: StructType, col: str, where=None) -> set:
@@ -68,14 +69,16 @@ def december_days(year: int = 2021) -> list[dt.date]:
 
 def store_encounter_days(
     spark: SparkSession,
-    pings: DataFrame,
+    pings: DataFrame | str,
     encounters_path: str,
     days: list[dt.date] | None = None,
     cfg: JobConfig = JobConfig(),
     days_per_batch: int = 31,
     run: str | None = None,
 ) -> None:
-    """Compute encounters for ``days`` (all when None) from pings and replace just those days.
+    """Compute encounters for ``days`` (all when None) and replace just those days.
+
+    ``pings`` is a table or the path of stored pings, of which each batch then reads its days only.
 
     Every run writes files of its own; the progress table beside the encounters then names it as
     the latest run of its days.  So a day that has lost all encounters reads as empty, and other
@@ -91,7 +94,10 @@ def store_encounter_days(
         batch = todo[i : i + days_per_batch]
         day_lits = [F.lit(d) for d in batch]
         # Jump filtering runs on whole days; day-scoped tracks never cross midnight.
-        day_pings = pings.where(F.to_date("timestamp").isin(*day_lits))
+        if isinstance(pings, str):
+            day_pings = stages.read_pings(spark, pings, batch)
+        else:
+            day_pings = pings.where(F.to_date("timestamp").isin(*day_lits))
         clean = tracks.clean_tracks(cleaning.dedup_pings(day_pings), cfg.tracks)
         enc = proximity.encounters(clean, cfg.proximity).where(F.col("date").isin(*day_lits))
         stages.sink_encounters(enc, encounters_path, run)
@@ -123,11 +129,11 @@ def backfill_encounter_days(
     root = _folder(spark, out_dir, "backfill_encounter_days")
     run = run or uuid.uuid4().hex
     pings_path = f"{root}/pings/{run}"
-    if not _exists(spark, f"{pings_path}/_SUCCESS"):
-        stages.sink_pings(cleaning.preprocess(archive.reports(spark, tables_dir), cfg.area), pings_path)
-    pings = stages.read_pings(spark, pings_path)
     chosen = sorted(december_days() if days is None else days)
-    store_encounter_days(spark, pings, f"{root}/encounters", chosen, cfg, days_per_batch, run)
+    if not _exists(spark, f"{pings_path}/_SUCCESS"):
+        pings = cleaning.preprocess(archive.reports(spark, tables_dir), cfg.area)
+        stages.sink_pings(pings.where(F.to_date("timestamp").isin(*chosen)), pings_path)
+    store_encounter_days(spark, pings_path, f"{root}/encounters", chosen, cfg, days_per_batch, run)
     stored = stored_encounters(spark, f"{root}/encounters")
     return stored.where(F.col("date").isin(*[F.lit(d) for d in chosen]))
 
@@ -155,7 +161,7 @@ def collision_end_to_end(
     pings = stages.read_pings(spark, paths["pings"])
 
     days = [r[0] for r in pings.select(F.to_date("timestamp")).distinct().collect()]
-    store_encounter_days(spark, pings, paths["encounters"], days, cfg)
+    store_encounter_days(spark, paths["pings"], paths["encounters"], days, cfg)
     enc = stored_encounters(spark, paths["encounters"]).where(F.col("date").isin(*days))
 
     chain = CollisionChain(spark, tables_dir, cfg, pings=pings, encounters=enc)
@@ -174,66 +180,87 @@ def collision_end_to_end(
 # Batch-by-batch ingest ------------------------------------------------------------------
 
 
-def archive_files(raw: DataFrame) -> list[tuple[str, int, int]]:
-    """Path, first row number and row count of each file of a Parquet table, in file order."""
-    path = F.col("_metadata.file_path").alias("path")
-    counted = raw.groupBy(path).agg(F.count(F.lit(1)).alias("rows")).orderBy("path").collect()
-    starts = accumulate((r.rows for r in counted), initial=0)
-    return [(r.path, start, r.rows) for r, start in zip(counted, starts)]
+#: Files that one batch takes at most.
+BATCH_FILES = 1_000
 
 
-def archive_rows(raw: DataFrame, files: list[tuple[str, int, int]], first: int, end: int) -> DataFrame:
-    """Rows ``first`` to ``end`` (excluded) of a Parquet table in file order.
+def next_ranges(sizes: DataFrame, done: DataFrame, batch_rows: int) -> list[tuple[str, int, int]]:
+    """Path, first row and end of what the next batch takes, at most ``batch_rows`` rows.
 
-    Only files that hold such rows are read: the filter on their paths applies before the scan.
+    ``sizes`` has the rows of each file ``(path, rows)``, ``done`` those already taken.  Each file is
+    taken from where it was left, so files may grow or arrive in any order.
     """
-    starts = {path: start for path, start, rows in files if start < end and start + rows > first}
-    path = F.col("_metadata.file_path")
-    start = F.create_map(*[F.lit(x) for item in starts.items() for x in item])[path]
-    number = start + F.col("_metadata.row_index")
-    return raw.where(path.isin(*starts) & (number >= first) & (number < end))
+    taken = done.groupBy("path").agg(F.max("rows").alias("first"))
+    rest = sizes.join(taken, "path", "left").select("path", F.coalesce("first", F.lit(0)).alias("first"), "rows")
+    ranges, left = [], batch_rows
+    for path, first, rows in rest.where("first < rows").orderBy("path").limit(BATCH_FILES).collect():
+        if left > 0:
+            ranges.append((path, first, min(rows, first + left)))
+            left -= ranges[-1][2] - first
+    return ranges
+
+
+def archive_rows(raw: DataFrame, ranges: list[tuple[str, int, int]]) -> DataFrame:
+    """The rows of a Parquet table in these ranges of its files; other files aren't read."""
+    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    first, end = (F.create_map(*[F.lit(x) for r in ranges for x in (r[0], r[i])])[path] for i in (1, 2))
+    return raw.where(path.isin(*[r[0] for r in ranges]) & (row >= first) & (row < end))
 
 
 def incremental_preprocess_reports(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    batch_rows: int = 100_000,
+    batch_rows: int = 1_000_000,
     cfg: JobConfig = JobConfig(),
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Ingest the archive batch by batch into stored pings laid out by day.
+    """Ingest what the archive has gained, batch by batch, into stored pings laid out by day.
 
-    Each batch is preprocessed and written into ``date=<day>/batch=<n>`` partitions with
-    dynamic overwrite, so late rows land in their own day and a rerun of a batch replaces
-    only its own files.  A progress table records finished batches; batches already
-    there are skipped, so each batch is applied exactly once.  ``max_batches`` stops
-    early, as a run that is cut off would.  Returns the stored pings.
+    Each batch writes files of its own, late rows into their own day.  Only then the progress table
+    names the batch, with how far it got in each file; pings of a batch that isn't named don't
+    count.  So a stop, a rerun, a new file or a file that has grown neither repeats nor loses rows.
+    A file of more than ``batch_rows`` rows is read once for each of its batches.  ``max_batches``
+    stops early, as a run that is cut off would.  Returns the stored pings.
     """
     root = _folder(spark, out_dir, "incremental_preprocess_reports")
     pings_path, progress = f"{root}/pings", f"{root}/pings_batches"
     raw = archive.read_table(spark, tables_dir, "ais_reports")
-    files = archive_files(raw)
-    done = _done(spark, progress, _BATCH_PROGRESS, "batch")
+    stages.ensure_checkpoint_dir(spark)
+    sizes = raw.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
     ran = 0
-    for b in range(-(-sum(rows for _, _, rows in files) // batch_rows)):
-        if b in done:
-            continue
-        if max_batches is not None and ran >= max_batches:
+    while max_batches is None or ran < max_batches:
+        ranges = next_ranges(sizes, _batches(spark, progress), batch_rows)
+        if not ranges:
             break
-        rows = archive.as_text(archive_rows(raw, files, b * batch_rows, (b + 1) * batch_rows))
-        p = cleaning.preprocess(rows, cfg.area).withColumn("date", F.to_date("timestamp"))
-        (
-            p.withColumn("batch", F.lit(b).cast("long"))
-            .repartition("date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date", "batch")
-            .parquet(pings_path)
-        )
-        _mark(spark, progress, [(b, None)], _BATCH_PROGRESS)
+        batch = uuid.uuid4().hex
+        pings = cleaning.preprocess(archive.as_text(archive_rows(raw, ranges)), cfg.area)
+        pings = pings.withColumns({"date": F.to_date("timestamp"), "batch": F.lit(batch)})
+        stages.by_day(pings).write.mode("append").partitionBy("date", "batch").parquet(pings_path)
+        _mark(spark, progress, [(batch, path, end) for path, _, end in ranges], _BATCH_PROGRESS)
         ran += 1
-    return read_ingested_pings(spark, pings_path)
+    return read_ingested_pings(spark, root)
+
+
+def _batches(spark: SparkSession, progress: str) -> DataFrame:
+    if not _exists(spark, progress):
+        return spark.createDataFrame([], _BATCH_PROGRESS)
+    return spark.read.schema(_BATCH_PROGRESS).parquet(progress)
+
+
+def quarantine_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, cfg: JobConfig = JobConfig()) -> DataFrame:
+    """Store every archive row that preprocessing drops, with the first rule it breaks, and return them."""
+    path = f"{_folder(spark, out_dir, 'quarantine_reports')}/quarantine"
+    stages.write_parquet(cleaning.rejected_reports(archive.reports(spark, tables_dir), cfg.area), path)
+    return spark.read.parquet(path)
+
+
+def store_top_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, cfg: JobConfig = JobConfig()) -> DataFrame:
+    """Write the readable lines of the most likely collisions as one headered CSV file and return them."""
+    path = f"{_folder(spark, out_dir, 'store_top_reports')}/reports"
+    reports = reporting.ranked_reports(CollisionChain(spark, tables_dir, cfg, materialize=True).top)
+    stages.sink_single_csv(reports, path)
+    return stages.scan_result_csv(spark, path, reports.schema)
 
 
 def ingest_csv_archive(
@@ -255,11 +282,11 @@ def ingest_csv_archive(
     return pings
 
 
-def read_ingested_pings(spark: SparkSession, path: str) -> DataFrame:
-    if not _exists(spark, path):
+def read_ingested_pings(spark: SparkSession, root: str) -> DataFrame:
+    """The pings of all finished batches below ``root``."""
+    if not _exists(spark, f"{root}/pings"):
         return spark.createDataFrame([], schemas.PING_SCHEMA)
-    schema = StructType(
-        list(schemas.PING_SCHEMA.fields)
-        + [StructField("date", DateType()), StructField("batch", LongType())]
-    )
-    return spark.read.schema(schema).parquet(path).select(*schemas.PING_COLUMNS)
+    schema = StructType([*schemas.PING_SCHEMA.fields, StructField("date", DateType()), StructField("batch", StringType())])
+    finished = _batches(spark, f"{root}/pings_batches").select("batch").distinct()
+    stored = spark.read.schema(schema).parquet(f"{root}/pings")
+    return stored.join(finished, "batch", "left_semi").select(*schemas.PING_COLUMNS)

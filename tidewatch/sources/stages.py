@@ -52,31 +52,29 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
     w.parquet(path)
 
 
-#: Tasks, and so files, that write one stored day.
-TASKS_PER_DAY = 8
-
-
-def _spread(*columns: str) -> list:
-    """A further key that deals each day's rows to several tasks."""
-    return [F.pmod(F.xxhash64(*columns), F.lit(TASKS_PER_DAY))]
+def by_day(rows: DataFrame) -> DataFrame:
+    """Deal rows to tasks by ``date``; a large day is split over as many tasks as its size needs."""
+    return rows.hint("rebalance", "date")
 
 
 def sink_pings(pings: DataFrame, path: str) -> None:
     """Overwrite stored pings, laid out by day so that day filters prune files."""
-    out = pings.withColumn("date", F.to_date("timestamp"))
-    write_parquet(out.repartition("date", *_spread("mmsi", "timestamp")), path, partition_by=["date"])
+    write_parquet(by_day(pings.withColumn("date", F.to_date("timestamp"))), path, partition_by=["date"])
 
 
-def read_pings(spark: SparkSession, path: str) -> DataFrame:
+def read_pings(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
+    """Stored pings, of the given days only if there are any given; other days aren't read."""
     schema = StructType(list(schemas.PING_SCHEMA.fields) + [StructField("date", DateType())])
-    return spark.read.schema(schema).parquet(path).select(*schemas.PING_COLUMNS)
+    stored = spark.read.schema(schema).parquet(path)
+    if days is not None:
+        stored = stored.where(F.col("date").isin(*days))
+    return stored.select(*schemas.PING_COLUMNS)
 
 
 def sink_encounters(enc: DataFrame, path: str, run: str) -> None:
     """Write encounters by run and day.  Repeating a batch of a run replaces its own days only."""
     (
-        enc.withColumn("run", F.lit(run))
-        .repartition("date", *_spread("mmsi_1", "mmsi_2"))
+        by_day(enc.withColumn("run", F.lit(run)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
@@ -100,7 +98,7 @@ def read_ranked(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SCORED_SCHEMA).parquet(path)
 
 
-#: CSV settings that keep outer spaces and quotes, and tell an empty text from NULL.
+#: CSV settings that keep outer spaces, quotes and line breaks, and tell an empty text from NULL.
 _TEXT_AS_IS = {
     "header": True,
     "ignoreLeadingWhiteSpace": False,
@@ -110,11 +108,22 @@ _TEXT_AS_IS = {
 }
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to the text columns that start with a backslash."""
+    text = [f.name for f in df.schema.fields if f.dataType == StringType()]
+    return df.withColumns({c: F.when(F.col(c).startswith("\\"), change(F.col(c))).otherwise(F.col(c)) for c in text})
+
+
 def sink_single_csv(df: DataFrame, path: str) -> None:
-    """Write a small result as one headered CSV part file, replacing earlier output."""
+    """Write a small result as one headered CSV part file, replacing earlier output.
+
+    NULL is written as ``\\N``; a text that starts with a backslash gets another one in front.
+    """
+    df = _texts(df, lambda text: F.concat(F.lit("\\"), text))
     df.coalesce(1).write.mode("overwrite").options(**_TEXT_AS_IS, emptyValue='""').csv(path)
 
 
 def scan_result_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a result CSV back with declared types, never inferred ones."""
-    return spark.read.schema(schema).options(**_TEXT_AS_IS, emptyValue="").csv(path)
+    """Read a result CSV back with declared types, never inferred ones, and texts as they were."""
+    read = spark.read.schema(schema).options(**_TEXT_AS_IS, emptyValue="", multiLine=True).csv(path)
+    return _texts(read, lambda text: F.substring(text, 2, 1 << 30))
