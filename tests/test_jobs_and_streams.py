@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import oracle
 from pyspark.sql import functions as F
 
 from tidewatch.operators import feed as feed_rules
-from tidewatch.plans import jobs, queries
+from tidewatch.plans import jobs, queries, reference_sql
 from tidewatch.sources import archive
+from tidewatch.streaming import queries as stream_queries
 from tidewatch.streaming.feed_job import FeedJob
 
 
@@ -75,4 +77,31 @@ def test_feed_stream_in_many_batches_and_restart_matches_batch_rules(spark, data
     one.run(f"{tables}/ais_feed.parquet")
     for name in ("encounters", "alerts", "latest", "lateness", "area_windows"):
         assert _rows(getattr(job, name)()) == _rows(getattr(one, name)()), name
-    assert dt is not None
+
+
+def test_only_recent_reports_are_remembered(spark, data_root, scratch_dir):
+    tables = f"{data_root}/sf0.001"
+    _split_feed(spark, tables, f"{scratch_dir}/landing", 3)
+    job = FeedJob(spark, f"{scratch_dir}/feed", history=False)
+    job.run(f"{scratch_dir}/landing", max_files_per_trigger=1)
+    whole = archive.feed(spark, tables)
+    assert _rows(job.stored_pings()) == _rows(feed_rules.ingest_feed(whole))
+    assert job._read("seen") is None
+    last = whole.agg(F.max("received_at")).first()[0]
+    kept = spark.read.parquet(f"{scratch_dir}/feed/recent/version={job.last_batch()}")
+    assert kept.where(F.col("msg_time") < last - dt.timedelta(seconds=600)).count() == 0
+    assert 0 < kept.count() < whole.count() / 10
+
+
+def test_queries_over_the_feed_equal_their_sql(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    con = oracle.duck_connection(tables)
+    job = stream_queries.run_feed_job(spark, tables, rank_every_batch=True)
+    found = {
+        "STREAM_CLOSE_ALERTS_SQL": job.alerts(),
+        "FEED_CLEAN_TRACKS_SQL": job.clean_tracks(),
+        "STREAM_COLLISION_RANKING_SQL": job.ranked(),
+        "FEED_REDELIVERY_COUNTS_SQL": stream_queries.feed_redelivery_counts(spark, tables),
+    }
+    for name, rows in found.items():
+        oracle.assert_same(rows, con, getattr(reference_sql, name))

@@ -5,8 +5,10 @@ The feed is read with ``readStream`` in arrival order and every micro-batch is h
 
 * ``pings``      valid, de-duplicated, on-time pings, laid out by ``date`` and ``batch``;
 * ``rejects``    every delivery the ingest does not use, with its reason;
-* ``seen``       the first delivery of each report, laid out by message date, so repeats
-                 are recognised however late they come;
+* ``recent``     the reports delivered so far that can still be repeated in time, so those of the
+                 last ten minutes; one version per batch;
+* ``seen``       the first delivery of each report, laid out by message date: only late deliveries
+                 are looked up there, to tell a late repeat from a late report in ``rejects``;
 * ``latest``     each vessel's latest position, merged batch by batch (one version per batch);
 * ``lateness``   per-batch partial counts of lateness per receiver and hour;
 * ``area_counts`` per-batch partial counts per watch area, ten-minute window and vessel;
@@ -21,9 +23,8 @@ The feed is read with ``readStream`` in arrival order and every micro-batch is h
 Exactly once: every write for micro-batch N goes to partitions tagged ``batch=N`` with
 dynamic partition overwrite, and lookups of earlier state read only ``batch < N``.  A
 batch replayed after a restart from the checkpoint therefore replaces its own output
-and sees the same history.  No state lives in executor memory between batches; the
-history the job consults is read from storage with day-partition pruning, and for
-de-duplicating on-time deliveries only the lateness limit's worth of it matters.
+and sees the same history.  No state lives in executor memory between batches.  Each batch
+reads only what it can change: recent reports, and the hours and minutes that it closes.
 """
 
 from __future__ import annotations
@@ -133,6 +134,7 @@ TABLE_SCHEMAS = {
         ("_md", DateType()),
         _BATCH,
     ),
+    "recent": _with(StructType([schemas.FEED_SCHEMA[c] for c in feed.REPORT_KEY]), ("version", LongType())),
     "lateness": _with(LATENESS_SCHEMA, _BATCH),
     "latest": StructType(
         [StructField("mmsi", schemas.PING_SCHEMA["mmsi"].dataType), StructField("best", _BEST)]
@@ -158,7 +160,10 @@ class FeedJob:
         lateness_s: int = feed.LATENESS_S,
         rank_every_batch: bool = False,
         courses: CourseConfig | None = None,
+        history: bool = True,
     ):
+        """``history`` keeps all reports for the reasons in ``rejects``; without it, a late repeat
+        counts as ``late`` and the job remembers reports for ``lateness_s`` only."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.areas = areas
@@ -167,9 +172,10 @@ class FeedJob:
         self.lateness_s = lateness_s
         self.rank_every_batch = rank_every_batch
         self.courses = courses
+        self.history = history
         # Latest-position versions written by this job object, so superseded ones it made
         # itself can be removed.
-        self._made_versions: set[int] = set()
+        self._made_versions: dict[str, set[int]] = {"latest": set(), "recent": set()}
         self.prox = ProximityConfig(
             cfg.proximity.max_seconds, cfg.proximity.max_meters, cfg.proximity.grid_degrees, False
         )
@@ -202,20 +208,18 @@ class FeedJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         n = int(batch_id)
-        b = batch.withColumn("_md", F.to_date("msg_time"))
-        dates = [r[0] for r in b.select("_md").distinct().collect()]
-        flagged = feed.first_delivery_flag(b)
-        seen = self._read("seen")
-        if seen is not None and dates:
-            prior = (
-                seen.where(F.col("_md").isin(*[F.lit(d) for d in dates]) & (F.col("batch") < n))
-                .select(*KEY)
-                .distinct()
-                .withColumn("_seen", F.lit(True))
-            )
-            flagged = flagged.join(prior, KEY, "left").withColumn(
-                "is_first", F.col("is_first") & F.col("_seen").isNull()
-            ).drop("_seen")
+        flagged = feed.first_delivery_flag(batch.withColumn("_md", F.to_date("msg_time")))
+        recent = self._version("recent", before=n)
+        known = None if recent is None else recent.select(*KEY)
+        seen = self._read("seen") if self.history else None
+        if seen is not None:
+            late = batch.where(feed.is_late(self.lateness_s)).select(F.to_date("msg_time")).distinct().collect()
+            late = seen.where(F.col("_md").isin(*[r[0] for r in late]) & (F.col("batch") < n)).select(*KEY)
+            known = late if known is None else known.unionByName(late)
+        if known is not None:
+            known = known.distinct().withColumn("_known", F.lit(True))
+            flagged = flagged.join(known, KEY, "left")
+            flagged = flagged.withColumn("is_first", F.col("is_first") & F.col("_known").isNull()).drop("_known")
         classified = flagged.withColumn("reason", feed.reject_reason(self.area, self.lateness_s))
         classified = classified.withColumn("batch", F.lit(n).cast("long")).persist()
         try:
@@ -226,10 +230,15 @@ class FeedJob:
                 "msg_id", "receiver", "mmsi", "msg_time", "received_at", "reason", "batch"
             )
             _write(rej, self.path("rejects"), ["batch"])
-            first = classified.where(F.col("is_first")).select(*KEY, "received_at", "_md", "batch")
-            _write(first, self.path("seen"), ["_md", "batch"])
+            first = classified.where(F.col("is_first"))
+            if self.history:
+                _write(first.select(*KEY, "received_at", "_md", "batch"), self.path("seen"), ["_md", "batch"])
             self._lateness(classified, n)
             progress = classified.agg(F.max("received_at")).collect()[0][0]
+            keep = first.select(*KEY) if recent is None else recent.select(*KEY).unionByName(first.select(*KEY))
+            if progress is not None:
+                keep = keep.where(F.col("msg_time") >= F.lit(progress) - F.expr(f"INTERVAL {self.lateness_s} SECONDS"))
+            self._write_version("recent", keep, n)
         finally:
             classified.unpersist()
         new_pings = self._pings_of_batch(n)
@@ -269,21 +278,26 @@ class FeedJob:
             F.col("timestamp"),
         )
         new = new_pings.groupBy("mmsi").agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("report_count"))
-        prev = self._latest_version(before=n)
+        prev = self._version("latest", before=n)
         merged = new if prev is None else prev.select("mmsi", "best", "report_count").unionByName(new)
         merged = merged.groupBy("mmsi").agg(
             F.min("best").alias("best"), F.sum("report_count").cast("bigint").alias("report_count")
         )
-        _write(merged.withColumn("version", F.lit(n).cast("long")), self.path("latest"), ["version"])
-        self._made_versions.add(n)
+        self._write_version("latest", merged, n)
+
+    def _write_version(self, name: str, rows: DataFrame, n: int) -> None:
+        _write(rows.withColumn("version", F.lit(n).cast("long")), self.path(name), ["version"])
+        made = self._made_versions[name]
+        made.add(n)
         # Keep this version and the one before it (a replay of batch n reads n - 1).
-        for old in sorted(v for v in self._made_versions if v < n - 1):
-            p, fs = _fs(self.spark, f"{self.path('latest')}/version={old}")
+        for old in sorted(v for v in made if v < n - 1):
+            p, fs = _fs(self.spark, f"{self.path(name)}/version={old}")
             fs.delete(p, True)
-            self._made_versions.discard(old)
+            made.discard(old)
 
-    def _latest_version(self, before: int | None = None) -> DataFrame | None:
-        t = self._read("latest")
+    def _version(self, name: str, before: int | None = None) -> DataFrame | None:
+        """The latest version of a table, or the latest before a batch."""
+        t = self._read(name)
         if t is None:
             return None
         versions = [r[0] for r in t.select("version").distinct().collect()]
@@ -342,22 +356,17 @@ class FeedJob:
         ).parquet(self.path("encounters")).select(*schemas.ENCOUNTER_COLUMNS)
 
     def _alerts(self, n: int, final: bool = False) -> None:
-        """Emit alerts of every (pair, hour) that can no longer change and is not yet out.
+        """Emit the alerts of the hours that this batch closes; at the end, of all still open.
 
-        An hour is final once any later ping would be too late to pair into it: pings are
+        An hour is closed once any later ping would be too late to pair into it: pings are
         used only up to the lateness limit after they were sent, and a partner is at most
         ``max_seconds`` away.
         """
-        prog = self._read("progress")
-        if prog is None:
-            return
-        horizon = prog.agg(F.max("max_received")).collect()[0][0]
-        if horizon is None and not final:
+        late_s = self.lateness_s + int(self.prox.max_seconds)
+        enc = self._newly_closed("encounters", "collision_timestamp", n, final, late_s, 3600)
+        if enc is None:
             return
-        enc = self.encounters().withColumn("alert_hour", F.date_trunc("hour", "collision_timestamp"))
-        if not final:
-            limit = F.lit(horizon) - F.expr(f"INTERVAL {self.lateness_s + int(self.prox.max_seconds)} SECONDS")
-            enc = enc.where(F.col("alert_hour") + F.expr("INTERVAL 1 HOUR") <= limit)
+        enc = enc.withColumn("alert_hour", F.date_trunc("hour", "collision_timestamp"))
         first = F.min(
             F.struct(
                 "collision_timestamp",
@@ -375,8 +384,9 @@ class FeedJob:
         cand = enc.groupBy("mmsi_1", "mmsi_2", "alert_hour").agg(first)
         out = self._read("alerts")
         if out is not None:
+            # Hours closed by the end of a bounded input may come up again if the feed goes on.
             cand = cand.join(
-                out.where(F.col("batch") != n).select("mmsi_1", "mmsi_2", "alert_hour"),
+                out.where((F.col("batch") < 0) & (F.col("batch") != n)).select("mmsi_1", "mmsi_2", "alert_hour"),
                 ["mmsi_1", "mmsi_2", "alert_hour"],
                 "left_anti",
             )
@@ -393,27 +403,38 @@ class FeedJob:
         )
         _write(alerts.withColumn("batch", F.lit(n).cast("long")), self.path("alerts"), ["batch"])
 
-    def _open_minute(self, progress: DataFrame):
-        """The first clock minute that rows still to arrive may count for; None before any row.
+    def _newly_closed(self, name: str, time: str, n: int, final: bool, late_s: int, unit_s: int) -> DataFrame | None:
+        """Rows of a table by day whose hour or minute (``unit_s``) this batch closes.
 
-        Deliveries come in order of arrival, so none is older than the latest one so far.
+        A unit is closed once no row that arrives up to ``late_s`` after its time can still come.
+        Deliveries come in order of arrival, so none is older than the latest one so far.  With
+        ``final``, all that is still open is closed.
         """
-        latest = F.unix_micros(F.max("max_received")) / 1_000_000
-        minute = F.floor((latest - self.courses.prompt_s) / 60) * 60
-        return progress.agg(F.timestamp_seconds(minute)).first()[0]
+        rows, progress = self._read(name), self._read("progress")
+        if rows is None or progress is None:
+            return None
+
+        def open_from(batches: DataFrame):
+            latest = F.unix_micros(F.max("max_received")) / 1_000_000
+            return batches.agg(F.timestamp_seconds(F.floor((latest - late_s) / unit_s) * unit_s)).first()[0]
+
+        start = open_from(progress if final else progress.where(F.col("batch") < n))
+        end = None if final else open_from(progress.where(F.col("batch") <= n))
+        if end is None and not final:
+            return rows.where("false")
+        if start is not None:
+            rows = rows.where((F.col("date") >= F.to_date(F.lit(start))) & (F.col(time) >= F.lit(start)))
+        if end is not None:
+            rows = rows.where((F.col("date") <= F.to_date(F.lit(end))) & (F.col(time) < F.lit(end)))
+        return rows
 
     def _warnings(self, n: int, final: bool = False) -> None:
-        """Warn for the minutes that this batch has closed; at the end, for all that are still open."""
-        progress = self._read("progress")
-        if self.courses is None or progress is None:
+        """Warn for the minutes that this batch closes; at the end, for all that are still open."""
+        if self.courses is None:
+            return
+        pings = self._newly_closed("pings", "timestamp", n, final, self.courses.prompt_s, 60)
+        if pings is None:
             return
-        start = self._open_minute(progress if final else progress.where(F.col("batch") < n))
-        end = None if final else self._open_minute(progress.where(F.col("batch") <= n))
-        pings = self._read("pings")
-        if start is not None:
-            pings = pings.where((F.col("date") >= F.to_date(F.lit(start))) & (F.col("timestamp") >= F.lit(start)))
-        if not final:
-            pings = pings.where((F.col("date") <= F.to_date(F.lit(end))) & (F.col("timestamp") < F.lit(end)))
         found = collision_courses(latest_per_minute(pings, self.courses), self.courses)
         out = self._read("warnings")
         if out is not None:
@@ -463,7 +484,7 @@ class FeedJob:
     # Final tables --------------------------------------------------------------------
 
     def latest(self) -> DataFrame:
-        v = self._latest_version()
+        v = self._version("latest")
         if v is None:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
         return v.select(

@@ -15,7 +15,11 @@ from tidewatch.streaming.feed_job import FeedJob
 
 
 def run_feed_job(
-    spark: SparkSession, tables_dir: str, rank_every_batch: bool = False, courses: CourseConfig | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    rank_every_batch: bool = False,
+    courses: CourseConfig | None = None,
+    history: bool = False,
 ) -> FeedJob:
     job = FeedJob(
         spark,
@@ -23,6 +27,7 @@ def run_feed_job(
         areas=archive.watch_areas(spark, tables_dir),
         rank_every_batch=rank_every_batch,
         courses=courses,
+        history=history,
     )
     job.run(f"{tables_dir.rstrip('/')}/ais_feed.parquet")
     return job
@@ -35,7 +40,7 @@ def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed delivery the ingest does not use, with the first reason."""
-    return run_feed_job(spark, tables_dir).rejects()
+    return run_feed_job(spark, tables_dir, history=True).rejects()
 
 
 def stream_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
