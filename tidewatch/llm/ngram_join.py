@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.similar_sets import similar_components
+from tidewatch.llm.similar_sets import similar_components, sketch
 from tidewatch.llm.words import NON_SPACE, mix, pieces, shingle_sets, split_words, text_buffer
 from tidewatch.sources.stages import ensure_checkpoint_dir
 
@@ -146,11 +146,9 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 def _describe(words: int):
     def run(batches):
         for batch in pieces(batches, "text"):
-            sets = [(len(s), node_of(s) if len(s) else None) for s in _sets(batch, words)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([x for _, x in sets], pa.int64())],
-                ["id", "size", "node"],
-            )
+            sets = [(len(s), node_of(s), sketch(s)) if len(s) else (0, None, None) for s in _sets(batch, words)]
+            columns = [pa.array([s[i] for s in sets], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "size", "node", "sketch"])
 
     return run
 
@@ -190,16 +188,16 @@ def similar_texts(texts: DataFrame, id: str = "doc_id", text: str = "text", word
     """
     ensure_checkpoint_dir(texts.sparkSession)
     texts = texts.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    described = texts.mapInArrow(_describe(words), texts.select("id").schema.add("size", "long").add("node", "long"))
+    described = texts.mapInArrow(_describe(words), texts.select("id").schema.add("size", "long").add("node", "long").add("sketch", "binary"))
     described = described.checkpoint()
-    nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.max("size").alias("size"))
+    nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.max("size").alias("size"), F.first("sketch").alias("sketch"))
 
     def fetch(wanted: DataFrame) -> DataFrame:
         chosen = texts.join(wanted.join(nodes, "node").select("id", "node"), "id").select("node", "text")
         return chosen.mapInArrow(_items(words), "node long, items binary")
 
     buckets = texts.select("text").mapInArrow(_index(words, similarity), "bucket long, node long")
-    components = similar_components(buckets, nodes.select("node", "size"), fetch, similarity)
+    components = similar_components(buckets, nodes.drop("id"), fetch, similarity)
     # One row for each distinct set: the least id of its component.
     labelled = nodes.join(components.withColumnRenamed("vertex", "node"), "node", "left").select(
         "node", "id", F.coalesce("component", "node").alias("component")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.piece_model import ragged
-from tidewatch.llm.similar_sets import similar_components
+from tidewatch.llm.similar_sets import similar_components, sketch
 from tidewatch.llm.words import mix, pieces
 from tidewatch.sources.stages import ensure_checkpoint_dir
 
@@ -57,7 +57,6 @@ class Lines:
         np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * np.multiply.accumulate(steps), out=self.sums[1:])
         size = self.ends - self.starts
         self.node = mix(self._hashes(self.starts, self.ends) + size.astype(np.uint64)).view(np.int64)
-        self.counts = np.maximum(size - SHINGLE + 1, 1)
 
     def _hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         return (self.sums[last] - self.sums[first]) * self.back[first]
@@ -87,8 +86,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         lines = Lines(batch.column("text").to_pylist())
         ids = batch.column("id").take(pa.array(lines.owner))
+        shingles, counts = lines.shingles()
+        sets = [np.unique(s) for s in np.split(shingles, np.cumsum(counts)[:-1])] if len(counts) else []
+        columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.binary())]
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(lines.number), pa.array(lines.node), pa.array(lines.counts)], ["id", "line", "node", "size"]
+            [ids, pa.array(lines.number), pa.array(lines.node), *columns], ["id", "line", "node", "size", "sketch"]
         )
 
 
@@ -130,8 +132,8 @@ def repeated_lines(texts: DataFrame, id: str = "doc_id", text: str = "text", sim
     """
     ensure_checkpoint_dir(texts.sparkSession)
     texts = texts.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    lines = texts.mapInArrow(_describe, f"id {dict(texts.dtypes)['id']}, line long, node long, size long").checkpoint()
-    nodes = lines.groupBy("node").agg(F.min(F.struct("id", "line")).alias("first"), F.max("size").alias("size"))
+    lines = texts.mapInArrow(_describe, f"id {dict(texts.dtypes)['id']}, line long, node long, size long, sketch binary").checkpoint()
+    nodes = lines.groupBy("node").agg(F.min(F.struct("id", "line")).alias("first"), F.max("size").alias("size"), F.first("sketch").alias("sketch"))
 
     def fetch(wanted: DataFrame) -> DataFrame:
         if wanted.count() <= BROADCAST_LINES:
@@ -140,7 +142,7 @@ def repeated_lines(texts: DataFrame, id: str = "doc_id", text: str = "text", sim
         return found.dropDuplicates(["node"]).mapInArrow(_items, "node long, items binary")
 
     buckets = texts.select("text").mapInArrow(_index, "bucket long, node long")
-    components = similar_components(buckets, nodes.select("node", "size"), fetch, similarity)
+    components = similar_components(buckets, nodes.drop("first"), fetch, similarity)
     labelled = nodes.join(components.withColumnRenamed("vertex", "node"), "node", "left").select(
         "node", "first", F.coalesce("component", "node").alias("component")
     )

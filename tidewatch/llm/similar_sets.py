@@ -3,9 +3,11 @@
 A blocking method gives rows of (bucket, node): similar sets share at least one bucket.  From
 there on the work is the same for every such method:
 
-1. ``tie_buckets`` links the members of each bucket into one cluster.  Rows are sorted by range
-   over the whole cluster of machines, so a crowded bucket spreads over many tasks.
-2. ``compare_clusters`` compares the sets of each cluster exactly, every pair once.  A large
+1. ``shared_buckets`` keeps what is shared.  Rows are sorted by range over the whole cluster of
+   machines, so a crowded bucket spreads over many tasks.  Buckets with the same members count once.
+2. ``possible_links`` compares small sketches of these members.  Most sets that share a bucket by
+   chance turn out to be too different, so clusters stay small.  No similar pair is lost.
+3. ``compare_clusters`` compares the sets of each cluster exactly, every pair once.  A large
    cluster is cut into blocks of bounded size, and each pair of blocks is a task's work.
 
 Only links that are needed to connect similar sets leave a task, never all pairs.
@@ -20,51 +22,137 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.words import mix
 from tidewatch.operators.graph import connected_components
 
 #: Bounds of one block: set elements and sets.
 BLOCK_ELEMENTS = 1_000_000
 BLOCK_SETS = 1_000
+#: Members of a bucket whose sketches are compared.
+GROUP_SETS = 8_000
 
 
-def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node of a sorted partition to the first node of its bucket.
+def sketch(items: np.ndarray) -> bytes:
+    """One bit for each slot of a set's hashes: whether it holds an odd number of them.
 
-    A bucket may go on in the next partition, so the first node of the partition's first and
-    last bucket also comes out as a seam, with the bucket set.
+    There are about as many slots as elements.  Two sets differ in at least as many elements as
+    their sketches differ in bits.
     """
-    seams, bucket, pivot = [], None, None
+    slots = max(64, 1 << (len(items) - 1).bit_length())
+    held = np.bincount((items & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((held & 1).astype(bool)).tobytes()
+
+
+def _most_apart(sizes: np.ndarray, others: np.ndarray, similarity: int) -> np.ndarray:
+    """Elements in which similar sets of these sizes can differ."""
+    return (100 - similarity) * (sizes[:, None] + others[None, :]) // (100 + similarity)
+
+
+def may_be_similar(sizes: np.ndarray, sketches: list[bytes], similarity: int) -> np.ndarray:
+    """A square table: false where two sketches differ too much for similar sets."""
+    possible = _most_apart(sizes, sizes, similarity) >= np.abs(sizes[:, None] - sizes[None, :])
+    width = np.array([len(s) for s in sketches])
+    for w in np.unique(width).tolist():
+        # A sketch of twice the slots folds into half of them.
+        here, double = np.flatnonzero(width == w), np.flatnonzero(width == 2 * w)
+        bits = np.frombuffer(b"".join(sketches[i] for i in here.tolist()), np.uint64).reshape(len(here), w // 8)
+        wide = np.frombuffer(b"".join(sketches[i] for i in double.tolist()), np.uint64).reshape(len(double), 2, w // 8)
+        every = np.concatenate((here, double))
+        folded = np.concatenate((bits, wide[:, 0] ^ wide[:, 1]))
+        step = max(1, (1 << 21) // folded.size)
+        for start in range(0, len(here), step):
+            rows = here[start : start + step]
+            apart = np.bitwise_count(bits[start : start + step, None] ^ folded[None]).sum(axis=2, dtype=np.int64)
+            near = apart <= _most_apart(sizes[rows], sizes[every], similarity)
+            possible[np.ix_(rows, every)] &= near
+            possible[np.ix_(every, rows)] &= near.T
+    return possible
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(group, node)`` for each distinct set of members of the buckets in a sorted partition.
+
+    A bucket may go on in the next partition, so the members of the first and last bucket come out
+    under a number that follows from the bucket.
+    """
+
+    def rows(groups: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(groups.view(np.int64)), pa.array(nodes)], ["group", "node"])
+
+    def seam(nodes: np.ndarray, bucket: int) -> pa.RecordBatch:
+        nodes = np.unique(nodes)
+        return rows(np.repeat(mix(np.array([bucket]).view(np.uint64) + np.uint64(1)), len(nodes)), nodes)
+
+    first, known = None, np.zeros(0, np.uint64)
+    buckets, nodes = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
-        buckets, nodes = batch.column("bucket").to_numpy(), batch.column("node").to_numpy()
-        new = np.concatenate(([bucket is None or buckets[0] != bucket], buckets[1:] != buckets[:-1]))
-        at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-        pivots = np.where(at < 0, 0 if pivot is None else pivot, nodes[at])
-        if bucket is None:
-            seams.append((int(buckets[0]), int(nodes[0])))
-        bucket, pivot = buckets[-1], pivots[-1]
-        tied = nodes != pivots
-        a, b = nodes[tied], pivots[tied]
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], ["a", "b", "bucket"])
-    if bucket is not None:
-        seams.append((int(bucket), int(pivot)))
-    ends = pa.array([p for _, p in seams], pa.int64())
-    yield pa.RecordBatch.from_arrays([ends, ends, pa.array([b for b, _ in seams], pa.int64())], ["a", "b", "bucket"])
-
-
-def tie_buckets(buckets: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` that connect all nodes of each bucket, from rows ``(bucket, node)``."""
-    tied = (
+        buckets = np.concatenate((buckets, batch.column("bucket").to_numpy()))
+        nodes = np.concatenate((nodes, batch.column("node").to_numpy()))
+        first = buckets[0] if first is None else first
+        if buckets[0] == first:
+            end = np.searchsorted(buckets, first, side="right")
+            yield seam(nodes[:end], first)
+            buckets, nodes = buckets[end:], nodes[end:]
+        end = np.searchsorted(buckets, buckets[-1]) if len(buckets) else 0
+        if not end:
+            continue
+        whole, members, buckets, nodes = buckets[:end], nodes[:end], buckets[end:], nodes[end:]
+        new = np.concatenate(([True], (whole[1:] != whole[:-1]) | (members[1:] != members[:-1])))
+        whole, members = whole[new], members[new]
+        starts = np.flatnonzero(np.concatenate(([True], whole[1:] != whole[:-1])))
+        sizes = np.diff(np.append(starts, len(whole)))
+        groups = mix(np.add.reduceat(mix(members.view(np.uint64)), starts) + sizes.astype(np.uint64))
+        fresh = np.zeros(len(groups), dtype=bool)
+        fresh[np.unique(groups, return_index=True)[1]] = True
+        fresh &= (sizes > 1) & ~np.isin(groups, known)
+        known = np.concatenate((known, groups[fresh]))
+        yield rows(np.repeat(groups[fresh], sizes[fresh]), members[np.repeat(fresh, sizes)])
+    if len(buckets):
+        yield seam(nodes, buckets[-1])
+
+
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """``(group, node)``: the members of each bucket of two or more, from rows ``(bucket, node)``.
+
+    Buckets that have the same members are one group.
+    """
+    return (
         buckets.repartitionByRange("bucket", "node")
         .sortWithinPartitions("bucket", "node")
-        .mapInArrow(_tie, "a long, b long, bucket long")
+        .mapInArrow(_members, "group long, node long")
         .distinct()
         .checkpoint()
     )
-    seams = tied.where("bucket is not null").select("bucket", "a")
-    first = seams.groupBy("bucket").agg(F.min("a").alias("b"))
-    return tied.where("bucket is null").select("a", "b").unionByName(seams.join(first, "bucket").select("a", "b"))
+
+
+def _match(similarity: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, members in _runs(batches, ["group"], ["size", "sketch"]):
+            sizes = np.array([size for size, _ in members], dtype=np.int64)
+            yield from _links(nodes, may_be_similar(sizes, [bits for _, bits in members], similarity))
+
+    return run
+
+
+def possible_links(groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all members of each group that may be similar.
+
+    ``sets`` has (node, size, sketch).  Groups of more than ``GROUP_SETS`` are linked as a whole.
+    """
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("first"))
+    groups = groups.join(sizes.where("members > 1"), "group")
+    crowded = groups.where((F.col("members") > GROUP_SETS) & (F.col("node") != F.col("first")))
+    links = (
+        groups.where(F.col("members") <= GROUP_SETS)
+        .select("group", "node")
+        .join(sets.select("node", "size", "sketch"), "node")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(_match(similarity), "a long, b long")
+    )
+    return links.unionByName(crowded.select(F.col("node").alias("a"), F.col("first").alias("b"))).distinct()
 
 
 def similar_pairs(sets: list[np.ndarray], similarity: int) -> np.ndarray:
@@ -101,34 +189,38 @@ def _spanning_links(similar: np.ndarray) -> np.ndarray:
         label = least
 
 
+def _links(nodes: list[int], similar: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Links from nodes to the least ones that they reach."""
+    label = _spanning_links(similar)
+    linked = label != np.arange(len(label))
+    if linked.any():
+        nodes = np.array(nodes)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[label[linked]])], ["a", "b"])
+
+
 def _compare(similarity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, sets in _cells(batches):
-            if len(nodes) < 2:
-                continue
-            label = _spanning_links(similar_pairs(sets, similarity))
-            linked = label != np.arange(len(label))
-            if linked.any():
-                nodes = np.array(nodes)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[label[linked]])], ["a", "b"])
+        for nodes, sets in _runs(batches, ["cluster", "low", "high"], ["items"]):
+            if len(nodes) > 1:
+                yield from _links(nodes, similar_pairs([np.frombuffer(x, dtype=np.uint64) for (x,) in sets], similarity))
 
     return run
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """The nodes and sets of each cell; a cell's rows follow one another across batches."""
-    cell, nodes, sets = None, [], []
+def _runs(batches: Iterator[pa.RecordBatch], key: list[str], values: list[str]) -> Iterator[tuple[list[int], list[tuple]]]:
+    """The nodes and values of each key; a key's rows follow one another across batches."""
+    current, nodes, found = None, [], []
     for batch in batches:
-        keys = zip(*(batch.column(c).to_pylist() for c in ("cluster", "low", "high")))
-        for key, node, items in zip(keys, batch.column("node").to_pylist(), batch.column("items")):
-            if key != cell:
+        columns = (batch.column(c).to_pylist() for c in values)
+        for at, node, value in zip(zip(*(batch.column(c).to_pylist() for c in key)), batch.column("node").to_pylist(), zip(*columns)):
+            if at != current:
                 if nodes:
-                    yield nodes, sets
-                cell, nodes, sets = key, [], []
+                    yield nodes, found
+                current, nodes, found = at, [], []
             nodes.append(node)
-            sets.append(np.frombuffer(items.as_buffer(), dtype=np.uint64).copy())
+            found.append(value)
     if nodes:
-        yield nodes, sets
+        yield nodes, found
 
 
 def compare_clusters(clusters: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -159,12 +251,13 @@ def compare_clusters(clusters: DataFrame, sets: DataFrame, similarity: int) -> D
 def similar_components(buckets: DataFrame, sizes: DataFrame, fetch, similarity: int) -> DataFrame:
     """``(vertex, component)`` of every set with a similar one.
 
-    ``sizes`` has (node, size) for every node; ``fetch`` takes a frame of the nodes to compare
-    and returns their sets as (node, items).
+    ``sizes`` has (node, size, sketch) for every node; ``fetch`` takes a frame of the nodes to
+    compare and returns their sets as (node, items).
     """
-    clusters = connected_components(tie_buckets(buckets)).select(
+    possible = possible_links(shared_buckets(buckets), sizes, similarity)
+    clusters = connected_components(possible).select(
         F.col("vertex").alias("node"), F.col("component").alias("cluster")
     )
-    clusters = clusters.join(sizes, "node").checkpoint()
+    clusters = clusters.join(sizes.select("node", "size"), "node").checkpoint()
     links = compare_clusters(clusters, fetch(clusters.select("node")), similarity)
     return connected_components(links)
