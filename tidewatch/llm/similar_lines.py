@@ -24,7 +24,7 @@ from tidewatch.llm.words import mix, pieces
 from tidewatch.sources.stages import ensure_checkpoint_dir
 
 #: Characters of a shingle and of those that find candidates, bands of a signature and values of a band.
-SHINGLE, LONG_SHINGLE, BANDS, BAND_VALUES = 4, 6, 37, 5
+SHINGLE, LONG_SHINGLE, BANDS, BAND_VALUES = 4, 6, 25, 4
 #: Lines to compare that go to every worker at once; more are joined by a shuffle of all lines.
 BROADCAST_LINES = 1_000_000
 
