@@ -7,7 +7,7 @@ import pytest
 
 from tidewatch.llm import similar_sets
 from tidewatch.llm.ngram_join import node_of
-from tidewatch.llm.similar_sets import may_be_similar, shared_buckets, similar_components, similar_pairs, sketch
+from tidewatch.llm.similar_sets import may_be_similar, shared_buckets, similar_components, similar_pairs, sketch, sketches
 
 
 def made_up_sets(seed: int, count: int = 250) -> list[np.ndarray]:
@@ -36,6 +36,15 @@ def test_sketches_lose_no_similar_pair(similarity):
     assert possible.sum() < 3 * similar.sum()
 
 
+def test_many_sketches_equal_single_ones():
+    sets = made_up_sets(3)
+    repeated = [np.concatenate((s, s[:2])) for s in sets]
+    sizes, bits = sketches(np.concatenate(repeated), np.array([len(s) for s in repeated]))
+    assert sizes.tolist() == [len(s) for s in sets]
+    assert bits.to_pylist() == [sketch(s) for s in sets]
+    assert len(sketches(np.zeros(0, np.uint64), np.zeros(0, np.int64))[1]) == 0
+
+
 def test_members_of_buckets_across_partitions_and_batches(spark):
     draw = np.random.default_rng(4)
     rows = {(int(b), int(n)) for b, n in zip(draw.integers(0, 300, 4000) ** 2 // 300, draw.integers(0, 900, 4000))}

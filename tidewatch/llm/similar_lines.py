@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.piece_model import ragged
-from tidewatch.llm.similar_sets import similar_components, sketch
+from tidewatch.llm.similar_sets import similar_components, sketches
 from tidewatch.llm.words import mix, pieces
 from tidewatch.sources.stages import ensure_checkpoint_dir
 
@@ -86,11 +86,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         lines = Lines(batch.column("text").to_pylist())
         ids = batch.column("id").take(pa.array(lines.owner))
-        shingles, counts = lines.shingles()
-        sets = [np.unique(s) for s in np.split(shingles, np.cumsum(counts)[:-1])] if len(counts) else []
-        columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.binary())]
+        sizes, bits = sketches(*lines.shingles())
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(lines.number), pa.array(lines.node), *columns], ["id", "line", "node", "size", "sketch"]
+            [ids, pa.array(lines.number), pa.array(lines.node), pa.array(sizes), bits], ["id", "line", "node", "size", "sketch"]
         )
 
 

@@ -29,7 +29,7 @@ from tidewatch.operators.graph import connected_components
 BLOCK_ELEMENTS = 1_000_000
 BLOCK_SETS = 1_000
 #: Members of a bucket whose sketches are compared.
-GROUP_SETS = 8_000
+GROUP_SETS = 2_000
 
 
 def sketch(items: np.ndarray) -> bytes:
@@ -43,6 +43,26 @@ def sketch(items: np.ndarray) -> bytes:
     return np.packbits((held & 1).astype(bool)).tobytes()
 
 
+def sketches(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Size and ``sketch`` of many small sets at once, from their elements in a row, with repeats.
+
+    Elements count as equal when their last 64 bits, less those that number the sets, agree.
+    """
+    shift = np.uint64(64 - max(1, len(counts).bit_length()))
+    low = (np.uint64(1) << shift) - np.uint64(1)
+    items = np.sort(np.repeat(np.arange(len(counts), dtype=np.uint64), counts) << shift | hashes & low)
+    items = items[np.concatenate(([True], items[1:] != items[:-1]))[: len(items)]]
+    owner = (items >> shift).astype(np.int64)
+    sizes = np.bincount(owner, minlength=len(counts))
+    slots = np.left_shift(1, np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64))
+    ends = np.cumsum(slots)
+    at = (ends - slots)[owner] + (items & (slots[owner] - 1).astype(np.uint64)).astype(np.int64)
+    held = np.bincount(at, minlength=int(slots.sum())) & 1
+    offsets = np.concatenate(([0], ends // 8)).astype(np.int32)
+    bits = np.packbits(held.astype(bool))
+    return sizes, pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(bits)])
+
+
 def _most_apart(sizes: np.ndarray, others: np.ndarray, similarity: int) -> np.ndarray:
     """Elements in which similar sets of these sizes can differ."""
     return (100 - similarity) * (sizes[:, None] + others[None, :]) // (100 + similarity)
