@@ -28,6 +28,7 @@ CORE = [
     "interpolated_closest_approach",
     "disappearance_causes",
     "incident_loss_stages",
+    "encounter_totals",
 ]
 
 

@@ -249,6 +249,32 @@ def watch_area_encounters(enc: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+def encounter_totals(enc: DataFrame, types: DataFrame, areas: DataFrame) -> DataFrame:
+    """Encounters, distinct pairs and nearest distance for every choice of day, ship type and area.
+
+    A column that is NULL is left open: its row totals over all values, encounters outside all
+    areas included.  An encounter counts once per row, even if both vessels have the type.
+    Encounters are added up per pair before the totals, so busy pairs stay small.
+    """
+    place = ["collision_latitude", "collision_longitude", "collision_timestamp"]
+    held = enc.join(areas, in_area(*[F.col(c) for c in place])).select("date", *PAIR, "distance_m", "area_id")
+    anywhere = enc.select("date", *PAIR, "distance_m", F.lit(None).cast("bigint").alias("area_id"))
+    pairs = anywhere.unionByName(held).groupBy("date", *PAIR, "area_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("distance_m").alias("_d")
+    )
+    for n in (1, 2):
+        own = types.select(F.col("mmsi").alias(f"mmsi_{n}"), F.col("ship_type").alias(f"_type_{n}"))
+        pairs = pairs.join(own, f"mmsi_{n}", "left")
+    kinds = F.array_distinct(F.array(*[F.coalesce(f"_type_{n}", F.lit("Undefined")) for n in (1, 2)]))
+    pairs = pairs.withColumn("ship_type", F.explode(F.array_append(kinds, F.lit(None).cast("string"))))
+    pairs = pairs.withColumn("date", F.explode(F.array("date", F.lit(None).cast("date"))))
+    key = ["date", "ship_type", "area_id"]
+    each = pairs.groupBy(*key, *PAIR).agg(F.sum("_n").alias("_n"), F.min("_d").alias("_d"))
+    return each.groupBy(*key).agg(
+        F.sum("_n").alias("encounter_count"), F.count(F.lit(1)).alias("pair_count"), F.min("_d").alias("min_distance_m")
+    )
+
+
 def approx_encounter_distance_quantiles(enc: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per day: exact count and approximate median, 90th and 99th distance percentiles."""
     q = F.percentile_approx("distance_m", [0.5, 0.9, 0.99], accuracy).alias("_q")

@@ -280,13 +280,20 @@ def service_vessel_encounters(spark: SparkSession, tables_dir: str) -> DataFrame
     return encounter_stats.service_vessel_encounters(_chain(spark, tables_dir).encounters)
 
 
+def _vessel_types(c: CollisionChain) -> DataFrame:
+    kept = cleaning.classify_reports(c.raw, c.cfg.area, keep=("ship_type",)).where(F.col("reason").isNull())
+    return encounter_stats.vessel_types(kept)
+
+
 def ship_type_encounter_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ranking_chain(spark, tables_dir)
-    kept = cleaning.classify_reports(c.raw, c.cfg.area, keep=("ship_type",)).where(
-        F.col("reason").isNull()
-    )
-    types = encounter_stats.vessel_types(kept)
-    return encounter_stats.ship_type_encounter_matrix(c.encounters, types)
+    return encounter_stats.ship_type_encounter_matrix(c.encounters, _vessel_types(c))
+
+
+def encounter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close encounters by day, ship type and watch area, with every subtotal."""
+    c = _ranking_chain(spark, tables_dir)
+    return encounter_stats.encounter_totals(c.encounters, _vessel_types(c), archive.watch_areas(spark, tables_dir))
 
 
 def encounter_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -644,6 +644,27 @@ SELECT least(a, b) AS type_a, greatest(a, b) AS type_b, count(DISTINCT (mmsi_1,
 FROM typed_pairs GROUP BY 1, 2"""
 )
 
+ENCOUNTER_TOTALS_SQL = (
+    SHIP_TYPE_ENCOUNTER_MATRIX_SQL[: SHIP_TYPE_ENCOUNTER_MATRIX_SQL.index("typed_pairs AS (")]
+    + f"""
+numbered AS (SELECT *, row_number() OVER () AS n FROM encounters),
+days AS (SELECT n, date AS fixed_date FROM numbered UNION ALL SELECT n, NULL FROM numbered),
+kinds AS (
+  SELECT n, coalesce(ship_type, 'Undefined') AS fixed_type FROM numbered LEFT JOIN types ON mmsi = mmsi_1
+  UNION SELECT n, coalesce(ship_type, 'Undefined') FROM numbered LEFT JOIN types ON mmsi = mmsi_2
+  UNION SELECT n, NULL FROM numbered
+),
+places AS (
+  SELECT n, area_id FROM numbered e JOIN watch_areas a
+    ON {_hav('a.center_lat', 'a.center_lon', 'e.collision_latitude', 'e.collision_longitude', '6371.0')} <= a.radius_nm * 1.852
+   AND e.collision_timestamp BETWEEN CAST(a.period_start AS TIMESTAMP) AND CAST(a.period_end AS TIMESTAMP)
+  UNION ALL SELECT n, NULL FROM numbered
+)
+SELECT fixed_date AS date, fixed_type AS ship_type, area_id, count(*) AS encounter_count,
+       count(DISTINCT (mmsi_1, mmsi_2)) AS pair_count, min(distance_m) AS min_distance_m
+FROM numbered JOIN days USING (n) JOIN kinds USING (n) JOIN places USING (n) GROUP BY 1, 2, 3"""
+)
+
 ENCOUNTER_HEATMAP_SQL = (
     _E
     + """
