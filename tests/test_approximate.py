@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tidewatch.plans import jobs
 from tidewatch.plans import queries as q
 
 
@@ -47,3 +48,25 @@ def test_hot_cells_are_the_busiest(spark, data_root):
     kth = exact[min(len(exact), 20) - 1]
     assert len(got) == min(20, len(exact))
     assert all(r.approx_count >= 0.99 * kth for r in got)
+
+
+def test_vessels_over_any_range_of_days(spark, data_root, scratch_dir):
+    tables = f"{data_root}/sf0.01"
+    got = jobs.vessels_in_day_ranges(spark, tables, out_dir=scratch_dir)
+    rows = {(r.first_date, r.last_date): r for r in got.collect()}
+    assert len(rows) == 496
+    pings = q.preprocess_reports(spark, tables).select(F.to_date("timestamp").alias("day"), "mmsi").toPandas()
+
+    def check(found, kept):
+        for (first, last), r in found.items():
+            inside = kept[(kept.day >= first) & (kept.day <= last)]
+            vessels = inside.mmsi.nunique()
+            assert r.ping_count == len(inside)
+            assert abs(r.approx_vessels - vessels) <= 0.05 * vessels
+
+    check(rows, pings)
+    # A recomputed day replaces its own summary only, even if it has lost all pings.
+    day = pings.day.min()
+    jobs.store_day_summaries(q.preprocess_reports(spark, tables).where("false"), f"{scratch_dir}/summaries", [day])
+    again = jobs.vessels_in_ranges(spark, f"{scratch_dir}/summaries", jobs.december_days())
+    check({(r.first_date, r.last_date): r for r in again.collect()}, pings[pings.day != day])

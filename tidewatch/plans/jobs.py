@@ -177,6 +177,52 @@ def collision_end_to_end(
     return stages.scan_result_csv(spark, paths["report"], schemas.REPORT_SCHEMA)
 
 
+# Daily summaries --------------------------------------------------------------------------
+
+#: Size of a day's sketch of vessel ids, as a power of two: about 0.8 percent standard error.
+SKETCH_BITS = 14
+
+
+def store_day_summaries(pings: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Store the ping count and a sketch of the vessel ids of each day, replacing just ``days``."""
+    spark = pings.sparkSession
+    chosen = spark.createDataFrame([(d,) for d in days], "date date")
+    counted = (
+        pings.groupBy(F.to_date("timestamp").alias("date"))
+        .agg(F.count(F.lit(1)).alias("ping_count"), F.hll_sketch_agg("mmsi", SKETCH_BITS).alias("vessels"))
+    )
+    # A day that has no pings any more gets an empty summary in place of its old one.
+    (
+        chosen.join(counted, "date", "left")
+        .repartition("date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )
+
+
+def vessels_in_ranges(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
+    """Pings and distinct vessels in each range of ``days``, from the stored summaries alone."""
+    summaries = spark.read.schema("ping_count long, vessels binary, date date").parquet(path)
+    ranges = [(a, b) for a in days for b in days if a <= b]
+    ranges = spark.createDataFrame(ranges, "first_date date, last_date date")
+    each = ranges.withColumn("date", F.explode(F.sequence("first_date", "last_date"))).join(summaries, "date", "left")
+    return each.groupBy("first_date", "last_date").agg(
+        F.coalesce(F.sum("ping_count"), F.lit(0)).alias("ping_count"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("vessels")), F.lit(0)).cast("double").alias("approx_vessels"),
+    )
+
+
+def vessels_in_day_ranges(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, cfg: JobConfig = JobConfig()
+) -> DataFrame:
+    """How many different vessels were in the area over any range of days of the month."""
+    path = f"{_folder(spark, out_dir, 'vessels_in_day_ranges')}/summaries"
+    store_day_summaries(cleaning.preprocess(archive.reports(spark, tables_dir), cfg.area), path, december_days())
+    return vessels_in_ranges(spark, path, december_days())
+
+
 # Batch-by-batch ingest ------------------------------------------------------------------
 
 
