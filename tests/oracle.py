@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("ais_reports", "ais_feed", "incident_log", "watch_areas")
+TABLES = ("ais_reports", "ais_feed", "feed_static", "incident_log", "radio_log", "watch_areas")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -29,6 +29,10 @@ CORE = [
     "disappearance_causes",
     "incident_loss_stages",
     "encounter_totals",
+    "unusual_cell_traffic",
+    "encounter_approach_geometry",
+    "named_vessels",
+    "stopping_places",
 ]
 
 

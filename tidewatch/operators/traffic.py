@@ -69,6 +69,24 @@ def vessel_visits(pings: DataFrame, max_gap_s: int = 3600, chunk_seconds: int =
     )
 
 
+def merge_visits(visits: DataFrame, max_gap_s: int = 3600) -> DataFrame:
+    """Join visits of a vessel that overlap or lie at most ``max_gap_s`` apart.
+
+    Takes visits found in separate parts of the reports and returns those of all parts together.
+    """
+    earlier = Window.partitionBy("mmsi").orderBy("visit_start", "visit_end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("visit_end").over(earlier)
+    first = reached.isNull() | (epoch_seconds("visit_start") - epoch_seconds(reached) > max_gap_s)
+    so_far = Window.partitionBy("mmsi").orderBy("visit_start", "visit_end").rowsBetween(Window.unboundedPreceding, 0)
+    started = visits.withColumn("_first", F.when(first, F.col("visit_start")))
+    started = started.withColumn("visit_start", F.last("_first", ignorenulls=True).over(so_far))
+    return started.groupBy("mmsi", "visit_start").agg(
+        F.max("visit_end").alias("visit_end"),
+        F.sum("ping_count").cast("bigint").alias("ping_count"),
+        F.min("min_distance_from_center_km").alias("min_distance_from_center_km"),
+    )
+
+
 def vessel_speed_profile(pings: DataFrame) -> DataFrame:
     """Per vessel: reports, mean and top speed, first and last seen, active days, last name."""
     named = F.when(
@@ -200,6 +218,40 @@ def grid_cell_traffic(clean: DataFrame, cell_degrees: float = 0.005) -> DataFram
     )
 
 
+def unusual_cell_traffic(
+    cells: DataFrame, first_day: str, last_day: str, least_vessels: int = 3, deviations: int = 3
+) -> DataFrame:
+    """Each cell's daily vessels beside the seven days before, and whether the day stands out.
+
+    ``cells`` holds ``date``, ``lat_bin``, ``lon_bin`` and ``vessel_count``; days without a row
+    count as zero.  Every count is handed to its own day and the seven after it and summed there,
+    so no cell's history is gathered in one place.  The limits compare whole numbers (seven times
+    the counts), so rounding decides nothing.
+    """
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("_ahead")
+    n = F.col("vessel_count")
+    spread = cells.select("date", "lat_bin", "lon_bin", n, ahead).withColumn("date", F.date_add("date", F.col("_ahead")))
+    spread = spread.where(F.col("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    before = F.col("_ahead") > 0
+    days = spread.groupBy("date", "lat_bin", "lon_bin").agg(
+        F.coalesce(F.sum(F.when(~before, n)), F.lit(0)).cast("bigint").alias("vessel_count"),
+        F.coalesce(F.sum(F.when(before, n)), F.lit(0)).alias("_sum"),
+        F.coalesce(F.sum(F.when(before, n * n)), F.lit(0)).alias("_squares"),
+    )
+    off = 7 * F.col("vessel_count") - F.col("_sum")
+    variance = 7 * F.col("_squares") - F.col("_sum") * F.col("_sum")
+    stands_out = (F.abs(off) >= 7 * least_vessels) & (off * off > deviations * deviations * variance)
+    return days.select(
+        "date",
+        "lat_bin",
+        "lon_bin",
+        "vessel_count",
+        (F.col("_sum") / 7).alias("week_mean"),
+        (F.sqrt(variance) / 7).alias("week_deviation"),
+        F.when(stands_out, F.when(off > 0, "high").otherwise("low")).alias("unusual"),
+    )
+
+
 def receiver_coverage_cells(feed: DataFrame, cell_degrees: float = 0.005) -> DataFrame:
     """Deliveries and distinct reports per receiver and grid cell, beside the cell's reports from all.
 

@@ -8,11 +8,14 @@ returns a lazy DataFrame; jobs that must store their stages live in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.config import JobConfig
 from tidewatch.operators import (
+    approach_geometry,
     cleaning,
     closest_approach,
     disappearances,
@@ -22,9 +25,11 @@ from tidewatch.operators import (
     incidents,
     reporting,
     scoring,
+    stopping_places as stops,
     tracks,
     traffic,
 )
+from tidewatch.operators import named_vessels as naming
 from tidewatch.operators.proximity import encounter_slice as _encounter_slice
 from tidewatch.plans.chain import CollisionChain
 from tidewatch.sources import archive
@@ -125,6 +130,12 @@ def pair_minute_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ranking_chain(spark, tables_dir).thinned
 
 
+def encounter_approach_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bearings and closing speed at each candidate, to tell crossings from overtaking."""
+    c = _ranking_chain(spark, tables_dir)
+    return approach_geometry.approach_geometry(c.thinned, c.raw, c.cfg.area)
+
+
 def candidate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The closest candidates up to the cap, numbered for display."""
     return _ranking_chain(spark, tables_dir).candidates
@@ -361,6 +372,20 @@ def grid_cell_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.grid_cell_traffic(_chain(spark, tables_dir).clean)
 
 
+def unusual_cell_traffic(spark: SparkSession, tables_dir: str, cell_degrees: float = 0.05) -> DataFrame:
+    """Map cells with far more or fewer vessels than in the week before."""
+    c = _chain(spark, tables_dir)
+    first = dt.date.fromisoformat(c.cfg.area.period_start[:10]) + dt.timedelta(days=7)
+    cells = traffic.grid_cell_traffic(c.clean, cell_degrees)
+    return traffic.unusual_cell_traffic(cells, str(first), c.cfg.area.period_end[:10])
+
+
+def stopping_places(spark: SparkSession, tables_dir: str, least_vessels: int = 3) -> DataFrame:
+    """Harbours and anchorages, with the close encounters that fall there."""
+    c = _chain(spark, tables_dir)
+    return stops.stopping_places(stops.still_reports(c.raw, c.cfg.area), c.encounters, least_vessels)
+
+
 def receiver_coverage_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each shore receiver hears per grid cell, to map gaps in the feed's coverage."""
     return traffic.receiver_coverage_cells(archive.feed(spark, tables_dir))
@@ -412,6 +437,17 @@ def incident_loss_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def named_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessels named in incident narratives and radio calls."""
+    told = archive.incidents(spark, tables_dir).select(
+        F.lit("incident").alias("source"), F.col("incident_id").alias("text_id"), F.col("narrative").alias("text")
+    )
+    heard = archive.read_table(spark, tables_dir, "radio_log").select(
+        F.lit("radio").alias("source"), F.col("log_id").alias("text_id"), F.col("transcript").alias("text")
+    )
+    return naming.named_vessels(told.unionByName(heard), _chain(spark, tables_dir).pings)
+
+
 def ranking_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.ranking_recall_at_k(
         archive.incidents(spark, tables_dir), _ranking_chain(spark, tables_dir).scored

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each query returns, used as test oracles.
 
 Each constant is a complete query over the input tables registered as views under their
-own names (``ais_reports``, ``ais_feed``, ``incident_log``, ``watch_areas``).  They are
+own names (``ais_reports``, ``ais_feed``, ``feed_static``, ``incident_log``, ``radio_log``, ``watch_areas``).  They are
 written as plain relational definitions, without the blocking and chunking tricks of the
 Spark operators; the proximity join in particular is a plain time-and-distance join with
 no grid, so comparing the two tests the blocking rather than repeating it.
@@ -1180,3 +1180,158 @@ SELECT n.timestamp, n.time_bucket, n.mmsi, n.vessel_name, n.latitude, n.longitud
 FROM walk w JOIN numbered n ON n.mmsi = w.mmsi AND CAST(n.timestamp AS DATE) = w.d AND n.rn = w.rn
 WHERE w.kept"""
 )
+
+UNUSUAL_CELL_TRAFFIC_SQL = (
+    _C
+    + """,
+counted AS (
+  SELECT CAST(timestamp AS DATE) AS date, CAST(floor(latitude / 5e-2) AS BIGINT) AS lat_bin,
+         CAST(floor(longitude / 5e-2) AS BIGINT) AS lon_bin, count(DISTINCT mmsi) AS n
+  FROM clean GROUP BY 1, 2, 3
+),
+calendar AS (SELECT CAST(unnest(range(DATE '2021-12-01', DATE '2022-01-01', INTERVAL 1 DAY)) AS DATE) AS date),
+filled AS (
+  SELECT date, lat_bin, lon_bin, coalesce(n, 0) AS vessel_count
+  FROM calendar CROSS JOIN (SELECT DISTINCT lat_bin, lon_bin FROM counted)
+  LEFT JOIN counted USING (date, lat_bin, lon_bin)
+),
+weeks AS (
+  SELECT *, avg(vessel_count) OVER week AS week_mean, stddev_pop(vessel_count) OVER week AS week_deviation,
+         sum(vessel_count) OVER week AS s, sum(vessel_count * vessel_count) OVER week AS q
+  FROM filled
+  WINDOW week AS (PARTITION BY lat_bin, lon_bin ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT date, lat_bin, lon_bin, vessel_count, week_mean, week_deviation,
+       CASE WHEN abs(7 * vessel_count - s) >= 21 AND (7 * vessel_count - s) ** 2 > 9 * (7 * q - s * s)
+            THEN CASE WHEN 7 * vessel_count > s THEN 'high' ELSE 'low' END END AS unusual
+FROM weeks WHERE date >= DATE '2021-12-08' AND (vessel_count > 0 OR s > 0)"""
+)
+
+ENCOUNTER_APPROACH_GEOMETRY_SQL = (
+    "WITH "
+    + _SCORED
+    + f""",
+courses AS (
+  SELECT mmsi, try_strptime(timestamp, '%d/%m/%Y %H:%M:%S') AS ts, {_num('latitude')} AS lat, {_num('longitude')} AS lon,
+         {_num('sog')} AS speed, min({_num('cog')}) AS course
+  FROM ais_reports WHERE {_num('cog')} >= 0 AND {_num('cog')} < 360 GROUP BY ALL
+),
+faced AS (
+  SELECT t.*, a.course AS c1, b.course AS c2, epoch(t.timestamp_2) - epoch(t.timestamp_1) AS later
+  FROM thinned t
+  LEFT JOIN courses a ON (a.mmsi, a.ts, a.lat, a.lon, a.speed) = (t.mmsi_1, t.timestamp_1, t.latitude_1, t.longitude_1, t.sog_1)
+  LEFT JOIN courses b ON (b.mmsi, b.ts, b.lat, b.lon, b.speed) = (t.mmsi_2, t.timestamp_2, t.latitude_2, t.longitude_2, t.sog_2)
+),
+moving AS (
+  SELECT *, sog_1 * sin(radians(c1)) AS e1, sog_1 * cos(radians(c1)) AS n1,
+         sog_2 * sin(radians(c2)) AS e2, sog_2 * cos(radians(c2)) AS n2, c1 * 0 + c2 * 0 AS known
+  FROM faced
+),
+placed AS (
+  SELECT *,
+    6371000.0 * radians(longitude_2 - longitude_1) * cos(radians((latitude_1 + latitude_2) / 2))
+      + later * 1852 / 3600 * CASE WHEN later > 0 THEN -e1 ELSE -e2 END AS x,
+    6371000.0 * radians(latitude_2 - latitude_1)
+      + later * 1852 / 3600 * CASE WHEN later > 0 THEN -n1 ELSE -n2 END AS y
+  FROM moving
+)
+SELECT pair_id, pair_id_2, collision_timestamp, mmsi_1, mmsi_2, c1 AS course_1, c2 AS course_2,
+       CASE WHEN known = 0 AND sqrt(x * x + y * y) >= 1 THEN (degrees(atan2(x, y)) - c1 + 720) % 360 END AS relative_bearing_1,
+       CASE WHEN known = 0 AND sqrt(x * x + y * y) >= 1 THEN (degrees(atan2(-x, -y)) - c2 + 720) % 360 END AS relative_bearing_2,
+       round(least(abs(c1 - c2), 360 - abs(c1 - c2)), 1) AS course_difference,
+       round(sqrt((e2 - e1) ** 2 + (n2 - n1) ** 2), 2) AS relative_speed_knots,
+       CASE WHEN sqrt(x * x + y * y) >= 1
+            THEN round(-(x * (e2 - e1) + y * (n2 - n1)) / sqrt(x * x + y * y), 2) END AS closing_speed_knots
+FROM placed"""
+)
+
+
+def _plain(text: str) -> str:
+    return rf"nullif(trim(regexp_replace(lower({text}), '[ \t\r\n]+', ' ', 'g')), '')"
+
+
+NAMED_VESSELS_SQL = (
+    _P
+    + rf""",
+names AS (
+  SELECT {_plain('vessel_name')} AS name, list_sort(list(DISTINCT mmsi)) AS mmsis
+  FROM pings WHERE {_plain('vessel_name')} IS NOT NULL GROUP BY 1
+),
+texts AS (
+  SELECT 'incident' AS source, incident_id AS text_id, {_plain('narrative')} AS text FROM incident_log
+  UNION ALL SELECT 'radio', log_id, {_plain('transcript')} FROM radio_log
+),
+counted AS (
+  SELECT source, text_id, name, mmsis,
+         len(list_filter(range(1, length(text) - length(name) + 2), lambda i:
+             substring(text, i, length(name)) = name
+             AND NOT (i > 1 AND regexp_matches(substring(text, i - 1, 1), '[\p{{L}}\p{{Nd}}]'))
+             AND NOT regexp_matches(substring(text, i + length(name), 1), '[\p{{L}}\p{{Nd}}]'))) AS mention_count
+  FROM texts JOIN names ON contains(text, name)
+)
+SELECT source, text_id, name, mention_count, mmsis FROM counted WHERE mention_count > 0"""
+)
+
+STOPPING_PLACES_SQL = (
+    "WITH RECURSIVE "
+    + _ENCOUNTERS
+    + """,
+still AS (
+  SELECT mmsi, CAST(floor(lat / 5e-3) AS BIGINT) AS lat_bin, CAST(floor(lon / 5e-3) AS BIGINT) AS lon_bin
+  FROM measured
+  WHERE ts BETWEEN TIMESTAMP '2021-12-01 00:00:00' AND TIMESTAMP '2021-12-31 23:59:59' AND mmsi IS NOT NULL
+    AND pos_ok AND sog_d >= 0 AND sog_d < 0.5 AND dist_km <= 92.6
+),
+busy AS (
+  SELECT DISTINCT s.lat_bin, s.lon_bin FROM (SELECT DISTINCT lat_bin, lon_bin FROM still) s
+  JOIN (SELECT DISTINCT * FROM still) o ON abs(o.lat_bin - s.lat_bin) <= 1 AND abs(o.lon_bin - s.lon_bin) <= 1
+  GROUP BY 1, 2 HAVING count(DISTINCT o.mmsi) >= 3
+),
+reached AS (
+  SELECT lat_bin, lon_bin, lat_bin AS a, lon_bin AS o FROM busy
+  UNION
+  SELECT r.lat_bin, r.lon_bin, b.lat_bin, b.lon_bin
+  FROM reached r JOIN busy b ON abs(b.lat_bin - r.a) <= 1 AND abs(b.lon_bin - r.o) <= 1
+),
+places AS (SELECT lat_bin, lon_bin, min((a, o)) AS place FROM reached GROUP BY 1, 2),
+met AS (
+  SELECT CAST(floor(collision_latitude / 5e-3) AS BIGINT) AS lat_bin,
+         CAST(floor(collision_longitude / 5e-3) AS BIGINT) AS lon_bin, count(*) AS n
+  FROM encounters GROUP BY 1, 2
+),
+shapes AS (
+  SELECT place, list({'lat_bin': lat_bin, 'lon_bin': lon_bin} ORDER BY lat_bin, lon_bin) AS cells,
+         CAST(coalesce(sum(n), 0) AS BIGINT) AS encounter_count
+  FROM places LEFT JOIN met USING (lat_bin, lon_bin) GROUP BY 1
+),
+lain AS (
+  SELECT place, count(DISTINCT mmsi) AS vessel_count, count(*) AS report_count
+  FROM still JOIN places USING (lat_bin, lon_bin) GROUP BY 1
+)
+SELECT cells[1].lat_bin AS first_lat_bin, cells[1].lon_bin AS first_lon_bin, cells, vessel_count, report_count,
+       encounter_count
+FROM shapes JOIN lain USING (place)"""
+)
+
+STREAM_VESSEL_VISITS_SQL = "WITH " + _FEED_PINGS + VESSEL_VISITS_SQL[len(_P) :]
+
+
+def _known(value: str, n: int) -> str:
+    """The value of vessel ``n`` that held at the encounter, else the first one sent later."""
+    return f"""(
+  SELECT {value} FROM feed_static s
+  WHERE s.mmsi = e.mmsi_{n} AND {value} IS NOT NULL AND CAST({value} AS VARCHAR) <> 'Undefined'
+  ORDER BY s.msg_time > e.collision_timestamp,
+           CASE WHEN s.msg_time > e.collision_timestamp THEN epoch(s.msg_time) ELSE -epoch(s.msg_time) END, static_id DESC
+  LIMIT 1)"""
+
+
+TYPED_FEED_ENCOUNTERS_SQL = (
+    "WITH "
+    + _FEED_STREAM_ENCOUNTERS
+    + f"""
+SELECT mmsi_1, timestamp_1, coalesce({_known('ship_type', 1)}, 'Undefined') AS ship_type_1, {_known('length', 1)} AS length_1,
+       mmsi_2, timestamp_2, coalesce({_known('ship_type', 2)}, 'Undefined') AS ship_type_2, {_known('length', 2)} AS length_2,
+       time_diff_seconds, distance_m, collision_timestamp, collision_latitude, collision_longitude
+FROM encounters e"""
+)

@@ -18,6 +18,8 @@ The feed is read with ``readStream`` in arrival order and every micro-batch is h
                  longer change, so it is never withdrawn or repeated;
 * ``warnings``   pairs on collision course per clock minute, appended once no row that counts for
                  the minute can still arrive, when asked for;
+* ``visits``     each vessel's visits that no row can change any more, appended once, when asked for;
+* ``open_visits`` the visits that can still change, one version per batch;
 * ``ranked``     the running collision ranking, replaced after each batch when asked for.
 
 Exactly once: every write for micro-batch N goes to partitions tagged ``batch=N`` with
@@ -36,7 +38,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 from tidewatch import schemas
 from tidewatch.config import AreaConfig, JobConfig, ProximityConfig
 from tidewatch.functions.geo import epoch_seconds
-from tidewatch.operators import cleaning, feed, proximity, scoring, tracks
+from tidewatch.operators import cleaning, feed, proximity, scoring, tracks, traffic
 from tidewatch.operators.collision_course import CourseConfig, collision_courses, latest_per_minute
 from tidewatch.operators.encounter_stats import in_area
 from tidewatch.plans.chain import CollisionChain
@@ -63,6 +65,10 @@ WARNING_SCHEMA = schemas._schema(
     "predicted_distance_m DOUBLE, seconds_to_closest DOUBLE"
 )
 
+VISIT_SCHEMA = schemas._schema(
+    "mmsi STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, ping_count BIGINT, min_distance_from_center_km DOUBLE"
+)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -145,6 +151,8 @@ TABLE_SCHEMAS = {
     "progress": schemas._schema("max_received TIMESTAMP, batch BIGINT"),
     "alerts": _with(ALERT_SCHEMA, _BATCH),
     "warnings": _with(WARNING_SCHEMA, _BATCH),
+    "visits": _with(VISIT_SCHEMA, _BATCH),
+    "open_visits": _with(VISIT_SCHEMA, ("version", LongType())),
 }
 
 
@@ -161,9 +169,11 @@ class FeedJob:
         rank_every_batch: bool = False,
         courses: CourseConfig | None = None,
         history: bool = True,
+        visit_gap_s: int | None = None,
     ):
         """``history`` keeps all reports for the reasons in ``rejects``; without it, a late repeat
-        counts as ``late`` and the job remembers reports for ``lateness_s`` only."""
+        counts as ``late`` and the job remembers reports for ``lateness_s`` only.  With
+        ``visit_gap_s`` it also keeps each vessel's visits, which end after such a silence."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.areas = areas
@@ -173,9 +183,10 @@ class FeedJob:
         self.rank_every_batch = rank_every_batch
         self.courses = courses
         self.history = history
+        self.visit_gap_s = visit_gap_s
         # Latest-position versions written by this job object, so superseded ones it made
         # itself can be removed.
-        self._made_versions: dict[str, set[int]] = {"latest": set(), "recent": set()}
+        self._made_versions: dict[str, set[int]] = {"latest": set(), "recent": set(), "open_visits": set()}
         self.prox = ProximityConfig(
             cfg.proximity.max_seconds, cfg.proximity.max_meters, cfg.proximity.grid_degrees, False
         )
@@ -248,6 +259,7 @@ class FeedJob:
         self._progress(n, progress)
         self._alerts(n)
         self._warnings(n)
+        self._visits(new_pings, n)
         if self.rank_every_batch:
             self.write_ranking()
 
@@ -449,6 +461,43 @@ class FeedJob:
             return self.spark.createDataFrame([], WARNING_SCHEMA)
         return t.select(*WARNING_SCHEMA.fieldNames())
 
+    def _visits(self, new_pings: DataFrame, n: int) -> None:
+        """Merge the batch into the open visits, and store those that have become final.
+
+        A row that is still to come was sent at most ``lateness_s`` before the latest arrival, so a
+        visit that ended more than the gap before that can neither grow nor be joined to another.
+        """
+        if self.visit_gap_s is None:
+            return
+        known = self._open_visits(before=n)
+        visits = traffic.vessel_visits(new_pings, self.visit_gap_s)
+        if known is not None:
+            visits = traffic.merge_visits(visits.unionByName(known), self.visit_gap_s)
+        latest = self._read("progress").where(F.col("batch") <= n).agg(F.max("max_received")).first()[0]
+        if latest is None:
+            final = F.lit(False)
+        else:
+            final = F.col("visit_end") < F.lit(latest) - F.expr(f"INTERVAL {self.lateness_s + self.visit_gap_s} SECONDS")
+        visits = visits.withColumn("_final", final).persist()
+        try:
+            done = visits.where("_final").drop("_final")
+            _write(done.withColumn("batch", F.lit(n).cast("long")), self.path("visits"), ["batch"])
+            # A row without a vessel marks the version, so that one without open visits exists too.
+            mark = self.spark.createDataFrame([(None,) * len(VISIT_SCHEMA)], VISIT_SCHEMA)
+            self._write_version("open_visits", visits.where("not _final").drop("_final").unionByName(mark), n)
+        finally:
+            visits.unpersist()
+
+    def _open_visits(self, before: int | None = None) -> DataFrame | None:
+        t = self._version("open_visits", before)
+        return None if t is None else t.where(F.col("mmsi").isNotNull()).select(*VISIT_SCHEMA.fieldNames())
+
+    def visits(self) -> DataFrame:
+        """All visits so far: the final ones and those that are still open."""
+        done, still_open = self._read("visits"), self._open_visits()
+        found = self.spark.createDataFrame([], VISIT_SCHEMA) if done is None else done.drop("batch")
+        return found if still_open is None else found.unionByName(still_open)
+
     # Running the stream --------------------------------------------------------------
 
     def run(self, feed_path: str, max_files_per_trigger: int | None = None, flush: bool = True) -> None:

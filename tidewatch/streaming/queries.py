@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.operators import feed
+from tidewatch.operators import feed, static_data
 from tidewatch.operators.collision_course import CourseConfig
 from tidewatch.sources import archive, stages
 from tidewatch.streaming.feed_job import FeedJob
@@ -20,6 +20,7 @@ def run_feed_job(
     rank_every_batch: bool = False,
     courses: CourseConfig | None = None,
     history: bool = False,
+    visit_gap_s: int | None = None,
 ) -> FeedJob:
     job = FeedJob(
         spark,
@@ -28,6 +29,7 @@ def run_feed_job(
         rank_every_batch=rank_every_batch,
         courses=courses,
         history=history,
+        visit_gap_s=visit_gap_s,
     )
     job.run(f"{tables_dir.rstrip('/')}/ais_feed.parquet")
     return job
@@ -79,3 +81,14 @@ def stream_collision_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_redelivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each receiver delivers reports already delivered (a batch query)."""
     return feed.feed_redelivery_counts(archive.feed(spark, tables_dir))
+
+
+def stream_vessel_visits(spark: SparkSession, tables_dir: str, max_gap_s: int = 3600) -> DataFrame:
+    """Each vessel's visits to the area, kept current from the live feed."""
+    return run_feed_job(spark, tables_dir, visit_gap_s=max_gap_s).visits()
+
+
+def typed_feed_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close encounters of the live feed with both vessels' ship types and lengths."""
+    messages = archive.read_table(spark, tables_dir, "feed_static")
+    return static_data.typed_encounters(run_feed_job(spark, tables_dir).encounters(), messages)
