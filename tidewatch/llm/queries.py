@@ -17,7 +17,7 @@ from tidewatch.llm.severity import fit_severity, grade_texts, labelled_sample
 from tidewatch.llm.sharding import number_slots, shard_of
 from tidewatch.llm.similar_lines import repeated_lines
 from tidewatch.llm.token_counts import count_tokens
-from tidewatch.llm.web_archive import read_archives, write_archives
+from tidewatch.llm.web_archive import read_archives, storage_uri, write_archives
 from tidewatch.sources.archive import read_table
 from tidewatch.sources.stages import new_run_folder
 
@@ -108,8 +108,7 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pages' records, read back from archives in a new folder of the shared storage."""
-    folder = new_run_folder(spark, "archives")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = storage_uri(spark, new_run_folder(spark, "archives"))
     pages = read_archives(write_archives(read_table(spark, tables_dir, "pages"), folder), folder)
     return pages.drop("html")
 

@@ -13,11 +13,12 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.words import pieces
@@ -164,6 +165,18 @@ _SCHEMA = pa.schema(
 )
 
 
+def storage_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a URI for ``write_archives``, on the storage that Spark itself finds it on.
+
+    A folder without a scheme lies on the cluster's default storage, which need not be a local disk.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = urlsplit(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString())
+    # Spark's names for S3 are unknown elsewhere.
+    scheme = "s3" if uri.scheme in ("s3a", "s3n") else uri.scheme
+    return f"{scheme}://{uri.netloc}{uri.path}"
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write rows of (page_id, url, html) to new archives in ``folder``; returns (archive, records).
 
