@@ -117,8 +117,14 @@ def encounter_slice(
     start: str = "2021-12-13 00:00:00",
     end: str = "2021-12-13 12:00:00",
 ) -> DataFrame:
-    """Encounters whose first ping lies in ``[start, end)``, partners taken from outside too."""
+    """Encounters whose first ping lies in ``[start, end)``, partners taken from outside too.
+
+    Tracks are cleaned day by day, so only the days that the slice touches are cleaned.
+    """
     c = _chain(spark, tables_dir)
+    day = F.to_date("timestamp")
+    touched = c.pings.where(day.between(F.lit(start).cast("timestamp").cast("date"), F.lit(end).cast("timestamp").cast("date")))
+    c = CollisionChain(spark, tables_dir, c.cfg, pings=touched)
     return _encounter_slice(c.clean, start, end, c.cfg.proximity)
 
 
