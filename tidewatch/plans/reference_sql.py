@@ -1335,3 +1335,22 @@ SELECT mmsi_1, timestamp_1, coalesce({_known('ship_type', 1)}, 'Undefined') AS s
        time_diff_seconds, distance_m, collision_timestamp, collision_latitude, collision_longitude
 FROM encounters e"""
 )
+
+_ATTRIBUTES = ("vessel_name", "callsign", "imo", "ship_type", "length", "width")
+FEED_VESSEL_REGISTER_SQL = f"""
+WITH told AS (
+  SELECT mmsi, msg_time, {', '.join(f'arg_max({a}, static_id) FILTER (WHERE {a} IS NOT NULL) AS {a}' for a in _ATTRIBUTES)}
+  FROM feed_static GROUP BY 1, 2
+),
+states AS (
+  SELECT mmsi, msg_time, {', '.join(f'last_value({a} IGNORE NULLS) OVER w AS {a}' for a in _ATTRIBUTES)}
+  FROM told WINDOW w AS (PARTITION BY mmsi ORDER BY msg_time)
+),
+compared AS (
+  SELECT *, lag(msg_time) OVER w IS NULL
+            OR {' OR '.join(f'{a} IS DISTINCT FROM lag({a}) OVER w' for a in _ATTRIBUTES)} AS is_new
+  FROM states WINDOW w AS (PARTITION BY mmsi ORDER BY msg_time)
+)
+SELECT mmsi, msg_time AS valid_from, lead(msg_time) OVER (PARTITION BY mmsi ORDER BY msg_time) AS valid_to,
+       {', '.join(_ATTRIBUTES)}
+FROM compared WHERE is_new"""

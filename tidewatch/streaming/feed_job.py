@@ -81,13 +81,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def feed_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_source(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType = schemas.FEED_SCHEMA
+) -> DataFrame:
     """The feed as a stream.  A landing folder is watched as is; a single file is matched
     with a glob, since a streaming file source needs a folder as its base."""
     p, fs = _fs(spark, path)
     if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
         path = path + "*"
-    r = spark.readStream.schema(schemas.FEED_SCHEMA)
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(path)

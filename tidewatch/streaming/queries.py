@@ -12,6 +12,7 @@ from tidewatch.operators import feed, static_data
 from tidewatch.operators.collision_course import CourseConfig
 from tidewatch.sources import archive, stages
 from tidewatch.streaming.feed_job import FeedJob
+from tidewatch.streaming.register_job import RegisterJob
 
 
 def run_feed_job(
@@ -92,3 +93,10 @@ def typed_feed_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close encounters of the live feed with both vessels' ship types and lengths."""
     messages = archive.read_table(spark, tables_dir, "feed_static")
     return static_data.typed_encounters(run_feed_job(spark, tables_dir).encounters(), messages)
+
+
+def feed_vessel_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed vessel's static data, with the period in which each version held."""
+    job = RegisterJob(spark, stages.new_run_folder(spark, "register"))
+    job.run(f"{tables_dir.rstrip('/')}/feed_static.parquet")
+    return job.register()
