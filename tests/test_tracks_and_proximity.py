@@ -73,6 +73,31 @@ def test_iterative_filter_matches_sequential_across_small_chunks(spark):
     assert got == want
 
 
+def test_iterative_filter_is_one_pass_that_carries_the_last_kept_ping_between_batches(spark):
+    spikes = {2, 3, 4, 5, 6, 7, 12}
+    rows = [(m, 10 * i, 55.0 + (0.5 if i in spikes else 0.0), 14.0) for m in ("1", "2") for i in range(20)]
+    p = _pings(spark, rows)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    spark.sparkContext.setJobGroup("building the filter", "")
+    try:
+        kept = tracks.iterative_jump_filter(p)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building the filter")
+        assert _times(kept) == sorted((m, 10 * i) for m in ("1", "2") for i in range(20) if i not in spikes)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+        spark.sparkContext.setJobGroup("tests", "")
+
+
+def test_each_report_text_is_parsed_once(spark):
+    raw = spark.createDataFrame(
+        [("13/12/2021 10:00:00", "1", "55.2", "14.2", "10", "TEST")], "timestamp string, mmsi string, latitude string, longitude string, sog string, name string"
+    )
+    for found in (cleaning.preprocess(raw), cleaning.classify_reports(raw).where("reason is null")):
+        assert found.count() == 1
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("make_timestamp(") == 1
+
+
 def test_gap_limit_is_strict(spark):
     # a 500 km jump after exactly 3600 s is dropped, after 3601 s kept
     p = _pings(spark, [("1", 0, 55.0, 14.0), ("1", 3600, 59.5, 14.0), ("2", 0, 55.0, 14.0), ("2", 3601, 59.5, 14.0)])
