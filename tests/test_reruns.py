@@ -70,6 +70,15 @@ def test_batches_follow_an_archive_that_grows(spark, data_root, scratch_dir):
         assert _rows(got) == _rows(queries.preprocess_reports(spark, folder))
 
 
+def test_waiting_batches_are_taken_together(spark):
+    sizes = spark.createDataFrame([("a", 10), ("b", 3)], "path string, rows long")
+    done = spark.createDataFrame([("old", "a", 1)], "batch string, path string, rows long")
+    taken = jobs.next_batches(sizes, done, batch_rows=5)
+    assert [r[1:] for r in taken] == [("a", 1, 6), ("a", 6, 10), ("b", 0, 1), ("b", 1, 3)]
+    assert [r[0] for r in taken].count(taken[1][0]) == 2 and len({r[0] for r in taken}) == 3
+    assert [r[1:] for r in jobs.next_batches(sizes, done, batch_rows=5, most=1)] == [("a", 1, 6)]
+
+
 def test_pings_of_a_batch_that_was_cut_off_do_not_count(spark, data_root, scratch_dir):
     tables = f"{data_root}/sf0.001"
     whole = jobs.incremental_preprocess_reports(spark, tables, out_dir=scratch_dir, batch_rows=2000, max_batches=1)
