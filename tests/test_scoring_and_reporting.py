@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import schemas
 from tidewatch.operators import reporting, scoring
+from tidewatch.plans import queries
 from tidewatch.sources import stages
 
 T0 = dt.datetime(2021, 12, 5, 14, 6, 20)
@@ -185,3 +186,10 @@ def test_sequence_numbers_are_consecutive_in_order(spark):
     want = sorted(rows)
     assert [r.n for r in got] == list(range(1, 301))
     assert [(r.a, r.b, r.c) for r in got] == want
+
+
+def test_labels_come_from_stored_stages_not_from_the_archive_again(spark, scratch_dir):
+    reports = [("13/12/2021 10:00:00", m, "55.2", "14.2", "10", "TEST") for m in ("990000017", "990000042")]
+    columns = ["timestamp", "mmsi", "latitude", "longitude", "sog", "name"]
+    spark.createDataFrame(reports, columns).write.parquet(f"{scratch_dir}/ais_reports.parquet")
+    assert queries.vessel_labels(spark, scratch_dir).inputFiles() == []
