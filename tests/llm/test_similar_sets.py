@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewatch.llm import similar_sets
 from tidewatch.llm.ngram_join import node_of
-from tidewatch.llm.similar_sets import may_be_similar, shared_buckets, similar_components, similar_pairs, sketch, sketches
+from tidewatch.llm.similar_sets import may_be_similar, near_pairs, shared_buckets, similar_components, similar_pairs, sketch, sketches
 
 
 def made_up_sets(seed: int, count: int = 250) -> list[np.ndarray]:
@@ -36,6 +37,13 @@ def test_sketches_lose_no_similar_pair(similarity):
     assert possible.sum() < 3 * similar.sum()
 
 
+def test_pairs_are_told_apart_as_in_a_whole_table():
+    sets = made_up_sets(5)
+    sizes, bits = np.array([len(s) for s in sets]), pa.array([b"12345678", *map(sketch, sets)], pa.binary())[1:]
+    a, b = np.triu_indices(len(sets), 1)
+    assert (near_pairs(sizes, bits, a, b, 80) == may_be_similar(sizes, bits.to_pylist(), 80)[a, b]).all()
+
+
 def test_many_sketches_equal_single_ones():
     sets = made_up_sets(3)
     repeated = [np.concatenate((s, s[:2])) for s in sets]
@@ -45,7 +53,22 @@ def test_many_sketches_equal_single_ones():
     assert len(sketches(np.zeros(0, np.uint64), np.zeros(0, np.int64))[1]) == 0
 
 
-def test_members_of_buckets_across_partitions_and_batches(spark):
+def test_rows_of_buckets_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(5000).selectExpr("id div 2 as bucket", "id as node").mapInArrow(counted, "bucket long, node long")
+    assert shared_buckets(rows).count() == 5000
+    assert made.value == 5000
+
+
+@pytest.mark.parametrize("held_rows", [200_000, 10])
+def test_members_of_buckets_across_partitions_and_batches(spark, monkeypatch, held_rows):
+    monkeypatch.setattr(similar_sets, "HELD_ROWS", held_rows)
     draw = np.random.default_rng(4)
     rows = {(int(b), int(n)) for b, n in zip(draw.integers(0, 300, 4000) ** 2 // 300, draw.integers(0, 900, 4000))}
     rows |= {(5, n) for n in range(900)} | {(1000 + i, n) for i in range(50) for n in (1, 2, 3)}
