@@ -66,9 +66,20 @@ def test_rows_of_buckets_are_made_once(spark):
     assert made.value == 5000
 
 
-@pytest.mark.parametrize("held_rows", [200_000, 10])
-def test_members_of_buckets_across_partitions_and_batches(spark, monkeypatch, held_rows):
-    monkeypatch.setattr(similar_sets, "HELD_ROWS", held_rows)
+def test_crowded_buckets_pass_in_parts(monkeypatch):
+    monkeypatch.setattr(similar_sets, "HELD_ROWS", 10)
+    buckets = np.repeat([3, 4, 7, 8, 9], [2, 90, 5, 60, 3])
+    nodes = np.arange(len(buckets)) * 7 % 160
+    rows = pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(nodes)], ["bucket", "node"])
+    found: dict[int, set] = {}
+    for part in similar_sets._members(rows.slice(at, 25) for at in range(0, len(buckets), 25)):
+        assert part.num_rows <= 35
+        for group, node in zip(part.column("group").to_pylist(), part.column("node").to_pylist()):
+            found.setdefault(group, set()).add(node)
+    assert {frozenset(g) for g in found.values()} == {frozenset(nodes[buckets == b].tolist()) for b in (3, 4, 7, 8, 9)}
+
+
+def test_members_of_buckets_across_partitions_and_batches(spark):
     draw = np.random.default_rng(4)
     rows = {(int(b), int(n)) for b, n in zip(draw.integers(0, 300, 4000) ** 2 // 300, draw.integers(0, 900, 4000))}
     rows |= {(5, n) for n in range(900)} | {(1000 + i, n) for i in range(50) for n in (1, 2, 3)}
