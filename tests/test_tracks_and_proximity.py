@@ -104,6 +104,35 @@ def test_gap_limit_is_strict(spark):
     assert _times(tracks.clean_tracks(p)) == [("1", 0), ("2", 0), ("2", 3601)]
 
 
+def test_clean_tracks_judges_each_ping_by_its_predecessor_across_chunks(spark):
+    rng = random.Random(8)
+    # Half an hour on both sides of midnight, with repeats, gaps and jumps.
+    at = [50400 + rng.randint(-1800, 1800) for _ in range(300)]
+    rows = [(str(rng.randint(1, 3)), s, 55.0 + rng.choice((0.0, 0.0001, 0.02)), 14.0, float(rng.randint(5, 7)), "A") for s in at + at[:60]]
+    p = _pings(spark, rows)
+    for day_scoped in (True, False):
+        cfg = TrackConfig(max_gap_seconds=20, chunk_seconds=60, day_scoped=day_scoped)
+        steps = tracks.segment_kinematics(cleaning.dedup_pings(p), cfg)
+        want = steps.where(F.coalesce(tracks.is_plausible_step(cfg), F.lit(False))).select(*p.columns)
+        got = tracks.clean_tracks(p, cfg).select(*p.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+        assert 0 < got.count() < cleaning.dedup_pings(p).count()
+
+
+def test_close_encounters_read_and_clean_the_pings_once(spark):
+    p = _pings(spark, [("1", 0, 55.0, 14.0), ("2", 1, 55.0, 14.0)])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = proximity.encounters(tracks.clean_tracks(p))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Window [") == 1 and plan.count("ReusedExchange") == 1
+        assert found.count() == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_same_second_positions_keep_first_in_order(spark):
     p = _pings(spark, [("1", 0, 55.0, 14.0), ("1", 10, 55.0002, 14.0), ("1", 10, 55.0001, 14.0)])
     out = tracks.clean_tracks(cleaning.dedup_pings(p)).collect()
