@@ -105,3 +105,9 @@ def test_queries_over_the_feed_equal_their_sql(spark, data_root):
     }
     for name, rows in found.items():
         oracle.assert_same(rows, con, getattr(reference_sql, name))
+
+
+def test_ranking_of_the_feed_reads_encounters_that_are_computed_once(spark, scratch_dir):
+    ranking = FeedJob(spark, f"{scratch_dir}/feed").ranking()
+    # The jump filter looks at previous pings; the ranking itself has no need to.
+    assert "prev_timestamp" not in ranking._jdf.queryExecution().optimizedPlan().toString()
