@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.config import EARTH_RADIUS_M, AreaConfig
+from tidewatch.config import EARTH_RADIUS_M
 from tidewatch.functions.geo import epoch_seconds
 from tidewatch.functions.parsing import parse_double
-from tidewatch.operators.cleaning import classify_reports
 
 METRES_PER_SECOND = 1852 / 3600  # of one knot
 PING = ["mmsi", "timestamp", "latitude", "longitude", "sog"]
@@ -18,24 +17,24 @@ def _side(n: int) -> list:
     return [F.col(f"{c}_{n}").alias(c) for c in PING]
 
 
-def reported_courses(pings: DataFrame, raw: DataFrame, area: AreaConfig = AreaConfig()) -> DataFrame:
-    """The least course over ground that the archive gives for each of ``pings``.
+def reported_courses(pings: DataFrame, reports: DataFrame) -> DataFrame:
+    """The least course over ground that was reported with each of ``pings``.
 
-    The archive is cut down to the wanted pings before anything is grouped.
+    ``reports`` are preprocessed reports that keep the archive's ``cog``.  They are cut down to the
+    wanted pings before anything is grouped.
     """
-    cog = parse_double(F.col("cog"))
-    kept = classify_reports(raw, area, keep=("cog",)).where(F.col("reason").isNull())
-    kept = kept.withColumn("course", cog).where((F.col("course") >= 0) & (F.col("course") < 360))
+    kept = reports.select(*PING, parse_double(F.col("cog")).alias("course"))
+    kept = kept.where((F.col("course") >= 0) & (F.col("course") < 360))
     return kept.join(pings.distinct(), PING, "left_semi").groupBy(*PING).agg(F.min("course").alias("course"))
 
 
-def approach_geometry(candidates: DataFrame, raw: DataFrame, area: AreaConfig = AreaConfig()) -> DataFrame:
+def approach_geometry(candidates: DataFrame, reports: DataFrame) -> DataFrame:
     """Bearing to each other, angle between courses, relative and closing speed of each candidate.
 
     The earlier of the two pings is moved along its course to the time of the later one first.
     Without both courses nothing is told; vessels under a metre apart have no bearing.
     """
-    courses = reported_courses(candidates.select(*_side(1)).unionByName(candidates.select(*_side(2))), raw, area)
+    courses = reported_courses(candidates.select(*_side(1)).unionByName(candidates.select(*_side(2))), reports)
     d = candidates
     for n in (1, 2):
         named = courses.select(*[F.col(c).alias(f"{c}_{n}") for c in [*PING, "course"]])
