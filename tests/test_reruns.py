@@ -53,6 +53,17 @@ def test_a_final_line_feed_does_not_parse(spark):
     assert tuple(got[1]) == (55.2, dt.datetime(2021, 12, 1))
 
 
+def test_only_whole_decimal_numbers_and_real_times_parse(spark):
+    numbers = {"1.": 1.0, "+.5": 0.5, "-0012e1": -120.0, "1E-2": 0.01, "Infinity": float("inf")}
+    wrong = ["", ".", "-", "1e", "1d", "1.0F", " 1", "1 ", "0x1p3", "0X1", "nan", "inf", "+NaN", "1,5", "1/2", "1.2.3", None]
+    df = spark.createDataFrame([(t,) for t in [*numbers, *wrong]], "a string")
+    assert [r[0] for r in df.select(parse_double("a")).collect()] == [*numbers.values(), *[None] * len(wrong)]
+    times = {"29/02/2020 23:59:59": dt.datetime(2020, 2, 29, 23, 59, 59)}
+    wrong = ["29/02/2021 00:00:00", "01/12/2021 24:00:00", "01/12/2021 23:59:60", "01-12-2021 00:00:00", "1/12/2021 00:00:00", "", None]
+    df = spark.createDataFrame([(t,) for t in [*times, *wrong]], "a string")
+    assert [r[0] for r in df.select(parse_timestamp("a")).collect()] == [*times.values(), *[None] * len(wrong)]
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(1, 1500).selectExpr("id as a", "id - 1 as b")
     got = connected_components(chain).groupBy("component").count().collect()
